@@ -128,7 +128,7 @@ def latency_ns(arrival: Column, time_ns: Column) -> Column:
 
 def value_text_lossy(value: Column) -> Column:
     """Payload as UTF-8 text with each invalid sequence replaced by U+FFFD."""
-    return F.when(value.isNotNull(), F.decode(value, "UTF-8"))
+    return F.make_valid_utf8(value.cast(T.StringType()))
 
 
 def byte_length(value: Column) -> Column:
