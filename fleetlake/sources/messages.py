@@ -27,10 +27,12 @@ DECODED_TRACE_COLUMNS = ["tenant_id", "topic", "partition", "offset", "arrival",
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record id. Copies of a record are identical, so any copy
-    will do; on a stream the broker timestamp bounds the dedup state."""
+    """One row per record id. Copies of a record (the same topic, partition
+    and offset read twice) are identical, so any copy will do. A streaming
+    source with checkpointed offsets delivers each offset once, so streams
+    are passed through without keeping dedup state."""
     if records.isStreaming:
-        return records.dropDuplicates([*RECORD_ID, "timestamp"])
+        return records
     return records.dropDuplicates(RECORD_ID)
 
 
