@@ -149,8 +149,9 @@ def admit_files(requests, policies):
             continue
         p = policies[t]
         n, b = state[t]
-        ext = r["file_name"].rsplit(".", 1)[-1]
-        if ext not in list(p["file_type"]):
+        name = r["file_name"]
+        ext = None if name is None else name.rsplit(".", 1)[-1]
+        if ext is None or ext not in list(p["file_type"]):
             res = (405, "file_type")
         elif size > p["max_file_size"]:
             res = (405, "file_size")
