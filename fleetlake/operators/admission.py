@@ -116,6 +116,10 @@ def quota_fold(rows: DataFrame, key: str, order: list[str], local_limit: int = L
     Adds ``accepted`` and the tenant totals after each request, ``count_after``
     and ``bytes_after``.
     """
+    # The fold reads its input several times (scans, first misfit, tails,
+    # totals); materialise it once so the upstream plan is not recomputed.
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     elig = rows.where("eligible").select(key, *order, "size", "_open_n", "_open_b", "_max_n", "_max_b")
     scanned = running_sums(elig, [key], order, {"_cnt": F.lit(1).cast("long"), "_sum": F.col("size")})
     fits = ((F.col("_max_n").isNull() | (F.col("_open_n") + F.col("_cnt") <= F.col("_max_n")))
@@ -162,7 +166,7 @@ def admit_files(upload_requests: DataFrame, file_policies: DataFrame,
     size_bad = F.col("size") > F.col("max_file_size")
     j = j.select("*", missing.alias("_missing"), known.alias("_k"), type_bad.alias("_type_bad"),
                  size_bad.alias("_size_bad"))
-    j = j.withColumn("eligible", F.col("_k") & ~F.col("_type_bad") & ~F.col("_size_bad"))
+    j = j.withColumn("eligible", F.col("_k") & ~F.col("_type_bad") & ~F.col("_size_bad")).drop("file_type", "_known")
     folded = quota_fold(j.where("_k"), "tenant_id", FILE_ORDER, local_limit)
     rest = j.where(~F.col("_k")).select(*j.columns, F.lit(False).alias("accepted"),
                                         F.lit(None).cast("long").alias("count_after"),
@@ -211,6 +215,7 @@ def admit_messages(records: DataFrame, stream_policies: DataFrame, measure: str
     j = j.withColumn("_size_bad", F.col("size") > F.col("max_data_size"))
     j = j.withColumn("eligible", F.col("_k") & ~F.col("_size_bad") & ~F.col("_throttled"))
     j = j.withColumn("_open_n", F.lit(0).cast("long")).withColumn("_max_n", F.lit(None).cast("long"))
+    j = j.drop("value", "_known", "max_data_size")
     folded = quota_fold(j.where("_k"), "tenant_id", MESSAGE_ORDER, local_limit)
     rest = j.where(~F.col("_k")).select(*j.columns, F.lit(False).alias("accepted"),
                                         F.lit(None).cast("long").alias("count_after"),
