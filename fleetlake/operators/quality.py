@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions import parse as P
-from fleetlake.sources.messages import sensor_value_columns, value_text_lossy
-from fleetlake.tables import SENSOR_FIELDS, TRACE_FIELDS
+from fleetlake.sources.messages import value_text_lossy, with_sensor_values
+from fleetlake.sources.staged import sensor_row_checks
+from fleetlake.tables import SENSOR_FIELDS
 
 # Decoded column checked for each expected field.
 DECODED_OF = {"time": "time_ns", "readable_time": "readable_time", "dev-id": "dev_id"}
@@ -92,34 +93,26 @@ def message_quarantine(admitted: DataFrame, trace_tenants: tuple[str, ...]) -> D
     """Admitted records that cannot be loaded, with the first reason:
     corrupt, missing_field or bad_value. ``admitted``: tenant_id, topic,
     partition, offset and value of records with status 201."""
-    text = P.utf8_text(F.col("value"))
-    base = admitted.select("tenant_id", "topic", "partition", "offset", "value", text.alias("_text"))
+    base = admitted.select("tenant_id", "topic", "partition", "offset", "value",
+                           P.utf8_text(F.col("value")).alias("_text"))
     base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
     t = F.col("_text")
-    v = sensor_value_columns(t, F.col("_obj"), integral_axes=True)
-    present = v["_present"]
-    dev_present = F.when(present["dev-id"], F.lit(True)).otherwise(present["dev_id"])
-    s_present = dev_present
-    for f in SENSOR_FIELDS:
-        if f != "dev-id":
-            s_present = s_present & present[f]
-    s_typed = (v["time_ns"].isNotNull() & v["readable_time"].isNotNull()
-               & F.coalesce(v["dev_id"] != "", F.lit(False)))
-    for f in ["acceleration", "acceleration_x", "acceleration_y", "acceleration_z", "battery",
-              "humidity", "pressure", "temperature"]:
-        s_typed = s_typed & v[f].isNotNull()
-    t_kinds = {f: P.json_kind(t, f) for f in TRACE_FIELDS}
+    t_kinds = {f: P.json_kind(t, f) for f in ["app", "func", "end_timestamp"]}
     t_present = F.lit(True)
-    for f in ["app", "func", "end_timestamp"]:
-        t_present = t_present & t_kinds[f].isNotNull() & (t_kinds[f] != "null")
     t_typed = F.lit(True)
-    for f in ["app", "func", "end_timestamp"]:
-        t_typed = t_typed & t_kinds[f].isin("string", "number")
+    for k in t_kinds.values():
+        t_present = t_present & k.isNotNull() & (k != "null")
+        t_typed = t_typed & k.isin("string", "number")
     trace = F.col("tenant_id").isin(*trace_tenants)
-    present_ok = F.when(trace, t_present).otherwise(s_present)
-    typed_ok = F.when(trace, t_typed).otherwise(s_typed)
-    reason = (F.when(~F.col("_obj"), "corrupt").when(~present_ok, "missing_field")
-              .when(~typed_ok, "bad_value"))
-    out = base.select("topic", "partition", "offset", "tenant_id", reason.alias("reason"),
+    traces = base.where(trace).select(
+        "topic", "partition", "offset", "tenant_id", "value",
+        F.when(~F.col("_obj"), "corrupt").when(~t_present, "missing_field").when(~t_typed, "bad_value")
+        .alias("reason"))
+    sensors = sensor_row_checks(with_sensor_values(base.where(~trace), "_text", integral_axes=True),
+                                ["topic", "partition", "offset", "tenant_id", "value"])
+    sensors = sensors.select("topic", "partition", "offset", "tenant_id", "value",
+                             F.when(F.col("reason") == "not_object", "corrupt").otherwise(F.col("reason"))
+                             .alias("reason"))
+    out = traces.unionByName(sensors).where(F.col("reason").isNotNull())
+    return out.select("topic", "partition", "offset", "tenant_id", "reason",
                       value_text_lossy(F.col("value")).alias("value_text"))
-    return out.where(F.col("reason").isNotNull())

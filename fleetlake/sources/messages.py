@@ -47,39 +47,68 @@ def _json_parts(text: Column, keys: list[str]):
     return {k: (P.json_kind(text, k), parsed[k]) for k in keys}
 
 
-def sensor_value_columns(text: Column, obj: Column, integral_axes: bool = False) -> dict[str, Column]:
-    """Typed reading columns from the JSON text of one reading.
+_JSON_KEYS = SENSOR_FIELDS + ["dev_id"]
 
-    ``dev-id`` wins over ``dev_id`` when both exist. Axes are floats for
-    broker records and integers (integral values only) for stored rows.
+
+def _slot(key: str) -> str:
+    """Private column prefix of a JSON key ('dev-id' and 'dev_id' differ)."""
+    return f"_j{_JSON_KEYS.index(key)}"
+
+
+def presence_column(field: str) -> str:
+    """Name of the presence flag that ``with_sensor_values`` adds for a field."""
+    return "_has_" + "".join(ch if ch.isalnum() else "_" for ch in field)
+
+
+def with_sensor_values(df: DataFrame, text_col: str = "_text", integral_axes: bool = False) -> DataFrame:
+    """Add typed reading columns parsed from the JSON text in ``text_col``.
+
+    Adds ``dev_id``, ``time_ns``, ``time_text``, ``readable_time``, the float
+    measures, the axes (floats for broker records, integral integers for
+    stored rows), ``battery`` and one presence flag ``_has<field>`` per
+    field (present and not JSON null; ``dev_id`` stands for ``dev-id``).
+    ``dev-id`` wins over ``dev_id`` when both hold text.
+
+    The work is staged in projections: the kind, raw text and literal of each
+    field are computed once per row, and the typed values and flags refer to
+    those columns, so no regular expression is evaluated twice.
     """
-    keys = SENSOR_FIELDS + ["dev_id"]
-    parts = _json_parts(text, keys)
-
-    def text_of(key):
-        kind, raw = parts[key]
-        return P.json_text_value(kind, raw, P.json_number_literal(text, key))
-
-    out: dict[str, Column] = {}
-    out["dev_id"] = F.coalesce(text_of("dev-id"), text_of("dev_id"))
-    k, raw = parts["time"]
-    out["time_ns"] = P.json_long_time(k, raw, P.json_number_literal(text, "time"))
-    out["time_text"] = text_of("time")
-    k, raw = parts["readable_time"]
-    out["readable_time"] = F.when(k == "string", P.event_time(raw))
+    keys = _JSON_KEYS
+    text = F.col(text_col)
+    parsed = P.json_object_struct(text, keys)
+    stage1 = [F.col(c) for c in df.columns]
+    for k in keys:
+        slot = _slot(k)
+        stage1 += [P.json_kind(text, k).alias(f"{slot}_kind"), parsed[k].alias(f"{slot}_raw")]
+    for k in ["time", "dev-id", "dev_id"]:
+        stage1.append(P.json_number_literal(text, k).alias(f"{_slot(k)}_lit"))
+    staged = df.select(*stage1)
+
+    def kind(k):
+        return F.col(f"{_slot(k)}_kind")
+
+    def raw(k):
+        return F.col(f"{_slot(k)}_raw")
+
+    def text_of(k):
+        return P.json_text_value(kind(k), raw(k), F.col(f"{_slot(k)}_lit"))
+
+    out = [F.col(c) for c in df.columns]
+    out.append(F.coalesce(text_of("dev-id"), text_of("dev_id")).alias("dev_id"))
+    out.append(P.json_long_time(kind("time"), raw("time"), F.col(f"{_slot('time')}_lit")).alias("time_ns"))
+    out.append(text_of("time").alias("time_text"))
+    out.append(F.when(kind("readable_time") == "string", P.event_time(raw("readable_time"))).alias("readable_time"))
     for f in FLOAT_FIELDS:
-        out[f] = P.json_float(*parts[f])
+        out.append(P.json_float(kind(f), raw(f)).alias(f))
     for f in AXES:
-        out[f] = P.json_integral(*parts[f]) if integral_axes else P.json_float(*parts[f])
-    out["battery"] = P.json_integral(*parts["battery"])
-    # Presence: field exists and is not JSON null ('dev_id' stands for 'dev-id').
-    present = {}
-    for key in keys:
-        kind, _ = parts[key]
-        present[key] = kind.isNotNull() & (kind != "null")
-    out["_present"] = present
-    out["_obj"] = obj
-    return out
+        conv = P.json_integral if integral_axes else P.json_float
+        out.append(conv(kind(f), raw(f)).alias(f))
+    out.append(P.json_integral(kind("battery"), raw("battery")).alias("battery"))
+    present = {k: kind(k).isNotNull() & (kind(k) != "null") for k in keys}
+    present["dev-id"] = F.when(present["dev-id"], F.lit(True)).otherwise(present["dev_id"])
+    for k in SENSOR_FIELDS:
+        out.append(present[k].alias(presence_column(k)))
+    return staged.select(*out)
 
 
 def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> DataFrame:
@@ -88,12 +117,12 @@ def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> Dat
     base = base.select("tenant_id", "topic", "partition", "offset",
                        F.col("timestamp").alias("arrival"), P.utf8_text(F.col("value")).alias("_text"))
     base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
-    cols = sensor_value_columns(F.col("_text"), F.col("_obj"))
+    values = with_sensor_values(base)
     ok = F.col("_obj")
-    return base.select(
+    return values.select(
         "tenant_id", "topic", "partition", "offset", "arrival",
         (~ok).alias("corrupt"),
-        *[F.when(ok, cols[c]).alias(c) for c in SENSOR_READING_COLUMNS],
+        *[F.when(ok, F.col(c)).alias(c) for c in SENSOR_READING_COLUMNS],
     )
 
 

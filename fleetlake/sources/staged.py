@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import parse as P
-from fleetlake.sources.messages import sensor_value_columns
+from fleetlake.sources.messages import presence_column, with_sensor_values
 from fleetlake.tables import AXES, SENSOR_FIELDS
 
 SCAN_COLUMNS = ["file_path", "line_no", "accepted", "time", "readable_time", "acceleration",
@@ -94,15 +94,17 @@ def csv_sensor_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFra
     all_present = F.lit(True)
     for i, _ in enumerate(SENSOR_FIELDS):
         all_present = all_present & (F.col(f"_p{i}") > 0)
+    staged = j.select("file_path", "line_no", count_ok.alias("_count_ok"), all_present.alias("_present"),
+                      *[typed[c].alias(f"_v_{c}") for c in SCAN_COLUMNS[3:]])
     all_typed = F.lit(True)
-    for f, c in typed.items():
-        all_typed = all_typed & c.isNotNull()
-    accepted = count_ok & all_present & all_typed
-    reason = (F.when(~count_ok, "field_count").when(~all_present, "missing_field")
-              .when(~all_typed, "bad_value"))
-    cols = [F.when(accepted, typed[c]).alias(c) for c in SCAN_COLUMNS[3:]]
-    return j.select("file_path", "line_no", accepted.alias("accepted"), *cols,
-                    F.when(~accepted, reason).alias("reason"))
+    for c in SCAN_COLUMNS[3:]:
+        all_typed = all_typed & F.col(f"_v_{c}").isNotNull()
+    flagged = staged.select("*", (F.col("_count_ok") & F.col("_present") & all_typed).alias("accepted"))
+    reason = (F.when(~F.col("_count_ok"), "field_count").when(~F.col("_present"), "missing_field")
+              .when(~F.col("accepted"), "bad_value"))
+    return flagged.select("file_path", "line_no", "accepted",
+                          *[F.when(F.col("accepted"), F.col(f"_v_{c}")).alias(c) for c in SCAN_COLUMNS[3:]],
+                          F.when(~F.col("accepted"), reason).alias("reason"))
 
 
 def trace_text_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:
@@ -119,35 +121,40 @@ def trace_text_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFra
                        F.when(~four, "field_count").when(~keys_ok, "bad_value").alias("reason"))
 
 
-def json_lines_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:
-    """Typed rows of staged ``.json`` files, one JSON object per line."""
-    lines = _lines_of(staged_files, staged_lines, "json").where(F.col("text") != "")
-    lines = lines.withColumn("_obj", P.is_json_object(F.col("text")))
-    v = sensor_value_columns(F.col("text"), F.col("_obj"), integral_axes=True)
-    present = v["_present"]
-    dev_present = F.when(present["dev-id"], F.lit(True)).otherwise(present["dev_id"])
-    dev_value = v["dev_id"]
+def sensor_row_checks(values: DataFrame, keep: list[str]) -> DataFrame:
+    """From ``with_sensor_values`` output (integral axes) and ``_obj``: the
+    typed store columns, ``accepted`` and the first failing ``reason``
+    (not_object, missing_field, bad_value). Typed columns are null unless
+    accepted."""
     typed = {
-        "time": F.when(v["time_ns"].isNotNull(), v["time_text"]),
-        "readable_time": v["readable_time"],
-        "dev_id": F.when(dev_value != "", dev_value),
+        "time": F.when(F.col("time_ns").isNotNull(), F.col("time_text")),
+        "readable_time": F.col("readable_time"),
+        "dev_id": F.when(F.col("dev_id") != "", F.col("dev_id")),
     }
     for f in ["acceleration", "humidity", "pressure", "temperature", *AXES, "battery"]:
-        typed[f] = v[f]
-    all_present = dev_present
+        typed[f] = F.col(f)
+    all_present = F.lit(True)
     for f in SENSOR_FIELDS:
-        if f != "dev-id":
-            all_present = all_present & present[f]
+        all_present = all_present & F.col(presence_column(f))
+    staged = values.select(*keep, "_obj", all_present.alias("_present"),
+                           *[typed[c].alias(f"_v_{c}") for c in SCAN_COLUMNS[3:]])
     all_typed = F.lit(True)
-    for c in typed.values():
-        all_typed = all_typed & c.isNotNull()
-    obj = F.col("_obj")
-    accepted = obj & all_present & all_typed
-    reason = (F.when(~obj, "not_object").when(~all_present, "missing_field")
-              .when(~all_typed, "bad_value"))
-    cols = [F.when(accepted, typed[c]).alias(c) for c in SCAN_COLUMNS[3:]]
-    return lines.select("file_path", "line_no", accepted.alias("accepted"), *cols,
-                        F.when(~accepted, reason).alias("reason"))
+    for c in SCAN_COLUMNS[3:]:
+        all_typed = all_typed & F.col(f"_v_{c}").isNotNull()
+    flagged = staged.select("*", (F.col("_obj") & F.col("_present") & all_typed).alias("accepted"))
+    reason = (F.when(~F.col("_obj"), "not_object").when(~F.col("_present"), "missing_field")
+              .when(~F.col("accepted"), "bad_value"))
+    return flagged.select(*keep, "accepted", *[F.when(F.col("accepted"), F.col(f"_v_{c}")).alias(c)
+                                                for c in SCAN_COLUMNS[3:]],
+                          F.when(~F.col("accepted"), reason).alias("reason"))
+
+
+def json_lines_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    """Typed rows of staged ``.json`` files, one JSON object per line."""
+    lines = _lines_of(staged_files, staged_lines, "json").where(F.col("text") != "")
+    lines = lines.withColumn("_obj", P.is_json_object(F.col("text")))
+    values = with_sensor_values(lines, "text", integral_axes=True)
+    return sensor_row_checks(values, ["file_path", "line_no"])
 
 
 def quarantine_bad_rows(staged_lines: DataFrame, *scans: DataFrame) -> DataFrame:

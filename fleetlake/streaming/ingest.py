@@ -29,7 +29,7 @@ from fleetlake.operators import upsert as U
 from fleetlake.operators.quality import message_quarantine
 from fleetlake.operators.reports import file_ingest_report
 from fleetlake.sources import staged as S
-from fleetlake.sources.messages import sensor_value_columns
+from fleetlake.sources.messages import with_sensor_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
 from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, TRACE_TENANTS
@@ -106,20 +106,12 @@ def start_file_ingest(spark: SparkSession, receipts_source: str, file_policies:
 def loadable_readings(admitted: DataFrame) -> DataFrame:
     """Admitted sensor records whose eleven fields are present and coerce,
     as store rows with their arrival order."""
-    text = P.utf8_text(F.col("value"))
-    base = admitted.select("tenant_id", "partition", "offset", "timestamp", text.alias("_t"))
+    base = admitted.select("tenant_id", "partition", "offset", F.unix_micros("timestamp").alias("arrival_us"),
+                           P.utf8_text(F.col("value")).alias("_t"))
     base = base.withColumn("_obj", P.is_json_object(F.col("_t")))
-    v = sensor_value_columns(F.col("_t"), F.col("_obj"), integral_axes=True)
-    row = {"dev_id": F.when(v["dev_id"] != "", v["dev_id"]), "readable_time": v["readable_time"],
-           "time": F.when(v["time_ns"].isNotNull(), v["time_text"])}
-    for f in ["acceleration", "acceleration_x", "acceleration_y", "acceleration_z", "battery",
-              "humidity", "pressure", "temperature"]:
-        row[f] = v[f]
-    ok = F.col("_obj")
-    for c in row.values():
-        ok = ok & c.isNotNull()
-    return base.where(ok).select("tenant_id", *[row[c].alias(c) for c in SENSOR_STORE_COLUMNS[1:]],
-                                 F.unix_micros("timestamp").alias("arrival_us"), "partition", "offset")
+    checked = S.sensor_row_checks(with_sensor_values(base, "_t", integral_axes=True),
+                                  ["tenant_id", "partition", "offset", "arrival_us"])
+    return checked.where("accepted").select(*SENSOR_STORE_COLUMNS, "arrival_us", "partition", "offset")
 
 
 def loadable_traces(admitted: DataFrame) -> DataFrame:
