@@ -3,10 +3,11 @@ lateness and ordering per device."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.bounds import SENSOR_BOUNDS, legacy_literal_flag, out_of_range
+from fleetlake.operators.scan import running_max_before
 from fleetlake.sources.messages import SENSOR_READING_COLUMNS, latency_ns
 
 
@@ -76,15 +77,16 @@ def late_arrivals(rows: DataFrame, window_seconds: int = 60, lateness_seconds: i
         (F.max(arr - ev) / F.lit(1e6)).alias("max_lateness_s"))
 
 
-def out_of_order_readings(rows: DataFrame) -> DataFrame:
+def out_of_order_readings(rows: DataFrame, num_chunks: int | None = None) -> DataFrame:
     """Per device, rows whose event time is older than one already received.
 
-    A running maximum over the device's rows in arrival order; the frame
-    excludes the current row. The window is partitioned by device, the finest
-    key the definition allows."""
-    order = Window.partitionBy("tenant_id", "dev_id").orderBy("arrival", "partition", "offset")
-    prev_max = F.max("readable_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = rows.select("tenant_id", "dev_id",
-                          F.coalesce(F.col("readable_time") < prev_max, F.lit(False)).alias("ooo"))
+    The greatest earlier event time comes from a chunked running maximum in
+    arrival order (``scan.running_max_before``), so a device that sends a
+    large share of the rows is split over many tasks."""
+    order = ["arrival", "partition", "offset"]
+    keyed = rows.select("tenant_id", "dev_id", "readable_time", *order)
+    scanned = running_max_before(keyed, ["tenant_id", "dev_id"], order, "readable_time", "_prev_max", num_chunks)
+    flagged = scanned.select("tenant_id", "dev_id",
+                             F.coalesce(F.col("readable_time") < F.col("_prev_max"), F.lit(False)).alias("ooo"))
     return flagged.groupBy("tenant_id", "dev_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("ooo").alias("out_of_order_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import admission as A
-from fleetlake.session import ensure_utc
+from fleetlake.session import ensure_utc, scratch_path, shared_dir
 from fleetlake.tables import read_table
 
 
@@ -60,11 +60,22 @@ def tenant_usage_from(file_dec: DataFrame, msg_dec: DataFrame, file_policies: Da
     return shape(files, "file").unionByName(shape(msgs, "message"))
 
 
+def run_tenant_usage(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Compute the run's usage and write it as the next run's opening balance
+    (``out_dir/tenant_usage``); returns the written table."""
+    usage = tenant_usage_from(file_decisions(spark, tables_dir), message_decisions(spark, tables_dir),
+                              read_table(spark, tables_dir, "file_policies"),
+                              read_table(spark, tables_dir, "stream_policies"))
+    path = f"{out_dir}/tenant_usage"
+    usage.write.mode("overwrite").partitionBy("channel").parquet(path)
+    return spark.read.parquet(path).select("channel", "tenant_id", "accepted_count", "accepted_bytes",
+                                           "total_count", "total_bytes")
+
+
 def tenant_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage accepted in this run and the balance to carry into the next."""
-    return tenant_usage_from(file_decisions(spark, tables_dir), message_decisions(spark, tables_dir),
-                             read_table(spark, tables_dir, "file_policies"),
-                             read_table(spark, tables_dir, "stream_policies"))
+    shared_dir(spark)
+    return run_tenant_usage(spark, tables_dir, scratch_path(spark, "tenant-usage"))
 
 
 def admission_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetlake.operators import quality as Q
 from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.plans.admission import message_decisions
 from fleetlake.plans.messages import device_window_report
-from fleetlake.session import ensure_utc
+from fleetlake.session import ensure_utc, scratch_path, shared_dir
 from fleetlake.sources import messages as M
 from fleetlake.tables import TRACE_TENANTS, read_table
 
@@ -26,12 +26,21 @@ def schema_drift_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     return Q.schema_drift(decoded.join(texts, ["topic", "partition", "offset"]))
 
 
-def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing, mistyped and extra fields per tenant and field name."""
-    counts, _ = schema_drift_tables(spark, tables_dir)
+def run_schema_drift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the records held back for a missing or mistyped expected field
+    (partitioned by tenant) and return the per-field counts."""
+    counts, held = schema_drift_tables(spark, tables_dir)
+    held.write.mode("overwrite").partitionBy("tenant_id").parquet(f"{out_dir}/schema_holdback")
     return counts
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, mistyped and extra fields per tenant and field name; the
+    incompatible records are held back in a table of their own."""
+    shared_dir(spark)
+    return run_schema_drift(spark, tables_dir, scratch_path(spark, "schema-drift"))
+
+
 def dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor records without at-least-once redeliveries (ten-minute delay)."""
     ensure_utc(spark)
