@@ -206,3 +206,86 @@ def admit_messages(records, policies_by_topic, measure="bytes"):
             used[r["topic"]] = u + size
         out[key] = (tenant, size, *res, used[r["topic"]])
     return out
+
+
+CSV_FIELDS_INT = ["acceleration_x", "acceleration_y", "acceleration_z", "battery"]
+CSV_FIELDS_FLOAT = ["acceleration", "humidity", "pressure", "temperature"]
+
+
+def _int_text(s):
+    if s is None or not INT.match(s):
+        return None
+    n = int(s)
+    return n if abs(n) <= 2147483647 else None
+
+
+def csv_scan(lines_by_file):
+    """lines_by_file: {path: [(line_no, line)]} of .csv files. Returns
+    {(path, line_no): (accepted, values-or-None, reason)}."""
+    import csv
+    out = {}
+    for path, lines in lines_by_file.items():
+        lines = sorted(lines)
+        if not lines or lines[0][0] != 1:
+            header = []
+        else:
+            h = lines[0][1]
+            h = h[:-1] if h.endswith("\r") else h
+            h = h[1:] if h.startswith("﻿") else h
+            header = next(csv.reader([h]))
+        pos = {name: i for i, name in reversed(list(enumerate(header)))}
+        if "dev-id" not in pos and "dev_id" in pos:
+            pos["dev-id"] = pos["dev_id"]
+        for no, line in lines:
+            if no == 1:
+                continue
+            t = line[:-1] if line.endswith("\r") else line
+            if t == "":
+                continue
+            fields = next(csv.reader([t]))
+            if len(fields) != len(header):
+                out[(path, no)] = (False, None, "field_count")
+                continue
+            if any(f not in pos for f in SENSOR_FIELDS):
+                out[(path, no)] = (False, None, "missing_field")
+                continue
+            raw = {f: fields[pos[f]] for f in SENSOR_FIELDS}
+            v = {"time": raw["time"], "readable_time": parse_time(raw["readable_time"]),
+                 "dev_id": raw["dev-id"] if raw["dev-id"] != "" else None}
+            for f in CSV_FIELDS_FLOAT:
+                v[f] = dec_text(raw[f])
+            for f in CSV_FIELDS_INT:
+                v[f] = _int_text(raw[f])
+            ok = all(x is not None for x in v.values())
+            out[(path, no)] = (ok, v if ok else None, None if ok else "bad_value")
+    return out
+
+
+def json_line(line):
+    """Accepted values of one JSON-lines row, or (None, reason)."""
+    try:
+        o = json.loads(line)
+    except ValueError:
+        return None, "not_object"
+    if not isinstance(o, dict):
+        return None, "not_object"
+    dev_key = "dev-id" if "dev-id" in o else "dev_id"
+    need = [f for f in SENSOR_FIELDS if f != "dev-id"] + [dev_key]
+    if any(o.get(f) is None for f in need):
+        return None, "missing_field"
+    t = o["time"]
+    time_text = None
+    if isinstance(t, int) and not isinstance(t, bool):
+        time_text = str(t)
+    elif isinstance(t, str) and re.fullmatch(r"\d+", t):
+        time_text = t
+    dev = o[dev_key]
+    v = {"time": time_text, "readable_time": parse_time(o["readable_time"]),
+         "dev_id": dev if isinstance(dev, str) and dev != "" else None}
+    for f in CSV_FIELDS_FLOAT:
+        v[f] = json_float(o[f])
+    for f in CSV_FIELDS_INT:
+        v[f] = json_integral(o[f])
+    if any(x is None for x in v.values()):
+        return None, "bad_value"
+    return v, None
