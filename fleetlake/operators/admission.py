@@ -19,6 +19,10 @@ The fold is computed without placing a tenant in one task:
    are folded in rounds (each round accepts a prefix by another running sum
    and shrinks ``r``), and once the candidates of all tenants fit a bounded
    budget, the rest is folded by one pandas task per tenant.
+
+An input that as a whole fits that bound (checked with a bounded count) is
+folded directly by one pandas task per tenant; the steps above are for inputs
+beyond it.
 3. The tenant's totals after each request come from a final running sum over
    the accepted flags, and the rejection reason follows from those totals.
 """
@@ -105,6 +109,34 @@ def _fold_tail(tail: DataFrame, key: str, order: list[str], local_limit: int) ->
     return out
 
 
+def _fold_all_local(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The whole fold by one pandas task per tenant, for inputs whose total
+    size has been checked to be within the local bound."""
+    out_schema = T.StructType(rows.schema.fields + [
+        T.StructField("accepted", T.BooleanType()), T.StructField("count_after", T.LongType()),
+        T.StructField("bytes_after", T.LongType())])
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        n = int(pdf["_open_n"].iloc[0])
+        b = int(pdf["_open_b"].iloc[0])
+        max_n = pdf["_max_n"].iloc[0]
+        max_n = None if pd.isna(max_n) else int(max_n)
+        max_b = int(pdf["_max_b"].iloc[0])
+        acc, n_after, b_after = [], [], []
+        for elig, size in zip(pdf["eligible"].to_numpy(), pdf["size"].to_numpy()):
+            ok = bool(elig) and (max_n is None or n < max_n) and b + int(size) <= max_b
+            if ok:
+                n += 1
+                b += int(size)
+            acc.append(ok)
+            n_after.append(n)
+            b_after.append(b)
+        return pdf.assign(accepted=acc, count_after=n_after, bytes_after=b_after)
+
+    return rows.groupBy(key).applyInPandas(fold, out_schema)
+
+
 def quota_fold(rows: DataFrame, key: str, order: list[str], local_limit: int = LOCAL_FOLD_ROWS) -> DataFrame:
     """Ordered per-tenant admission fold.
 
@@ -120,6 +152,8 @@ def quota_fold(rows: DataFrame, key: str, order: list[str], local_limit: int = L
     # totals); materialise it once so the upstream plan is not recomputed.
     shared_dir(rows.sparkSession)
     rows = rows.checkpoint()
+    if rows.limit(local_limit + 1).count() <= local_limit:
+        return _fold_all_local(rows, key, order)
     elig = rows.where("eligible").select(key, *order, "size", "_open_n", "_open_b", "_max_n", "_max_b")
     scanned = running_sums(elig, [key], order, {"_cnt": F.lit(1).cast("long"), "_sum": F.col("size")})
     fits = ((F.col("_max_n").isNull() | (F.col("_open_n") + F.col("_cnt") <= F.col("_max_n")))

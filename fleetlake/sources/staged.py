@@ -48,6 +48,18 @@ def files_with_extension(staged_files: DataFrame, ext: str) -> DataFrame:
     return staged_files.where(P.extension_of(F.col("file_path")) == ext).select("file_path")
 
 
+def null_rejected(scan: DataFrame, columns: list[str]) -> DataFrame:
+    """The scan as published: value columns null on rejected lines.
+
+    Scans return their typed values unconditionally. A consumer that filters
+    on ``accepted`` then evaluates each field's parse once in the filter and
+    once in its projection; wrapping every value in ``when(accepted, ..)``
+    inside the scan would make Catalyst inline the whole acceptance test into
+    each of them."""
+    keyed = columns[:3]
+    return scan.select(*keyed, *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in columns[3:]])
+
+
 def _lines_of(staged_files: DataFrame, staged_lines: DataFrame, ext: str) -> DataFrame:
     files = files_with_extension(staged_files, ext)
     lines = staged_lines.join(files, "file_path", "left_semi")
@@ -68,8 +80,11 @@ def csv_sensor_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFra
     lines = _lines_of(staged_files, staged_lines, "csv")
     headers = lines.where(F.col("line_no") == 1).select(
         "file_path", _csv_fields(F.regexp_replace("text", "^\ufeff", "")).alias("header"))
-    data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    j = data.join(headers, "file_path", "left").withColumn("fields", _csv_fields(F.col("text")))
+    # Split before the header join: the split is then an attribute of the
+    # join's output, and filters on the result never re-run it.
+    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).withColumn(
+        "fields", _csv_fields(F.col("text")))
+    j = data.join(headers, "file_path", "left")
     hdr = F.coalesce(F.col("header"), F.array())
 
     def pos(name: str) -> Column:
@@ -99,12 +114,11 @@ def csv_sensor_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFra
     all_typed = F.lit(True)
     for c in SCAN_COLUMNS[3:]:
         all_typed = all_typed & F.col(f"_v_{c}").isNotNull()
-    flagged = staged.select("*", (F.col("_count_ok") & F.col("_present") & all_typed).alias("accepted"))
+    accepted = F.col("_count_ok") & F.col("_present") & all_typed
     reason = (F.when(~F.col("_count_ok"), "field_count").when(~F.col("_present"), "missing_field")
-              .when(~F.col("accepted"), "bad_value"))
-    return flagged.select("file_path", "line_no", "accepted",
-                          *[F.when(F.col("accepted"), F.col(f"_v_{c}")).alias(c) for c in SCAN_COLUMNS[3:]],
-                          F.when(~F.col("accepted"), reason).alias("reason"))
+              .when(~accepted, "bad_value"))
+    return staged.select("file_path", "line_no", accepted.alias("accepted"),
+                         *[F.col(f"_v_{c}").alias(c) for c in SCAN_COLUMNS[3:]], reason.alias("reason"))
 
 
 def trace_text_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:
@@ -113,19 +127,20 @@ def trace_text_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFra
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
     parts = F.split(F.col("text"), ",", -1)
     four = F.size(parts) == 4
-    keys_ok = (parts[0] != "") & (parts[1] != "") & (parts[2] != "")
+    keys_ok = F.lit(True)
+    for i in range(3):
+        keys_ok = keys_ok & (F.try_element_at(parts, F.lit(i + 1)) != "")
     accepted = four & keys_ok
     names = ["app", "func", "end_timestamp", "duration"]
     return data.select("file_path", "line_no", accepted.alias("accepted"),
-                       *[F.when(accepted, parts[i]).alias(n) for i, n in enumerate(names)],
+                       *[F.try_element_at(parts, F.lit(i + 1)).alias(n) for i, n in enumerate(names)],
                        F.when(~four, "field_count").when(~keys_ok, "bad_value").alias("reason"))
 
 
 def sensor_row_checks(values: DataFrame, keep: list[str]) -> DataFrame:
     """From ``with_sensor_values`` output (integral axes) and ``_obj``: the
     typed store columns, ``accepted`` and the first failing ``reason``
-    (not_object, missing_field, bad_value). Typed columns are null unless
-    accepted."""
+    (not_object, missing_field, bad_value); see ``null_rejected``."""
     typed = {
         "time": F.when(F.col("time_ns").isNotNull(), F.col("time_text")),
         "readable_time": F.col("readable_time"),
@@ -141,12 +156,11 @@ def sensor_row_checks(values: DataFrame, keep: list[str]) -> DataFrame:
     all_typed = F.lit(True)
     for c in SCAN_COLUMNS[3:]:
         all_typed = all_typed & F.col(f"_v_{c}").isNotNull()
-    flagged = staged.select("*", (F.col("_obj") & F.col("_present") & all_typed).alias("accepted"))
+    accepted = F.col("_obj") & F.col("_present") & all_typed
     reason = (F.when(~F.col("_obj"), "not_object").when(~F.col("_present"), "missing_field")
-              .when(~F.col("accepted"), "bad_value"))
-    return flagged.select(*keep, "accepted", *[F.when(F.col("accepted"), F.col(f"_v_{c}")).alias(c)
-                                                for c in SCAN_COLUMNS[3:]],
-                          F.when(~F.col("accepted"), reason).alias("reason"))
+              .when(~accepted, "bad_value"))
+    return staged.select(*keep, accepted.alias("accepted"), *[F.col(f"_v_{c}").alias(c) for c in SCAN_COLUMNS[3:]],
+                         reason.alias("reason"))
 
 
 def json_lines_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:

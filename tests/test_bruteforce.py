@@ -55,6 +55,26 @@ def test_admit_messages(spark, request, which, measure):
     assert got == exp
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distributed_fold_equals_local(spark, request, which):
+    from fleetlake.operators import admission as A
+    from fleetlake.tables import read_table
+
+    d = request.getfixturevalue(which)
+    recs, pols = read_table(spark, d, "telemetry_messages"), read_table(spark, d, "stream_policies")
+    local = A.admit_messages(recs, pols).toPandas()
+    spread = A.admit_messages(recs, pols, local_limit=0).toPandas()
+    key = ["topic", "partition", "offset"]
+    a = local.sort_values(key).reset_index(drop=True)[A.DECISION_COLUMNS]
+    b = spread.sort_values(key).reset_index(drop=True)[A.DECISION_COLUMNS]
+    pd.testing.assert_frame_equal(a, b)
+    files = A.admit_files(read_table(spark, d, "upload_requests"), read_table(spark, d, "file_policies"), 0)
+    local_f = A.admit_files(read_table(spark, d, "upload_requests"), read_table(spark, d, "file_policies"))
+    cols = A.FILE_DECISION_COLUMNS
+    pd.testing.assert_frame_equal(files.toPandas().sort_values("request_id").reset_index(drop=True)[cols],
+                                  local_f.toPandas().sort_values("request_id").reset_index(drop=True)[cols])
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_decode_sensor(spark, request, which):
     d = request.getfixturevalue(which)
