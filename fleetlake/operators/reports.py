@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from fleetlake.functions import parse as P
 from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.operators.scan import with_chunks
+from fleetlake.session import shared_dir
 
 
 def _secs(ts) -> F.Column:
@@ -97,7 +98,38 @@ def ingest_alerts(report: DataFrame, period: str = "1 hour", slow_s: float = 0.0
                     (F.col("bytes") / F.lit(float(seconds)) > max_rate_bs).alias("over_rate"))
 
 
-def smoothed_gap(loads: DataFrame, opening: DataFrame, chunk_rows: int = 0) -> DataFrame:
+# Loads (all tenants together) that one pandas task per tenant may fold
+# directly; larger inputs use the chunked fold.
+LOCAL_GAP_ROWS = 1_000_000
+GAP_ORDER = ["start_at", "partition", "offset", "end_at"]
+
+
+def _smoothed_gap_local(loads: DataFrame, opening: DataFrame) -> DataFrame:
+    rows = loads.join(opening.select("tenant_id", F.col("average_ingestion_time").alias("_a0")), "tenant_id")
+    rows = rows.select("tenant_id", "topic", "partition", "offset", "start_at", "end_at",
+                       F.unix_micros("start_at").alias("_s"), F.unix_micros("end_at").alias("_e"),
+                       F.unix_micros("arrival").alias("_arr"), "_a0")
+    schema = ("tenant_id string, topic string, partition int, offset long, start_at timestamp, "
+              "end_at timestamp, gap_s double, avg_s double")
+
+    def fold(pdf):
+        pdf = pdf.sort_values(["_s", "partition", "offset", "_e"], kind="mergesort")
+        a = float(pdf["_a0"].iloc[0])
+        prev_end = None
+        gaps, avgs = [], []
+        for arr, end in zip(pdf["_arr"].to_numpy(), pdf["_e"].to_numpy()):
+            gap = 0.0 if prev_end is None else (int(arr) - int(prev_end)) / 1e6
+            a = (a + gap) / 2.0
+            gaps.append(gap)
+            avgs.append(a)
+            prev_end = end
+        return pdf.assign(gap_s=gaps, avg_s=avgs)[
+            ["tenant_id", "topic", "partition", "offset", "start_at", "end_at", "gap_s", "avg_s"]]
+
+    return rows.groupBy("tenant_id").applyInPandas(fold, schema)
+
+
+def smoothed_gap(loads: DataFrame, opening: DataFrame, local_limit: int = LOCAL_GAP_ROWS) -> DataFrame:
     """Half-weight running mean of idle gaps per tenant.
 
     ``loads``: tenant_id, topic, partition, offset, start_at, end_at and the
@@ -108,9 +140,14 @@ def smoothed_gap(loads: DataFrame, opening: DataFrame, chunk_rows: int = 0) -> D
     The recurrence is linear, so avg_k = a0 / 2^k + sum_i gap_i / 2^(k-i+1).
     Each chunk of rows (quantiles of start_at, see ``scan.with_chunks``) is
     folded from zero by one pandas task; the small per-chunk table carries the
-    value across chunks; a final pass adds carry / 2^position.
+    value across chunks; a final pass adds carry / 2^position. Inputs within
+    ``local_limit`` rows (a bounded count) are folded per tenant directly.
     """
-    order = ["start_at", "partition", "offset", "end_at"]
+    shared_dir(loads.sparkSession)
+    loads = loads.checkpoint()
+    if loads.limit(local_limit + 1).count() <= local_limit:
+        return _smoothed_gap_local(loads, opening)
+    order = GAP_ORDER
     chunked = with_chunks(loads, ["tenant_id"], order)
     # previous end_at across chunk borders: a lag within the tenant's ordered
     # rows, computed chunk-locally plus the last end_at of the previous chunk.

@@ -100,7 +100,8 @@ def test_decode_sensor(spark, request, which):
                 assert ev == gv, (rec, f, ev, gv)
 
 
-def test_smoothed_gap(spark, sf001):
+@pytest.mark.parametrize("local_limit", [None, 0])
+def test_smoothed_gap(spark, sf001, local_limit):
     con = duckdb.connect()
     d = sf001
     rows = con.execute(f"""
@@ -119,7 +120,13 @@ def test_smoothed_gap(spark, sf001):
         a = (a + gap) / 2
         prev[t] = (e, a)
         exp[(topic, part, off, s, e)] = (gap, a)
-    got = QT.smoothed_gap(spark, d).select("topic", "partition", "offset", F.unix_micros("start_at").alias("s"),
+    if local_limit is None:
+        gaps = QT.smoothed_gap(spark, d)
+    else:
+        from fleetlake.operators import reports as RP
+        rows, policies = QT._gap_input(spark, d)
+        gaps = RP.smoothed_gap(rows, policies, local_limit=local_limit)
+    got = gaps.select("topic", "partition", "offset", F.unix_micros("start_at").alias("s"),
                                            F.unix_micros("end_at").alias("e"), "gap_s", "avg_s").collect()
     assert len(got) == len(exp)
     for r in got:
