@@ -238,18 +238,20 @@ def admit_messages(records: DataFrame, stream_policies: DataFrame, measure: str
         F.col("uploaded_data_size").alias("_open_b"),
         (F.col("average_ingestion_time") > F.col("max_ingest_speed_bs")).alias("_throttled"),
         F.lit(True).alias("_known")))
-    recs = distinct_records(records).select("topic", "partition", "offset", "timestamp", "value")
-    j = recs.join(pol, "topic", "left")
+    # Size each payload before deduplicating, so the dedup shuffle carries
+    # ids and sizes, not payloads.
     missing = F.col("value").isNull()
     size = message_size(F.col("value"), measure)
     bad_payload = ~missing & size.isNull() if measure == "fields" else F.lit(False)
-    j = j.select("*", size.alias("size"), missing.alias("_missing"), bad_payload.alias("_bad"))
+    recs = distinct_records(records.select("topic", "partition", "offset", "timestamp", size.alias("size"),
+                                           missing.alias("_missing"), bad_payload.alias("_bad")))
+    j = recs.join(pol, "topic", "left")
     known = ~F.col("_missing") & ~F.col("_bad") & F.col("_known").isNotNull()
     j = j.withColumn("_k", known)
     j = j.withColumn("_size_bad", F.col("size") > F.col("max_data_size"))
     j = j.withColumn("eligible", F.col("_k") & ~F.col("_size_bad") & ~F.col("_throttled"))
     j = j.withColumn("_open_n", F.lit(0).cast("long")).withColumn("_max_n", F.lit(None).cast("long"))
-    j = j.drop("value", "_known", "max_data_size")
+    j = j.drop("_known", "max_data_size")
     folded = quota_fold(j.where("_k"), "tenant_id", MESSAGE_ORDER, local_limit)
     rest = j.where(~F.col("_k")).select(*j.columns, F.lit(False).alias("accepted"),
                                         F.lit(None).cast("long").alias("count_after"),

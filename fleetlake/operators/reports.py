@@ -71,7 +71,8 @@ def message_ingest_report(message_load_log: DataFrame, records: DataFrame, strea
     """Per recorded message load: size in bytes and fields, elapsed time and
     byte rate. Loads of records missing from the topic data are left out."""
     loads = message_load_log.select("topic", "partition", "offset", "start_at", "end_at").distinct()
-    recs = records.select("topic", "partition", "offset", "value").dropDuplicates(["topic", "partition", "offset"])
+    # Copies of a record are identical, so distinct() deduplicates by id.
+    recs = records.select("topic", "partition", "offset", "value").distinct()
     j = loads.join(recs, ["topic", "partition", "offset"])
     pol = bounded_broadcast(stream_policies.select("topic", "tenant_id"))
     j = j.join(pol, "topic", "left")

@@ -33,7 +33,7 @@ def ingest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _gap_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     log, records, policies = _tables(spark, tables_dir)
     loads = log.select("topic", "partition", "offset", "start_at", "end_at").distinct()
-    arrivals = distinct_records(records).select("topic", "partition", "offset", F.col("timestamp").alias("arrival"))
+    arrivals = distinct_records(records.select("topic", "partition", "offset", F.col("timestamp").alias("arrival")))
     pol = bounded_broadcast(policies.select("topic", "tenant_id"))
     rows = loads.join(arrivals, ["topic", "partition", "offset"]).join(pol, "topic")
     return rows, policies
@@ -48,7 +48,7 @@ def smoothed_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tenant stream monitor after the run."""
     log, records, policies = _tables(spark, tables_dir)
-    recs = distinct_records(records).select("topic", "partition", "offset", "timestamp")
+    recs = distinct_records(records.select("topic", "partition", "offset", "timestamp"))
     pol = policies.select("tenant_id", "topic", "receive_time", "ingest_end_time", "ingest_file_size",
                           "ingest_rate_bs", "average_ingestion_time")
     received = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("received"))

@@ -21,8 +21,9 @@ def schema_drift_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     records = read_table(spark, tables_dir, "telemetry_messages")
     policies = read_table(spark, tables_dir, "stream_policies")
     decoded = M.decode_sensor_records(records, policies).where(~F.col("corrupt"))
-    texts = M.distinct_records(M.attach_tenant(records, policies, "sensor")).select(
-        "topic", "partition", "offset", P.utf8_text(F.col("value")).alias("_text"))
+    texts = M.distinct_records(M.attach_tenant(records.select("topic", "partition", "offset", "value"),
+                                               policies, "sensor").select(
+        "topic", "partition", "offset", P.utf8_text(F.col("value")).alias("_text")))
     return Q.schema_drift(decoded.join(texts, ["topic", "partition", "offset"]))
 
 
@@ -46,7 +47,8 @@ def dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     records = read_table(spark, tables_dir, "telemetry_messages")
     policies = read_table(spark, tables_dir, "stream_policies")
-    recs = M.distinct_records(M.attach_tenant(records, policies, "sensor"))
+    recs = M.distinct_records(M.attach_tenant(
+        records.select("topic", "partition", "offset", "timestamp", "value"), policies, "sensor"))
     return Q.dedup_deliveries(recs)
 
 
@@ -56,7 +58,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "telemetry_messages")
     dec = message_decisions(spark, tables_dir).where(F.col("status") == 201).select(
         "topic", "partition", "offset", "tenant_id")
-    values = M.distinct_records(records).select("topic", "partition", "offset", "value")
+    values = M.distinct_records(records.select("topic", "partition", "offset", "value"))
     admitted = dec.join(values, ["topic", "partition", "offset"])
     return Q.message_quarantine(admitted, TRACE_TENANTS)
 

@@ -27,13 +27,19 @@ DECODED_TRACE_COLUMNS = ["tenant_id", "topic", "partition", "offset", "arrival",
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record id. Copies of a record (the same topic, partition
-    and offset read twice) are identical, so any copy will do. A streaming
-    source with checkpointed offsets delivers each offset once, so streams
-    are passed through without keeping dedup state."""
+    """One row per record id.
+
+    Copies of a record (the same topic, partition and offset read twice) are
+    identical in every column, so a plain ``distinct`` over whatever columns
+    the caller kept is the same as deduplicating on the id, and it runs as a
+    hash aggregation with a map-side partial step. Callers project first, so
+    only the columns they use are shuffled (admission keeps sizes, not
+    payloads). Decoding happens after the dedup: filters on decoded fields
+    would otherwise be pushed below it and re-run the parsing. A streaming source with checkpointed offsets delivers each
+    offset once, so streams pass through without dedup state."""
     if records.isStreaming:
         return records
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def attach_tenant(records: DataFrame, stream_policies: DataFrame, kind: str | None = None) -> DataFrame:
@@ -113,7 +119,8 @@ def with_sensor_values(df: DataFrame, text_col: str = "_text", integral_axes: bo
 
 def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> DataFrame:
     """Typed readings of sensor-tenant records, one row per distinct record."""
-    base = distinct_records(attach_tenant(records, stream_policies, "sensor"))
+    raw = records.select("topic", "partition", "offset", "timestamp", "value")
+    base = distinct_records(attach_tenant(raw, stream_policies, "sensor"))
     base = base.select("tenant_id", "topic", "partition", "offset",
                        F.col("timestamp").alias("arrival"), P.utf8_text(F.col("value")).alias("_text"))
     base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
@@ -128,7 +135,8 @@ def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> Dat
 
 def decode_trace_records(records: DataFrame, stream_policies: DataFrame) -> DataFrame:
     """The four text fields of trace-tenant records, one row per distinct record."""
-    base = distinct_records(attach_tenant(records, stream_policies, "trace"))
+    raw = records.select("topic", "partition", "offset", "timestamp", "value")
+    base = distinct_records(attach_tenant(raw, stream_policies, "trace"))
     text = P.utf8_text(F.col("value"))
     base = base.select("tenant_id", "topic", "partition", "offset",
                        F.col("timestamp").alias("arrival"), text.alias("_text"))
