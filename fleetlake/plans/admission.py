@@ -87,3 +87,69 @@ def admission_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("message").alias("channel"), F.col("topic").alias("sender"), "reason", "size")
     return f.unionByName(m).groupBy("channel", "sender", "reason").agg(
         F.count(F.lit(1)).alias("decisions"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
+
+
+# Reference SQL (DuckDB dialect): the admission folds as recursive queries
+# that step through each tenant's requests in order, carrying the usage.
+
+ADMIT_FILES_SQL = """
+WITH RECURSIVE
+k AS (
+  SELECT r.request_id, r.tenant_id, r.file_size AS size,
+         coalesce(list_contains(p.file_type, regexp_extract(r.file_name, '[^.]*$')), false) AS type_ok,
+         p.max_file_size, p.max_files_number::BIGINT AS max_n, p.max_memory_size AS max_b,
+         p.uploaded_files_number AS n0, p.uploaded_data_size AS b0,
+         row_number() OVER (PARTITION BY r.tenant_id ORDER BY r.receive_ns, r.request_id) AS rn
+  FROM upload_requests r JOIN file_policies p ON p.tenant_id = r.tenant_id
+  WHERE r.file_size IS NOT NULL),
+c AS (SELECT *, CASE WHEN NOT type_ok THEN 'file_type' WHEN size > max_file_size THEN 'file_size' END AS pre FROM k),
+f(tenant_id, rn, request_id, reason, n, b) AS (
+  SELECT tenant_id, rn, request_id, r, n0 + (r = 'ok')::BIGINT, b0 + CASE WHEN r = 'ok' THEN size ELSE 0 END
+  FROM (SELECT *, CASE WHEN pre IS NOT NULL THEN pre WHEN n0 >= max_n THEN 'file_count'
+                       WHEN b0 + size > max_b THEN 'quota' ELSE 'ok' END AS r FROM c WHERE rn = 1)
+  UNION ALL
+  SELECT tenant_id, rn, request_id, r, n + (r = 'ok')::BIGINT, b + CASE WHEN r = 'ok' THEN size ELSE 0 END
+  FROM (SELECT c.tenant_id, c.rn, c.request_id, c.size, f.n, f.b,
+               CASE WHEN c.pre IS NOT NULL THEN c.pre WHEN f.n >= c.max_n THEN 'file_count'
+                    WHEN f.b + c.size > c.max_b THEN 'quota' ELSE 'ok' END AS r
+        FROM f JOIN c ON c.tenant_id = f.tenant_id AND c.rn = f.rn + 1))
+SELECT request_id, tenant_id, CASE WHEN reason = 'ok' THEN 201 ELSE 405 END::INTEGER AS status, reason,
+       n AS files_after, b AS bytes_after FROM f
+UNION ALL
+SELECT request_id, tenant_id, CASE WHEN tenant_id IS NULL OR file_size IS NULL THEN 400 ELSE 403 END::INTEGER,
+       CASE WHEN tenant_id IS NULL OR file_size IS NULL THEN 'missing_envelope' ELSE 'unknown_tenant' END,
+       NULL::BIGINT, NULL::BIGINT
+FROM upload_requests r
+WHERE r.tenant_id IS NULL OR r.file_size IS NULL
+   OR NOT EXISTS (SELECT 1 FROM file_policies p WHERE p.tenant_id = r.tenant_id)
+"""
+
+ADMIT_MESSAGES_SQL = """
+WITH RECURSIVE
+d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+             octet_length(value)::BIGINT AS size, value IS NULL AS missing
+      FROM telemetry_messages),
+k AS (
+  SELECT d.*, p.tenant_id, p.max_data_size, p.max_memory_size AS max_b, p.uploaded_data_size AS u0,
+         p.average_ingestion_time > p.max_ingest_speed_bs AS throttled,
+         row_number() OVER (PARTITION BY p.tenant_id ORDER BY d."timestamp", d.topic, d."partition", d."offset") AS rn
+  FROM d JOIN stream_policies p ON p.topic = d.topic WHERE NOT d.missing),
+f(tenant_id, rn, topic, "partition", "offset", size, reason, u) AS (
+  SELECT tenant_id, rn, topic, "partition", "offset", size, r, u0 + CASE WHEN r = 'ok' THEN size ELSE 0 END
+  FROM (SELECT *, CASE WHEN size > max_data_size THEN 'size' WHEN u0 + size > max_b THEN 'quota'
+                       WHEN throttled THEN 'throttle' ELSE 'ok' END AS r FROM k WHERE rn = 1)
+  UNION ALL
+  SELECT tenant_id, rn, topic, "partition", "offset", size, r, u + CASE WHEN r = 'ok' THEN size ELSE 0 END
+  FROM (SELECT k.tenant_id, k.rn, k.topic, k."partition", k."offset", k.size, f.u,
+               CASE WHEN k.size > k.max_data_size THEN 'size' WHEN f.u + k.size > k.max_b THEN 'quota'
+                    WHEN k.throttled THEN 'throttle' ELSE 'ok' END AS r
+        FROM f JOIN k ON k.tenant_id = f.tenant_id AND k.rn = f.rn + 1))
+SELECT topic, "partition", "offset", tenant_id, size, CASE WHEN reason = 'ok' THEN 201 ELSE 405 END::INTEGER AS status,
+       reason, u AS used_after FROM f
+UNION ALL
+SELECT d.topic, d."partition", d."offset", p.tenant_id, d.size,
+       CASE WHEN d.missing THEN 400 ELSE 403 END::INTEGER,
+       CASE WHEN d.missing THEN 'missing_envelope' ELSE 'unknown_tenant' END, NULL::BIGINT
+FROM d LEFT JOIN stream_policies p ON p.topic = d.topic
+WHERE d.missing OR p.tenant_id IS NULL
+"""

@@ -1,9 +1,12 @@
 """Reference SQL of the queries that have one, by query name."""
 
+from fleetlake.plans import admission as QA
 from fleetlake.plans import files as QF
 from fleetlake.plans import history as QH
 
 ORACLE_SQL = {
+    "admit_files": QA.ADMIT_FILES_SQL,
+    "admit_messages": QA.ADMIT_MESSAGES_SQL,
     "history_window_report": QH.HISTORY_WINDOW_REPORT_SQL,
     "low_activity": QH.LOW_ACTIVITY_SQL,
     "most_active_hour": QH.MOST_ACTIVE_HOUR_SQL,

@@ -146,6 +146,19 @@ def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: Data
     keyed_log.write_batch(loadable_readings(admitted.where(~trace)), f"{out}/sensor_changes", batch_id)
     keyed_log.write_batch(loadable_traces(admitted.where(trace)), f"{out}/trace_changes", batch_id)
     keyed_log.write_batch(message_quarantine(admitted, TRACE_TENANTS), f"{out}/quarantine", batch_id)
+    # Per-record ingest report: size in bytes and fields, and when it loaded.
+    report = admitted.select("topic", "partition", "offset", "tenant_id",
+                             F.octet_length("value").cast("long").alias("ingest_file_size"),
+                             P.json_field_count(P.utf8_text(F.col("value"))).alias("field_count"),
+                             F.col("timestamp").alias("receive_time"), F.current_timestamp().alias("ingest_end_time"))
+    keyed_log.write_batch(report, f"{out}/ingest_reports", batch_id)
+    # Per-tenant monitor rows of this micro-batch; readers sum the counts over
+    # batches and take the usage of the latest one.
+    monitor = decisions.where(F.col("tenant_id").isNotNull()).groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(F.col("status") == 201).alias("accepted"),
+        F.max_by("used_after", F.struct(*A.MESSAGE_ORDER)).alias("uploaded_data_size"),
+        F.max(F.when(F.col("status") == 201, F.col("timestamp"))).alias("last_receive"))
+    keyed_log.write_batch(monitor, f"{out}/monitor", batch_id)
 
 
 def start_message_ingest(spark: SparkSession, records: DataFrame, stream_policies: DataFrame, out: str,
