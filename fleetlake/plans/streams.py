@@ -22,7 +22,7 @@ from fleetlake.streaming import window_report as SW
 from fleetlake.streaming.topics import arrival_slices, read_topics, stage_topic_log
 from fleetlake.tables import SENSOR_STORE_COLUMNS, read_table
 
-SLICES = 4
+SLICES = 3
 ONCE = {"availableNow": True}
 
 

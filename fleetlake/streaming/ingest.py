@@ -72,20 +72,23 @@ def process_upload_batch(batch: DataFrame, batch_id: int, file_policies: DataFra
         F.max_by(F.struct(F.col("files_after").alias("count"), F.col("bytes_after").alias("bytes")),
                  F.struct("receive_ns", "request_id")).alias("u")).select("tenant_id", "u.count", "u.bytes")
     keyed_log.write_batch(usage, f"{out}/ledger", batch_id, ())
-    routed = RT.route_uploads(decisions)
+    routed = RT.route_uploads(decisions).checkpoint()
     files = staged_files.join(routed.select("file_path"), "file_path", "left_semi")
     lines = staged_lines.join(routed.select("file_path"), "file_path", "left_semi")
     sel = routed.select("file_path", "route", "tenant_id", "request_id", "receive_ns")
     csv = S.csv_sensor_scan(files, lines).withColumn("route", F.lit("sensor_csv"))
     js = S.json_lines_scan(files, lines).withColumn("route", F.lit("sensor_json"))
-    sensor = csv.unionByName(js).join(sel, ["file_path", "route"])
-    trace = S.trace_text_scan(files, lines).withColumn("route", F.lit("trace_txt")).join(sel, ["file_path", "route"])
+    # Scan once per micro-batch; the writes below all read these rows.
+    sensor = csv.unionByName(js).join(sel, ["file_path", "route"]).checkpoint()
+    trace = (S.trace_text_scan(files, lines).withColumn("route", F.lit("trace_txt"))
+             .join(sel, ["file_path", "route"]).checkpoint())
     order = ["receive_ns", "request_id", "line_no"]
     keyed_log.write_batch(sensor.where("accepted").select(*SENSOR_STORE_COLUMNS, *order),
                           f"{out}/sensor_changes", batch_id)
     keyed_log.write_batch(trace.where("accepted").select(*TRACE_STORE_COLUMNS, *order),
                           f"{out}/trace_changes", batch_id)
-    bad = sensor.unionByName(trace, allowMissingColumns=True).where(~F.col("accepted"))
+    bad = sensor.select("tenant_id", "file_path", "line_no", "accepted", "reason").unionByName(
+        trace.select("tenant_id", "file_path", "line_no", "accepted", "reason")).where(~F.col("accepted"))
     keyed_log.write_batch(bad.select("tenant_id", "file_path", "line_no", "reason"), f"{out}/quarantine", batch_id)
     scanned = sensor.select("file_path", "accepted").unionByName(trace.select("file_path", "accepted"))
     keyed_log.write_batch(file_ingest_report(routed, scanned, staged_files), f"{out}/reports", batch_id)
