@@ -153,3 +153,30 @@ SELECT d.topic, d."partition", d."offset", p.tenant_id, d.size,
 FROM d LEFT JOIN stream_policies p ON p.topic = d.topic
 WHERE d.missing OR p.tenant_id IS NULL
 """
+
+TENANT_USAGE_SQL = f"""
+WITH af AS ({ADMIT_FILES_SQL}),
+     am AS ({ADMIT_MESSAGES_SQL}),
+fa AS (SELECT p.tenant_id, count(a.request_id) AS n, coalesce(sum(r.file_size), 0) AS b,
+              any_value(p.uploaded_files_number) AS n0, any_value(p.uploaded_data_size) AS b0
+       FROM file_policies p LEFT JOIN af a ON a.tenant_id = p.tenant_id AND a.status = 201
+       LEFT JOIN upload_requests r ON r.request_id = a.request_id GROUP BY p.tenant_id),
+ma AS (SELECT p.tenant_id, count(a.topic) AS n, coalesce(sum(a.size), 0) AS b,
+              any_value(p.number_of_ingested_messages) AS n0, any_value(p.uploaded_data_size) AS b0
+       FROM stream_policies p LEFT JOIN am a ON a.tenant_id = p.tenant_id AND a.status = 201
+       GROUP BY p.tenant_id)
+SELECT 'file' AS channel, tenant_id, n AS accepted_count, b::BIGINT AS accepted_bytes,
+       (n0 + n)::BIGINT AS total_count, (b0 + b)::BIGINT AS total_bytes FROM fa
+UNION ALL
+SELECT 'message', tenant_id, n, b::BIGINT, (n0 + n)::BIGINT, (b0 + b)::BIGINT FROM ma
+"""
+
+ADMISSION_OUTCOMES_SQL = f"""
+WITH af AS ({ADMIT_FILES_SQL}),
+     am AS ({ADMIT_MESSAGES_SQL})
+SELECT 'file' AS channel, r.tenant_id AS sender, a.reason, count(*) AS decisions,
+       coalesce(sum(r.file_size), 0)::BIGINT AS bytes
+FROM af a JOIN upload_requests r USING (request_id) GROUP BY ALL
+UNION ALL
+SELECT 'message', topic, reason, count(*), coalesce(sum(size), 0)::BIGINT FROM am GROUP BY ALL
+"""

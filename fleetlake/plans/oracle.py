@@ -7,6 +7,8 @@ from fleetlake.plans import history as QH
 ORACLE_SQL = {
     "admit_files": QA.ADMIT_FILES_SQL,
     "admit_messages": QA.ADMIT_MESSAGES_SQL,
+    "tenant_usage": QA.TENANT_USAGE_SQL,
+    "admission_outcomes": QA.ADMISSION_OUTCOMES_SQL,
     "history_window_report": QH.HISTORY_WINDOW_REPORT_SQL,
     "low_activity": QH.LOW_ACTIVITY_SQL,
     "most_active_hour": QH.MOST_ACTIVE_HOUR_SQL,

@@ -138,3 +138,67 @@ def test_smoothed_gap(spark, sf001, local_limit):
 def test_record_timestamps_are_utc(spark, sf001):
     first = QM.decoded_sensor(spark, sf001).agg(F.min("arrival")).first()[0]
     assert first >= datetime.datetime(2026, 10, 1)
+
+
+def _trace_fields(value):
+    """Trace fields of one payload as text, or None when it is corrupt."""
+    import json
+
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+        # Numbers come back as their literal text.
+        obj = json.loads(text, parse_float=lambda s: ("num", s), parse_int=lambda s: ("num", s),
+                         parse_constant=lambda s: ("const", s))
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = {}
+    for f in ["app", "func", "end_timestamp", "duration"]:
+        v = obj.get(f)
+        if isinstance(v, str):
+            out[f] = v
+        elif isinstance(v, tuple) and v[0] == "num":
+            out[f] = v[1]
+        else:
+            out[f] = None
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decode_trace(spark, request, which):
+    d = request.getfixturevalue(which)
+    recs, pols = _records(d)
+    trace_topics = {t for t, p in pols.items() if p["tenant_id"] in B.TRACE_TENANTS}
+    got = {(r.topic, r.partition, r.offset): r for r in QM.decoded_trace(spark, d).collect()}
+    assert len(got) == sum(1 for r in recs if r["topic"] in trace_topics)
+    for rec in recs:
+        if rec["topic"] not in trace_topics:
+            continue
+        g = got[(rec["topic"], rec["partition"], rec["offset"])]
+        e = _trace_fields(rec["value"])
+        assert g.corrupt == (e is None), rec
+        if e:
+            assert {f: getattr(g, f) for f in e} == e, rec
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dedup_deliveries(spark, request, which):
+    from fleetlake.plans import quality as QQ
+
+    d = request.getfixturevalue(which)
+    recs, pols = _records(d)
+    sensor_topics = {t for t, p in pols.items() if p["tenant_id"] not in B.TRACE_TENANTS}
+    rows = sorted((r for r in recs if r["topic"] in sensor_topics and r["value"] is not None),
+                  key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    last_kept, keep = {}, set()
+    for r in rows:
+        k = (r["topic"], bytes(r["value"]))
+        ts = r["timestamp"]
+        if k not in last_kept or (ts - last_kept[k]).total_seconds() > 600:
+            keep.add((r["topic"], r["partition"], r["offset"]))
+            last_kept[k] = ts
+    got = {(r.topic, r.partition, r.offset) for r in QQ.dedup_deliveries(spark, d).collect()}
+    assert got == keep
