@@ -12,8 +12,15 @@ from fleetlake.operators.scan import with_chunks
 from fleetlake.session import shared_dir
 
 
-def _secs(ts) -> F.Column:
-    return F.unix_micros(ts) / F.lit(1e6)
+def _seconds_between(later, earlier) -> F.Column:
+    """Exact difference of two timestamps in seconds (integer microseconds
+    first; differences of epoch-second doubles would lose precision)."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+
+
+def _seconds_since_ns(ts, epoch_ns) -> F.Column:
+    """Seconds from an epoch-nanosecond instant to a timestamp, exactly."""
+    return (F.unix_micros(ts) * F.lit(1000) - epoch_ns) / F.lit(1e9)
 
 
 def file_ingest_report(routes: DataFrame, scan_rows: DataFrame, staged_files: DataFrame) -> DataFrame:
@@ -41,12 +48,12 @@ def file_ingest_timings(report: DataFrame, requests: DataFrame, file_load_log: D
         requests.select("request_id", "receive_ns"), "request_id")
     j = loads.join(rep, "file_path")
     receive = F.col("receive_ns") / F.lit(1e9)
-    ingest = _secs(F.col("end_at")) - _secs(F.col("start_at"))
+    ingest = _seconds_between(F.col("end_at"), F.col("start_at"))
     return j.select(
         "file_path", "start_at", "end_at", receive.alias("receive_s"),
-        (_secs(F.col("start_at")) - receive).alias("manager_process_time"),
+        _seconds_since_ns(F.col("start_at"), F.col("receive_ns")).alias("manager_process_time"),
         ingest.alias("ingest_time"),
-        (_secs(F.col("end_at")) - receive).alias("total_process_time"),
+        _seconds_since_ns(F.col("end_at"), F.col("receive_ns")).alias("total_process_time"),
         F.when(ingest != 0, F.col("file_size") / ingest).alias("ingest_rate_bs"),
         F.when(ingest != 0, F.col("rows_total") / ingest).alias("ingest_rate_rs"))
 
@@ -77,7 +84,7 @@ def message_ingest_report(message_load_log: DataFrame, records: DataFrame, strea
     pol = bounded_broadcast(stream_policies.select("topic", "tenant_id"))
     j = j.join(pol, "topic", "left")
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
-    elapsed = _secs(F.col("end_at")) - _secs(F.col("start_at"))
+    elapsed = _seconds_between(F.col("end_at"), F.col("start_at"))
     return j.select("topic", "partition", "offset", "start_at", "end_at", "tenant_id",
                     size.alias("ingest_file_size"),
                     P.json_field_count(P.utf8_text(F.col("value"))).cast("int").alias("field_count"),
@@ -162,7 +169,7 @@ def smoothed_gap(loads: DataFrame, opening: DataFrame, local_limit: int = LOCAL_
         F.lag("_last_end").over(Window.partitionBy("tenant_id").orderBy("_chunk")).alias("_chunk_prev_end"))
     rows = chunked.join(prev_chunk_end, ["tenant_id", "_chunk"], "left")
     prev_end = F.coalesce("_prev_end", "_chunk_prev_end")
-    gap = F.when(prev_end.isNull(), F.lit(0.0)).otherwise(_secs(F.col("arrival")) - _secs(prev_end))
+    gap = F.when(prev_end.isNull(), F.lit(0.0)).otherwise(_seconds_between(F.col("arrival"), prev_end))
     rows = rows.withColumn("gap_s", gap)
 
     local_schema = T.StructType(rows.schema.fields + [T.StructField("_local", T.DoubleType())])

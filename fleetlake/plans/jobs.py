@@ -114,3 +114,11 @@ def score_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB dialect): positions of sensor rows within their tenant.
+CLUSTERED_POSITIONS_SQL = """
+SELECT tenant_id, dev_id, readable_time,
+       row_number() OVER (PARTITION BY tenant_id ORDER BY dev_id, readable_time) AS row_in_tenant
+FROM sensor_store
+"""

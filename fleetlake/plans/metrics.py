@@ -83,3 +83,17 @@ def monitor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("ingest_file_size"),
         F.when(has_load, F.col("_l.ingest_rate_bs")).otherwise(F.col("ingest_rate_bs")).alias("ingest_rate_bs"),
         F.coalesce("_avg", "average_ingestion_time").alias("average_ingestion_time"))
+
+
+# Reference SQL (DuckDB dialect) for the hourly load alerts.
+INGEST_ALERTS_SQL = """
+WITH loads AS (SELECT DISTINCT topic, "partition", "offset", start_at, end_at FROM message_load_log),
+recs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM telemetry_messages),
+r AS (SELECT p.tenant_id, l.end_at, coalesce(octet_length(m.value), 0) AS size,
+             (epoch_us(l.end_at) - epoch_us(l.start_at)) / 1e6 AS secs
+      FROM loads l JOIN recs m USING (topic, "partition", "offset") JOIN stream_policies p ON p.topic = l.topic)
+SELECT tenant_id, make_timestamp((epoch_us(end_at) // 3600000000) * 3600000000) AS hour_start,
+       count(*) AS loads, sum(size)::BIGINT AS bytes, avg(secs) AS mean_ingest_s,
+       avg(secs) > 0.05 AS slow, sum(size) / 3600.0 > 200 AS over_rate
+FROM r GROUP BY ALL
+"""

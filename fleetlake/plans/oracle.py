@@ -3,6 +3,8 @@
 from fleetlake.plans import admission as QA
 from fleetlake.plans import files as QF
 from fleetlake.plans import history as QH
+from fleetlake.plans import jobs as QJ
+from fleetlake.plans import metrics as QT
 
 ORACLE_SQL = {
     "admit_files": QA.ADMIT_FILES_SQL,
@@ -21,4 +23,9 @@ ORACLE_SQL = {
     "clean_and_normalize": QH.CLEAN_AND_NORMALIZE_SQL,
     "file_provenance": QF.FILE_PROVENANCE_SQL,
     "trace_text_scan": QF.TRACE_TEXT_SCAN_SQL,
+    "tenant_routing": QF.TENANT_ROUTING_SQL,
+    "trace_upsert": QF.TRACE_UPSERT_SQL,
+    "ingest_alerts": QT.INGEST_ALERTS_SQL,
+    "clustered_store_export": QJ.CLUSTERED_POSITIONS_SQL,
+    "dataset_profile": QH.DATASET_PROFILE_SQL,
 }
