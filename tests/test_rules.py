@@ -172,3 +172,21 @@ def test_trace_scan_keeps_fields_untrimmed(spark):
     got = {r.line_no: r for r in S.trace_text_scan(files, df).collect()}
     assert (got[2].app, got[2].func, got[2].end_timestamp, got[2].duration) == ("a", " b", "1.50", "0.1 ")
     assert [got[3].reason, got[4].reason] == ["bad_value", "field_count"]
+
+
+def test_file_load_timings(spark):
+    import datetime as dt
+
+    # A published sample: receipt at 1678986874338992509 ns, load from
+    # 1678986874.501406 s to 1678986934.884765 s, 1,778,337 bytes.
+    utc = dt.timezone.utc
+    start = dt.datetime.fromtimestamp(1678986874.501406, utc).replace(tzinfo=None)
+    end = dt.datetime.fromtimestamp(1678986934.884765, utc).replace(tzinfo=None)
+    report = spark.createDataFrame([("f.csv", 1, 1778337, 15678)],
+                                   "file_path string, request_id long, file_size long, rows_total long")
+    requests = spark.createDataFrame([(1, 1678986874338992509)], "request_id long, receive_ns long")
+    log = spark.createDataFrame([("f.csv", start, end)], "file_path string, start_at timestamp, end_at timestamp")
+    r = RP.file_ingest_timings(report, requests, log).first()
+    assert round(r.manager_process_time, 4) == 0.1624
+    assert round(r.total_process_time, 4) == 60.5458
+    assert r.ingest_rate_bs == pytest.approx(1778337 / 60.383359, rel=1e-6)
