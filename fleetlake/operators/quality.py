@@ -4,7 +4,7 @@ removal and the quarantine of admitted records that cannot load."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,13 +64,18 @@ def dedup_deliveries(records: DataFrame, delay_s: int = 600) -> DataFrame:
     Payloads seen once (nearly all) are kept without any ordering work. Each
     repeated payload is a small group folded in timestamp order by a pandas
     task: a record is kept when it comes more than the delay after the last
-    kept copy.
+    kept copy. Copies are counted on (topic, hash, length), so only the
+    repeated payloads are shuffled by their bytes.
     """
     rec = records.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp", "value")
-    copies = rec.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_copies"))
-    j = rec.join(copies, ["topic", "value"])
-    single = j.where(F.col("_copies") == 1).select("topic", "partition", "offset", "timestamp")
-    repeated = j.where(F.col("_copies") > 1).select(
+    # Count copies on a narrow key (topic, 64-bit hash, length) in one pass;
+    # a hash collision only sends a payload to the exact fold below, which
+    # groups by the bytes themselves.
+    narrow = Window.partitionBy("topic", "_h", "_len")
+    counted = rec.withColumn("_h", F.xxhash64("value")).withColumn("_len", F.octet_length("value")).withColumn(
+        "_copies", F.count(F.lit(1)).over(narrow))
+    single = counted.where(F.col("_copies") == 1).select("topic", "partition", "offset", "timestamp")
+    repeated = counted.where(F.col("_copies") > 1).select(
         "topic", "value", "partition", "offset", F.unix_micros("timestamp").alias("_ts"), "timestamp")
     delay_us = delay_s * 1_000_000
     schema = "topic string, partition int, offset long, timestamp timestamp"

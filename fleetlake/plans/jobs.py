@@ -23,23 +23,36 @@ INGEST_COLUMNS = ["request_id", "status", "reason", "file_path", "route", "rows_
                   "rows_failed"]
 
 
-def _store_or_seed(spark: SparkSession, path: str, seed: DataFrame) -> None:
-    """Create the tenant-partitioned store from ``seed`` if it does not exist."""
+# Store layout: tenant, then a finer partition so a merge rewrites only the
+# folders its new rows touch (a day of readings; a hash bucket of trace apps).
+def sensor_partitions() -> dict:
+    return {"day": F.to_date("readable_time")}
+
+
+def trace_partitions(buckets: int = 64) -> dict:
+    return {"app_bucket": F.pmod(F.xxhash64("app"), F.lit(buckets))}
+
+
+def _store_or_seed(spark: SparkSession, path: str, seed: DataFrame, parts: dict) -> None:
+    """Create the partitioned store from ``seed`` if it does not exist."""
     try:
         spark.read.parquet(path).limit(1).count()
     except AnalysisException:
-        seed.write.partitionBy("tenant_id").parquet(path)
+        seed.withColumns(parts).write.partitionBy("tenant_id", *parts).parquet(path)
 
 
 def _upsert_touched(spark: SparkSession, store_path: str, new: DataFrame, merge, columns: list[str],
-                    staging: str) -> None:
-    """Rewrite only the tenants that have new rows (dynamic partition
-    overwrite), through a staging copy so no job overwrites what it reads."""
-    touched = bounded_broadcast(new.select("tenant_id").distinct())
-    current = spark.read.parquet(store_path).select(*columns).join(touched, "tenant_id", "left_semi")
-    merge(current, new).write.mode("overwrite").partitionBy("tenant_id").parquet(staging)
-    (spark.read.parquet(staging).select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("tenant_id").parquet(store_path))
+                    staging: str, parts: dict) -> None:
+    """Rewrite only the (tenant, partition) folders that have new rows
+    (dynamic partition overwrite), through a staging copy so no job
+    overwrites what it reads. The semi join on partition columns lets Spark
+    prune the store scan to the touched folders."""
+    keys = ["tenant_id", *parts]
+    touched = bounded_broadcast(new.withColumns(parts).select(*keys).distinct())
+    current = spark.read.parquet(store_path).join(touched, keys, "left_semi").select(*columns)
+    merge(current, new).withColumns(parts).write.mode("overwrite").partitionBy(*keys).parquet(staging)
+    (spark.read.parquet(staging).select(*columns, *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(store_path))
 
 
 def run_batch_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -55,13 +68,17 @@ def run_batch_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     decisions = admit_files(requests, file_policies).checkpoint()
     routed = RT.route_uploads(decisions).checkpoint()
     sensor_path, trace_path = f"{out_dir}/sensor_store", f"{out_dir}/trace_store"
-    _store_or_seed(spark, sensor_path, read_table(spark, tables_dir, "sensor_store").select(*SENSOR_STORE_COLUMNS))
-    _store_or_seed(spark, trace_path, read_table(spark, tables_dir, "trace_store").select(*TRACE_STORE_COLUMNS))
+    _store_or_seed(spark, sensor_path, read_table(spark, tables_dir, "sensor_store").select(*SENSOR_STORE_COLUMNS),
+                   sensor_partitions())
+    _store_or_seed(spark, trace_path, read_table(spark, tables_dir, "trace_store").select(*TRACE_STORE_COLUMNS),
+                   trace_partitions())
     new_sensor = QF.new_sensor_rows(spark, tables_dir, routed)
     new_trace = QF.new_trace_rows(spark, tables_dir, routed)
     staging = scratch_path(spark, "ingest-staging")
-    _upsert_touched(spark, sensor_path, new_sensor, U.sensor_merge, SENSOR_STORE_COLUMNS, f"{staging}/sensor")
-    _upsert_touched(spark, trace_path, new_trace, U.trace_merge, TRACE_STORE_COLUMNS, f"{staging}/trace")
+    _upsert_touched(spark, sensor_path, new_sensor, U.sensor_merge, SENSOR_STORE_COLUMNS, f"{staging}/sensor",
+                    sensor_partitions())
+    _upsert_touched(spark, trace_path, new_trace, U.trace_merge, TRACE_STORE_COLUMNS, f"{staging}/trace",
+                    trace_partitions())
     scans = [S.csv_sensor_scan(files, lines).withColumn("route", F.lit("sensor_csv")),
              S.json_lines_scan(files, lines).withColumn("route", F.lit("sensor_json")),
              S.trace_text_scan(files, lines).withColumn("route", F.lit("trace_txt"))]
