@@ -26,6 +26,8 @@ ORACLE_SQL = {
     "tenant_routing": QF.TENANT_ROUTING_SQL,
     "trace_upsert": QF.TRACE_UPSERT_SQL,
     "ingest_alerts": QT.INGEST_ALERTS_SQL,
+    "smoothed_gap": QT.SMOOTHED_GAP_SQL,
+    "monitor_snapshot": QT.MONITOR_SNAPSHOT_SQL,
     "clustered_store_export": QJ.CLUSTERED_POSITIONS_SQL,
     "dataset_profile": QH.DATASET_PROFILE_SQL,
 }
