@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,4 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     base = shared_dir(spark)
-    token = next(tempfile._get_candidate_names())
-    path = f"{base}/{name}-{os.getpid()}-{token}"
-    return path
+    return f"{base}/{name}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
