@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from fleetlake.functions import parse as P
 from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.sources.policies import topic_tenants
-from fleetlake.tables import AXES, RECORD_ID, SENSOR_FIELDS, TRACE_FIELDS
+from fleetlake.tables import AXES, SENSOR_FIELDS, TRACE_FIELDS
 
 FLOAT_FIELDS = ["acceleration", "humidity", "pressure", "temperature"]
 SENSOR_READING_COLUMNS = ["dev_id", "time_ns", "readable_time", "acceleration", *AXES,
