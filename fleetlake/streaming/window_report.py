@@ -64,3 +64,35 @@ def read_report(spark: SparkSession, out_path: str, mode: str) -> DataFrame:
     if mode == "append":
         return keyed_log.read_all(spark, out_path, REPORT_COLUMNS)
     return keyed_log.read_latest(spark, out_path, REPORT_KEY, REPORT_COLUMNS)
+
+
+def start_report_publisher(spark: SparkSession, topic: str, stream_policies: DataFrame, source: str,
+                           checkpoint: str, sink: str, sink_fmt: str = "kafka", fmt: str = "parquet",
+                           lateness: str | None = "60 seconds", trigger: dict | None = None,
+                           source_options: dict | None = None) -> StreamingQuery:
+    """Publish the tenant's report in update mode: every changed row becomes
+    one message on ``<tenant>_report`` with a string key
+    ``dev_id@window_start`` and the row as JSON; readers keep the latest
+    version of a key.
+
+    ``sink_fmt='kafka'`` writes to the brokers named by ``sink``; any other
+    format appends the messages, with the micro-batch id, under the folder
+    ``sink`` (one partition per batch, replaced if the batch is replayed).
+    """
+    from fleetlake.operators.publish import report_messages
+
+    records = read_topics(spark, [topic], source, fmt, source_options)
+    policies = stream_policies.where(F.col("topic") == topic)
+    report = tenant_report_stream(records, policies, lateness)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        msgs = report_messages(batch)
+        if sink_fmt == "kafka":
+            msgs.write.format("kafka").option("kafka.bootstrap.servers", sink).save()
+        else:
+            (msgs.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(sink_fmt).save(sink))
+
+    writer = (report.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint).queryName(f"report_publish_{topic}"))
+    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()

@@ -25,3 +25,28 @@ def test_stream_admission_equals_batch(spark, sf0001):
     got = QS.stream_admission(spark, sf0001).toPandas()
     exp = QA.admit_messages(spark, sf0001).toPandas()
     assert_frames_match(got, exp, ["topic", "partition", "offset"])
+
+
+def test_published_updates_read_back_to_the_report(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fleetlake.operators.publish import read_back_reports
+    from fleetlake.streaming.topics import arrival_slices, stage_topic_log
+    from fleetlake.streaming.window_report import start_report_publisher
+    from fleetlake.tables import read_table
+
+    records = read_table(spark, sf0001, "telemetry_messages")
+    policies = read_table(spark, sf0001, "stream_policies")
+    source, out = str(tmp_path / "topics"), str(tmp_path / "published")
+    for part in arrival_slices(records, 2):
+        stage_topic_log(part, source)
+        q = start_report_publisher(spark, "client1", policies, source, str(tmp_path / "ck"), out,
+                                   sink_fmt="parquet", lateness=None, trigger={"availableNow": True})
+        q.awaitTermination()
+    msgs = spark.read.parquet(out)
+    # Offsets rise in publish order: batch, then position within the batch.
+    ordered = msgs.withColumn("partition", F.lit(0)).withColumn(
+        "offset", F.col("batch_id") * F.lit(1 << 48) + F.monotonically_increasing_id())
+    back = read_back_reports(ordered, "client1").toPandas()
+    exp = QM.device_window_report(spark, sf0001).where("tenant_id = 'client1'").toPandas()
+    assert_frames_match(back, exp, KEY, rel=0)
