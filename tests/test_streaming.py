@@ -50,3 +50,26 @@ def test_published_updates_read_back_to_the_report(spark, sf0001, tmp_path):
     back = read_back_reports(ordered, "client1").toPandas()
     exp = QM.device_window_report(spark, sf0001).where("tenant_id = 'client1'").toPandas()
     assert_frames_match(back, exp, KEY, rel=0)
+
+
+def test_stream_dedup_equals_batch(spark, sf0001, tmp_path):
+    from fleetlake.plans import quality as QQ
+    from fleetlake.sources.messages import attach_tenant
+    from fleetlake.streaming.dedup import dedup_stream
+    from fleetlake.streaming.topics import arrival_slices, read_topics, stage_topic_log
+    from fleetlake.tables import read_table
+
+    records = read_table(spark, sf0001, "telemetry_messages")
+    policies = read_table(spark, sf0001, "stream_policies")
+    sensor = attach_tenant(records, policies, "sensor").drop("tenant_id")
+    topics = sorted(r.topic for r in sensor.select("topic").distinct().collect())
+    source, out = str(tmp_path / "topics"), str(tmp_path / "kept")
+    for part in arrival_slices(sensor, 3):
+        stage_topic_log(part, source)
+        q = (dedup_stream(read_topics(spark, topics, source)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(out).select("topic", "partition", "offset").collect()}
+    exp = {tuple(r) for r in QQ.dedup_deliveries(spark, sf0001).select("topic", "partition", "offset").collect()}
+    assert got == exp
