@@ -30,3 +30,23 @@ def route_uploads(decisions: DataFrame, trace_tenants: tuple[str, ...] = TRACE_T
                     F.col("tenant_id"), F.lit("."), ext)
     return acc.select("request_id", "tenant_id", path.alias("file_path"), route.alias("route"),
                       target.alias("target"), "receive_ns", "file_size")
+
+
+def apply_tenant_transforms(rows: DataFrame, transforms: dict | None) -> DataFrame:
+    """Apply tenant-supplied wrangling to loaded rows.
+
+    ``transforms`` maps (tenant_id, route) to a ``DataFrame -> DataFrame``
+    callable that must keep the row columns. Each callable sees only that
+    tenant's rows of that route, so one tenant's code never touches another
+    tenant's data; rows without an entry pass through unchanged."""
+    if not transforms:
+        return rows
+    keys = list(transforms)
+    chosen = F.lit(False)
+    for tenant, route in keys:
+        chosen = chosen | ((F.col("tenant_id") == tenant) & (F.col("route") == route))
+    out = rows.where(~chosen)
+    for tenant, route in keys:
+        part = rows.where((F.col("tenant_id") == tenant) & (F.col("route") == route))
+        out = out.unionByName(part.transform(transforms[(tenant, route)]).select(*rows.columns))
+    return out

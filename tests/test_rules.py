@@ -190,3 +190,20 @@ def test_file_load_timings(spark):
     assert round(r.manager_process_time, 4) == 0.1624
     assert round(r.total_process_time, 4) == 60.5458
     assert r.ingest_rate_bs == pytest.approx(1778337 / 60.383359, rel=1e-6)
+
+
+def test_tenant_transform_touches_only_its_tenant(spark, sf0001):
+    from fleetlake.plans import files as QF
+
+    base = QF.new_sensor_rows(spark, sf0001)
+    tenants = [r.tenant_id for r in base.select("tenant_id").distinct().collect()]
+    tenant = sorted(tenants)[0]
+
+    def upper_dev(df):
+        return df.withColumn("dev_id", F.upper("dev_id"))
+
+    out = QF.new_sensor_rows(spark, sf0001, transforms={(tenant, "sensor_csv"): upper_dev})
+    assert out.count() == base.count()
+    changed = out.exceptAll(base)
+    assert changed.where(F.col("tenant_id") != tenant).count() == 0
+    assert changed.where(F.col("route") != "sensor_csv").count() == 0
