@@ -202,3 +202,43 @@ def test_dedup_deliveries(spark, request, which):
             last_kept[k] = ts
     got = {(r.topic, r.partition, r.offset) for r in QQ.dedup_deliveries(spark, d).collect()}
     assert got == keep
+
+
+def test_schema_drift(spark, sf001):
+    import json
+    from collections import Counter
+
+    from fleetlake.plans import quality as QQ
+
+    recs, pols = _records(sf001)
+    sensor = {t: p["tenant_id"] for t, p in pols.items() if p["tenant_id"] not in B.TRACE_TENANTS}
+    decoded_col = {"time": "time_ns", "readable_time": "readable_time", "dev-id": "dev_id"}
+    records, missing, mistyped, extra = Counter(), Counter(), Counter(), Counter()
+    for r in recs:
+        if r["topic"] not in sensor:
+            continue
+        obj = B.load_object(r["value"])
+        if obj is None:
+            continue
+        dec = B.decode_sensor(r["value"])
+        tenant = sensor[r["topic"]]
+        records[tenant] += 1
+        fields = dict(obj)
+        if "dev-id" not in fields and "dev_id" in fields:
+            fields["dev-id"] = fields.pop("dev_id")
+        for f in B.SENSOR_FIELDS:
+            if fields.get(f) is None:
+                missing[(tenant, f)] += 1
+            elif dec[decoded_col.get(f, f)] is None:
+                mistyped[(tenant, f)] += 1
+        for name in fields:
+            if name not in B.SENSOR_FIELDS:
+                extra[(tenant, name)] += 1
+    got = {(r.tenant_id, r.field): r for r in QQ.schema_drift(spark, sf001).collect()}
+    for (tenant, field), r in got.items():
+        assert r.records == records[tenant]
+        assert r.missing == missing[(tenant, field)], (tenant, field)
+        assert r.mistyped == mistyped[(tenant, field)], (tenant, field)
+        assert r.extra == extra[(tenant, field)], (tenant, field)
+    assert {k for k in extra} <= set(got)
+    assert json.dumps(sorted(records)) == json.dumps(sorted({t for t, _ in got}))
