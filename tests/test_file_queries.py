@@ -100,3 +100,45 @@ def test_batch_ingest_writes_the_merged_store(spark, sf0001, tmp_path):
     QJ.run_batch_file_ingest(spark, sf0001, str(tmp_path / "run"))
     again = spark.read.parquet(str(tmp_path / "run" / "sensor_store")).select(*cols)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_upsert_audit(spark, sf001):
+    from collections import Counter, defaultdict
+
+    d = sf001
+    cols = ["time", "acceleration", "acceleration_x", "acceleration_y", "acceleration_z", "battery",
+            "humidity", "pressure", "temperature"]
+    new = QF.new_sensor_rows(spark, d).toPandas()
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    stored = con.execute(f"select * from '{d}/sensor_store.parquet'").fetchdf()
+
+    def norm(v):
+        if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+            return None
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v
+
+    store = {}
+    for _, r in stored.iterrows():
+        key = (r.tenant_id, r.dev_id, r.readable_time.tz_convert("UTC").tz_localize(None).floor("ms"))
+        store[key] = tuple(norm(r[c]) for c in cols)
+    groups = defaultdict(list)
+    for _, r in new.iterrows():
+        groups[(r.tenant_id, r.dev_id, r.readable_time.floor("ms"))].append(r)
+    exp = defaultdict(Counter)
+    for key, rows in groups.items():
+        t = key[0]
+        win = max(rows, key=lambda r: (r.receive_ns, r.request_id, r.line_no))
+        exp[t]["new_rows"] += len(rows)
+        exp[t]["superseded_rows"] += len(rows) - 1
+        if key not in store:
+            exp[t]["new_keys"] += 1
+        elif tuple(norm(win[c]) for c in cols) == store[key]:
+            exp[t]["unchanged_keys"] += 1
+        else:
+            exp[t]["replaced_keys"] += 1
+    got = {r.tenant_id: r for r in QF.upsert_overwrites(spark, d).collect()}
+    assert set(got) == set(exp)
+    for t, c in exp.items():
+        for f in ["new_rows", "new_keys", "replaced_keys", "unchanged_keys", "superseded_rows"]:
+            assert getattr(got[t], f) == c[f], (t, f)
