@@ -5,11 +5,15 @@ Every query is a function ``(spark, tables_dir) -> DataFrame`` over whole tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontaminate, quality_rules, sharding
-from fleetlake.session import shared_dir
+from fleetlake.llm import (
+    bpe, decontaminate, license_scan, quality_model, quality_rules, sharding, simhash, url_filter, warc,
+)
+from fleetlake.session import scratch_path, shared_dir
 from fleetlake.tables import read_table
 
 
@@ -43,3 +47,64 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = decontaminate.contamination(docs, _table(spark, tables_dir, "benchmark"))
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and near-duplicate group."""
+    docs = _table(spark, tables_dir, "documents")
+    prints = docs.select("doc_id", simhash.fingerprints("text").alias("fingerprint")).checkpoint()
+    return simhash.near_duplicates(prints).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    coded = _table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    both = coded.withColumn("decoded", bpe.decode(F.col("ids"), ranks))
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and the merged index of these. The
+    table has no capture time, so page numbers stand in for it."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    path = scratch_path(spark, "warc")
+    warc.write_archives(pages, path, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    return warc.read_captures(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+HOST_RULES = [
+    url_filter.HostRule("block", "net", "/"), url_filter.HostRule("allow", "example.net", "/en/"),
+    url_filter.HostRule("block", "example.com", "/de/"), url_filter.HostRule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address, allowed or blocked by host rules or by its spelling."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, HOST_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality. A fifth of the
+    documents, chosen by the checksum of their ids, is held out of training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.train(docs, labels.filter(~held_out))
+    scored = quality_model.with_features(docs).withColumn("score", quality_model.score(model))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def license_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licence notices in its text."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", license_scan.licenses(F.col("text")).alias("notices"))
+    return found.select("doc_id", F.size("notices").alias("n_notices"),
+                        F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
+                        F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("coverage"), "notices")
