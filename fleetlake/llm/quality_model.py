@@ -12,10 +12,8 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from fleetlake.llm.quality_rules import text_statistics
 
@@ -145,10 +143,20 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     return fit(rows[FEATURES].to_numpy(float), rows["label"].to_numpy(float))
 
 
-def score(model: AdditiveModel) -> Column:
-    """Probability of label 1, for rows that have the FEATURES."""
-    @F.pandas_udf(DoubleType())
-    def probability(*columns: pd.Series) -> pd.Series:
-        return pd.Series(model.predict(np.stack([c.to_numpy(float) for c in columns], axis=1)))
+def with_score(rows: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add ``score``, the probability of label 1, to rows that have the FEATURES.
 
-    return probability(*FEATURES)
+    The tables are constants of the plan, and a score is a sum of array entries.
+    """
+    def number(cuts: np.ndarray, value: Column) -> Column:
+        return sum(((value >= float(c)).cast("int") for c in cuts), F.lit(0))
+
+    def entry(table: np.ndarray, at: Column) -> Column:
+        return F.get(F.array(*[F.lit(float(v)) for v in table.ravel()]), at)
+
+    bins = [f"__bin{k}" for k in range(len(FEATURES))]
+    binned = rows.withColumns({b: number(c, F.col(f)) for b, c, f in zip(bins, model.cuts, FEATURES)})
+    total = sum((entry(t, F.col(b)) for b, t in zip(bins, model.tables)), F.lit(model.base))
+    for (i, j), table in model.pairs.items():
+        total = total + entry(table, F.col(bins[i]) * table.shape[1] + F.col(bins[j]))
+    return binned.withColumn("score", 1 / (1 + F.exp(-total))).drop(*bins)

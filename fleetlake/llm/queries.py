@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_model.train(docs, labels.filter(~held_out))
-    scored = quality_model.with_features(docs).withColumn("score", quality_model.score(model))
+    scored = quality_model.with_score(quality_model.with_features(docs), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
