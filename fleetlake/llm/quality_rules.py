@@ -122,3 +122,12 @@ def judge(df: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataF
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = text_statistics(df, text).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & passes(rules))
+
+
+def keep_passing(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that the base check and all rules keep, as they are."""
+    judged = judge(docs, text)
+    # A filter would be moved below the statistics, which would then be computed
+    # again for each of their uses. Exploding a null drops the row where it is.
+    once = F.explode(F.when(F.col("kept"), F.array(F.lit(True))))
+    return judged.select(*docs.columns, once.alias("__kept")).drop("__kept")

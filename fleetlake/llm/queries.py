@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import (
-    bpe, decontaminate, license_scan, quality_model, quality_rules, sharding, simhash, url_filter, warc,
+    bpe, decontaminate, license_scan, quality_model, quality_rules, sharding, simhash, suffix_dedup,
+    url_filter, warc,
 )
 from fleetlake.session import scratch_path, shared_dir
 from fleetlake.tables import read_table
@@ -108,3 +109,13 @@ def license_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("notices").alias("n_notices"),
                         F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
                         F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("coverage"), "notices")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that repeat."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeats(docs)
+    lengths = F.transform("removed", lambda r: (r.end - r.start).cast("long"))
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                      F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
