@@ -30,14 +30,13 @@ class RankQueue:
         self.top = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
+        else:
             self.buckets[rank] = [position]
             self.low[rank >> 6] |= 1 << (rank & 63)
             self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
             self.top |= 1 << (rank >> 12)
-        else:
-            heappush(bucket, position)
 
     def pop(self) -> tuple[int, int]:
         """The lowest rank with its leftmost position."""
@@ -47,15 +46,16 @@ class RankQueue:
         word = self.low[b]
         rank = b << 6 | (word & -word).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[b] &= word - 1
-            if not self.low[b]:
-                self.middle[a] &= self.middle[a] - 1
-                if not self.middle[a]:
-                    self.top &= self.top - 1
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        word &= word - 1
+        self.low[b] = word
+        if not word:
+            self.middle[a] &= self.middle[a] - 1
+            if not self.middle[a]:
+                self.top &= self.top - 1
+        return rank, bucket[0]
 
 
 class Codec(dict):
@@ -86,30 +86,32 @@ class Codec(dict):
     def merge(self, data: bytes) -> list[int]:
         """Join neighbours, lowest rank first and leftmost among equals, until no
         pair is a token. Entries of the queue whose pair is gone are skipped."""
-        ranks, queue, n = self.ranks, self.queue, len(data)
+        find, queue, n = self.ranks.get, self.queue, len(data)
+        push, pop = queue.push, queue.pop
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        pair = [ranks.get(data[i:i + 2], -1) for i in range(n - 1)] + [-1]
+        pair = [find(data[i:i + 2]) for i in range(n - 1)] + [None]
         for i, rank in enumerate(pair):
-            if rank >= 0:
-                queue.push(rank, i)
+            if rank is not None:
+                push(rank, i)
         while queue.top:
-            rank, i = queue.pop()
+            rank, i = pop()
             if pair[i] != rank:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
-            pair[gone] = -1
+            pair[gone] = None
             before[end] = i
-            for left in (before[i], i):
-                if left >= 0:
-                    right = after[left]
-                    new = ranks.get(data[left:after[right]], -1) if right < n else -1
-                    pair[left] = new
-                    if new >= 0:
-                        queue.push(new, left)
+            new = pair[i] = find(data[i:after[end]]) if end < n else None
+            if new is not None:
+                push(new, i)
+            left = before[i]
+            if left >= 0:
+                new = pair[left] = find(data[left:end])
+                if new is not None:
+                    push(new, left)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[data[i:after[i]]])
+            ids.append(self.ranks[data[i:after[i]]])
             i = after[i]
         return ids
 
