@@ -17,7 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 from fleetlake.llm.suffix_array import suffix_array
 from fleetlake.session import scratch_path
@@ -27,6 +27,7 @@ GRAMS = (32, 128, LENGTH)  # bytes hashed for keys; longer ones part crowded key
 CROWD = 2000  # different segments under one key that a task still sorts
 SEGMENT = 256  # starts in a segment at most
 BLOCK = 1 << 20  # bytes of segments in one suffix array, but for a larger key
+RANGES = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 MARK = 4  # bytes at which segments are cut into phrases
 
 _ODD = np.random.default_rng(11).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -146,10 +147,10 @@ def repeated_starts(segments: list[bytes], copies: list[int]) -> list[np.ndarray
             for a, b, c in zip(begins.tolist(), ends.tolist(), copies)]
 
 
-def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
+def _runs(mask: np.ndarray) -> list[dict[str, int]]:
     """Byte ranges covered by the LENGTH-byte strings from the marked starts."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], mask.view(np.int8), [0]))))
-    return [(a, b + LENGTH - 1) for a, b in edges.reshape(-1, 2).tolist()]
+    return [{"start": a, "end": b + LENGTH - 1} for a, b in edges.reshape(-1, 2).tolist()]
 
 
 def _segment_rows(gram: int):
@@ -171,8 +172,8 @@ def _sorted_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats within whole keys; rows come sorted by key."""
     def found(rows: list[tuple]) -> pd.DataFrame:
         masks = repeated_starts([r[3] for r in rows], [r[2] for r in rows])
-        out = [(r[0], r[1], a, b) for r, m in zip(rows, masks) for a, b in _runs(m)]
-        return pd.DataFrame(out, columns=["key", "body", "a", "b"])
+        out = [(r[0], r[1], _runs(m)) for r, m in zip(rows, masks) if m.any()]
+        return pd.DataFrame(out, columns=["key", "body", "ranges"])
 
     held: list[tuple] = []
     size = 0
@@ -195,8 +196,8 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
-    """Ranges of bytes to remove, ``row``, ``a`` and ``b`` (exclusive); they may
-    overlap. ``texts`` has ``row`` (unique long), ``text`` (binary) and ``copies``.
+    """Maximal ranges of bytes to remove, ``row`` and ``ranges``, of the texts that
+    have any. ``texts`` has ``row`` (unique long), ``text`` (binary) and ``copies``.
 
     Keys with more than CROWD different segments go through the same steps with
     longer grams. With the longest, a key is one string and needs no sorting.
@@ -213,7 +214,8 @@ def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
     kinds = bodies.groupBy("key").agg((F.count("*") + F.max("periodic")).alias("kinds"))
     bodies = _stored(bodies.join(kinds, "key"), "bodies")
 
-    alone = bodies.filter("kinds = 1").select("key", "body", F.lit(0).alias("a"), (F.col("at.n") + LENGTH - 1).alias("b"))
+    alone = bodies.filter("kinds = 1").select(
+        "key", "body", F.array(F.struct(F.lit(0).alias("start"), (F.col("at.n") + LENGTH - 1).alias("end"))).alias("ranges"))
     found = [alone]
     if level + 1 < len(GRAMS):
         wanted = bodies.filter("kinds > 1").groupBy(F.col("at.row").alias("row")).agg(
@@ -223,24 +225,32 @@ def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
             F.substring("text", F.col("p.first") + 1, F.col("p.n") + LENGTH - 1).alias("text"))
         cut = _stored(cut, "contexts")
         few = cut.filter(F.col("kinds") <= CROWD).repartition("key").sortWithinPartitions("key")
-        found.append(few.mapInPandas(_sorted_rows, "key long, body long, a int, b int"))
+        found.append(few.mapInPandas(_sorted_rows, f"key long, body long, ranges {RANGES.simpleString()}"))
         crowded = cut.filter(F.col("kinds") > CROWD)
         if crowded.take(1):
             crowded = _stored(crowded.withColumn("row", F.monotonically_increasing_id()), "crowded")
             deeper = repeated_ranges(crowded.select("row", "text", "copies"), level + 1)
-            found.append(crowded.select("row", "key", "body").join(deeper, "row").select("key", "body", "a", "b"))
+            found.append(crowded.select("row", "key", "body").join(deeper, "row").select("key", "body", "ranges"))
     ranges = found[0]
     for other in found[1:]:
         ranges = ranges.union(other)
-    return segments.join(ranges, ["key", "body"]).select(
-        "row", (F.col("first") + F.col("a")).alias("a"), (F.col("first") + F.col("b")).alias("b"))
+    moved = F.transform("ranges", lambda r: F.struct((F.col("first") + r.start).alias("start"),
+                                                     (F.col("first") + r.end).alias("end")))
+    by_row = segments.join(ranges, ["key", "body"]).select("row", moved.alias("ranges")).groupBy("row").agg(
+        F.sort_array(F.flatten(F.collect_list("ranges"))).alias("ranges"))
+    return by_row.select("row", _merged("ranges.start", "ranges.end").alias("ranges"))
 
 
-def _merged(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+@F.pandas_udf(RANGES)
+def _merged(starts: pd.Series, ends: pd.Series) -> pd.Series:
     """Maximal ranges covered by ranges that come sorted by their first byte."""
-    reach = np.maximum.accumulate(b)
-    new = np.flatnonzero(a[1:] > reach[:-1]) + 1
-    return list(zip(a[np.append(0, new)].tolist(), reach[np.append(new - 1, len(a) - 1)].tolist()))
+    out = []
+    for a, b in zip(starts, ends):
+        reach = np.maximum.accumulate(b)
+        new = np.flatnonzero(a[1:] > reach[:-1]) + 1
+        pairs = zip(a[np.append(0, new)].tolist(), reach[np.append(new - 1, len(a) - 1)].tolist())
+        out.append([{"start": i, "end": j} for i, j in pairs])
+    return pd.Series(out, dtype=object)
 
 
 @F.pandas_udf(StringType())
@@ -256,21 +266,16 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     a copy lose all. Rows stay as they are, repeated ones included. ``docs`` must
     give the same rows in the same order each time it is read, as files do.
     """
-    @F.pandas_udf("removed array<struct<start:int,end:int>>, kept binary")
-    def cut_out(texts: pd.Series, a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        out = []
-        for t, x, y in zip(texts, a, b):
-            ranges = [] if x is None or not len(x) else _merged(np.asarray(x), np.asarray(y))
-            left = [t[i:j] for i, j in zip([0, *(r[1] for r in ranges)], [*(r[0] for r in ranges), len(t)])]
-            out.append(([{"start": i, "end": j} for i, j in ranges], b"".join(left)))
-        return pd.DataFrame(out, columns=["removed", "kept"])
+    @F.pandas_udf(BinaryType())
+    def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(t[i:j] for i, j in zip([0, *b], [*a, len(t)]))
+                          for t, a, b in zip(texts, starts, ends)], dtype=object)
 
     cut = cut_out.asNondeterministic()  # else the planner may run it for every use of its result
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.withColumn("__row", F.monotonically_increasing_id())
     texts = rows.select(F.col("__row").alias("row"), body.alias("text"), F.lit(1).cast("long").alias("copies"))
-    ranges = repeated_ranges(texts).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("a", "b"))).alias("__ranges"))
-    joined = rows.join(ranges.withColumnRenamed("row", "__row"), "__row", "left")
-    return (joined.withColumn("__cut", cut(body, F.col("__ranges.a"), F.col("__ranges.b")))
-            .withColumns({"removed": F.col("__cut.removed"), "kept": F.col("__cut.kept")})
-            .drop("__row", "__ranges", "__cut"))
+    ranges = repeated_ranges(texts).toDF("__row", "__ranges")
+    joined = rows.join(ranges, "__row", "left").withColumn(
+        "removed", F.coalesce("__ranges", F.array().cast(RANGES))).drop("__row", "__ranges")
+    return joined.withColumn("kept", cut(body, F.col("removed.start"), F.col("removed.end")))
