@@ -27,7 +27,7 @@ MONTH_TIME_FORMAT = "MMM dd yyyy HH:mm:ss"
 
 def strip_one_cr(line: Column) -> Column:
     """Drop one trailing carriage return (files written with CRLF)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def decimal_to_float(text: Column) -> Column:
@@ -133,4 +133,4 @@ def json_text_value(kind: Column, raw: Column, literal: Column) -> Column:
 def json_field_count(text: Column) -> Column:
     """Number of distinct top-level names of a JSON object, else null."""
     parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.when(is_json_object(text), F.size(parsed))
+    return F.when(is_json_object(text), F.size(F.array_distinct(F.map_keys(parsed))))

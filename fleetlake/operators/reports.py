@@ -96,14 +96,14 @@ def ingest_alerts(report: DataFrame, period: str = "1 hour", slow_s: float = 0.0
                   max_rate_bs: float = 200.0) -> DataFrame:
     """Per tenant and period: loads, bytes, mean load time, and flags for slow
     loading and an over-rate tenant."""
-    seconds = {"1 hour": 3600}.get(period) or int(period.split()[0])
     g = report.where(F.col("tenant_id").isNotNull()).groupBy(
         "tenant_id", F.window("end_at", period).alias("w")).agg(
         F.count(F.lit(1)).alias("loads"), F.sum("ingest_file_size").cast("long").alias("bytes"),
         F.avg("ingest_time_s").alias("mean_ingest_s"))
+    seconds = (F.unix_micros("w.end") - F.unix_micros("w.start")) / 1e6
     return g.select("tenant_id", F.col("w.start").alias("hour_start"), "loads", "bytes", "mean_ingest_s",
                     (F.col("mean_ingest_s") > slow_s).alias("slow"),
-                    (F.col("bytes") / F.lit(float(seconds)) > max_rate_bs).alias("over_rate"))
+                    (F.col("bytes") / seconds > max_rate_bs).alias("over_rate"))
 
 
 # Loads (all tenants together) that one pandas task per tenant may fold

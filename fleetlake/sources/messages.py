@@ -161,8 +161,9 @@ def readings(decoded: DataFrame) -> DataFrame:
 def latency_ns(arrival: Column, time_ns: Column) -> Column:
     """Arrival (microseconds) x 1000 minus the device send time, as a long.
 
-    The clock is the broker stamp, never the wall clock, so reruns agree."""
-    return F.unix_micros(arrival) * F.lit(1000) - time_ns
+    The clock is the broker stamp, never the wall clock, so reruns agree.
+    A send time so far off that the difference is no long gives null."""
+    return F.try_subtract(F.unix_micros(arrival) * F.lit(1000), time_ns)
 
 
 def value_text_lossy(value: Column) -> Column:

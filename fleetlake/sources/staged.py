@@ -27,8 +27,6 @@ SCAN_COLUMNS = ["file_path", "line_no", "accepted", "time", "readable_time", "ac
                 *AXES, "battery", "humidity", "pressure", "temperature", "dev_id"]
 TRACE_SCAN_COLUMNS = ["file_path", "line_no", "accepted", "app", "func", "end_timestamp", "duration"]
 
-# Split on commas outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def file_provenance(staged_files: DataFrame) -> DataFrame:
@@ -72,7 +70,16 @@ def _unquote(field: Column) -> Column:
 
 
 def _csv_fields(text: Column) -> Column:
-    return F.transform(F.split(text, CSV_SPLIT, -1), _unquote)
+    """Fields between the commas that have an even number of quotes after them.
+
+    Commas outside quotes become line ends, which no line contains, so the work
+    stays linear however many quotes a line has."""
+    def marked(parts: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.when(
+            (F.size(parts) - i) % 2 == 1, F.replace(part, F.lit(","), F.lit("\n"))).otherwise(part))
+
+    line = F.array_join(F.transform(F.array(F.split(text, '"', -1)), marked)[0], '"')
+    return F.transform(F.split(line, "\n", -1), _unquote)
 
 
 def csv_sensor_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:

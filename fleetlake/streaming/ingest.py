@@ -37,10 +37,11 @@ from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUM
 LEDGER_COLUMNS = ["tenant_id", "count", "bytes"]
 
 
-def _opening(spark: SparkSession, ledger_path: str) -> DataFrame | None:
-    """Latest usage per tenant, or None before the first micro-batch."""
+def _opening(spark: SparkSession, ledger_path: str, batch_id: int) -> DataFrame | None:
+    """Usage per tenant before a micro-batch, or None if there was none yet. What
+    a failed attempt at the same batch wrote does not count."""
     try:
-        return keyed_log.read_latest(spark, ledger_path, ["tenant_id"], LEDGER_COLUMNS)
+        return keyed_log.read_latest(spark, ledger_path, ["tenant_id"], LEDGER_COLUMNS, before=batch_id)
     except AnalysisException:
         return None
 
@@ -64,7 +65,7 @@ def process_upload_batch(batch: DataFrame, batch_id: int, file_policies: DataFra
                          staged_lines: DataFrame, out: str) -> None:
     """Admit, route, scan and log one micro-batch of upload receipts."""
     spark = batch.sparkSession
-    ledger = _opening(spark, f"{out}/ledger")
+    ledger = _opening(spark, f"{out}/ledger", batch_id)
     policies = _with_opening(file_policies, ledger, "uploaded_files_number", "uploaded_data_size")
     decisions = A.admit_files(batch, policies).checkpoint()
     keyed_log.write_batch(decisions, f"{out}/decisions", batch_id, ())
@@ -135,7 +136,7 @@ def loadable_traces(admitted: DataFrame) -> DataFrame:
 
 def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str) -> None:
     spark = batch.sparkSession
-    ledger = _opening(spark, f"{out}/ledger")
+    ledger = _opening(spark, f"{out}/ledger", batch_id)
     policies = _with_opening(stream_policies, ledger, None, "uploaded_data_size")
     decisions = A.admit_messages(batch, policies).checkpoint()
     keyed_log.write_batch(decisions.select(*A.DECISION_COLUMNS), f"{out}/decisions", batch_id, ())
@@ -176,7 +177,7 @@ def start_message_ingest(spark: SparkSession, records: DataFrame, stream_policie
 def current_sensor_store(spark: SparkSession, stored: DataFrame, changes_path: str,
                          order: list[str]) -> DataFrame:
     """The stored table merged with every logged change; changes are ordered
-    by batch, then by ``order``."""
+    by ``order``, whichever micro-batch they came in."""
     try:
         changes = spark.read.option("basePath", changes_path).parquet(changes_path)
     except AnalysisException:
@@ -185,7 +186,7 @@ def current_sensor_store(spark: SparkSession, stored: DataFrame, changes_path: s
     new = changes.select(*SENSOR_STORE_COLUMNS, "batch_id", *[F.col(o).cast("long") for o in order])
     s = stored.withColumn("readable_time", U.sensor_key_time(F.col("readable_time")))
     n = new.withColumn("readable_time", U.sensor_key_time(F.col("readable_time")))
-    return U.last_write_wins(s, n, SENSOR_KEY, SENSOR_STORE_COLUMNS, ["batch_id", *order])
+    return U.last_write_wins(s, n, SENSOR_KEY, SENSOR_STORE_COLUMNS, [*order, "batch_id"])
 
 
 def current_trace_store(spark: SparkSession, stored: DataFrame, changes_path: str, order: list[str]) -> DataFrame:
@@ -195,4 +196,4 @@ def current_trace_store(spark: SparkSession, stored: DataFrame, changes_path: st
         return stored.select(*TRACE_STORE_COLUMNS)
     new = changes.select(*TRACE_STORE_COLUMNS, "batch_id", *[F.col(o).cast("long") for o in order])
     return U.last_write_wins(stored, new, ["tenant_id", "app", "func", "end_timestamp"], TRACE_STORE_COLUMNS,
-                             ["batch_id", *order])
+                             [*order, "batch_id"])

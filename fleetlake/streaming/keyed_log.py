@@ -19,9 +19,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
      .partitionBy(*partition_cols, "batch_id").parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """One row per key: the row of the latest batch."""
+def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
+                before: int | None = None) -> DataFrame:
+    """One row per key: the row of the latest batch, or of the latest one whose
+    id is below ``before``."""
     df = spark.read.option("basePath", path).parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     value_cols = [c for c in columns if c not in key]
     g = df.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_w"))
     return g.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns])
