@@ -78,25 +78,17 @@ def parse_records(pieces: Iterator[str]) -> Iterator[tuple[dict[str, str], bytes
 
     Blocks may hold blank lines themselves, so they end by their length.
     """
-    rest = b""
+    ahead = bytearray()
     for piece in pieces:
-        head = rest.lstrip(b"\r\n") + piece.encode()
-        rest = b""
-        if not head.strip():
-            continue
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        size, block, got = int(fields["Content-Length"]), [], 0
-        while got < size + len(END):  # the line ends after the block too
-            part = next(pieces, None)
-            if part is None:
-                break
-            block.append(part.encode() + END.encode())
-            got += len(block[-1])
-        data = b"".join(block)
-        rest = data[size + len(END):]
-        if rest.endswith(END.encode()):
-            rest = rest[:-len(END)]
-        yield fields, data[:size]
+        ahead += piece.encode() + END.encode()
+        while ahead := ahead.lstrip(b"\r\n"):
+            head, _, ahead = ahead.partition(END.encode())
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            size = int(fields["Content-Length"])
+            while len(ahead) < size:
+                ahead += next(pieces).encode() + END.encode()
+            yield fields, bytes(ahead[:size])
+            del ahead[:size]
 
 
 def _page(record_id: str) -> int | None:
