@@ -9,6 +9,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,44 +65,53 @@ def utf8_text(value: Column) -> Column:
 
 # --- JSON --------------------------------------------------------------------
 #
-# ``from_json`` with string-typed fields gives a string value unquoted and any
-# other value re-serialised (numbers lose their literal form, a bare NaN comes
-# back quoted). The kind of each top-level value and the literal of a number
-# are therefore read from the text itself.
+# ``from_json`` does not tell a string from a number, rewrites numbers and stops
+# reading after the first object. So the text is marked up first: a string gets a
+# ``#`` at its end, a number, null or NaN becomes a string with a ``#`` in front.
+# Marked text holds no bare number, so a bare number after it shows that the
+# parser got past its end.
+
+_SCALARS = (r'"([^"]*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|null|NaN)')
+
+
+def _one_object(text: Column, kind: T.DataType, end: Callable[[Column], Column]) -> Column:
+    """Marked text as ``kind``, null unless it is exactly one JSON object."""
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.regexp_replace(plain, _SCALARS, '"$1#$2"')
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":1}]')), T.ArrayType(kind),
+                         {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 2) & (end(F.get(parsed, F.lit(1))) == "1"), F.get(parsed, F.lit(0)))
+
 
-def _key_pattern(key: str) -> str:
-    escaped = "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in key)
-    return '"' + escaped + r'"\s*:\s*'
+def json_object(text: Column, keys: list[str]) -> Column:
+    """The listed top-level fields of a JSON object as a struct of marked values,
+    read with ``json_field``. Null when the text is anything but one object. Of a
+    repeated name the last value counts."""
+    fields = [T.StructField(k + "#", T.StringType()) for k in keys] + [T.StructField("end", T.StringType())]
+    return _one_object(text, T.StructType(fields), lambda last: last["end"])
 
 
-def json_kind(text: Column, key: str) -> Column:
-    """Kind of a top-level field: string, number, nan, null, array, object,
-    bool, or null when the field is absent."""
-    first = F.regexp_extract(text, _key_pattern(key) + r"""([-0-9"\[{ntfNI])""", 1)
-    return (F.when(first == '"', "string")
-            .when(first.rlike("^[-0-9]$"), "number")
-            .when(first == "N", "nan")
-            .when(first == "n", "null")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .when(first.isin("t", "f"), "bool"))
+def json_field(parsed: Column, key: str) -> Column:
+    """The marked value of one field; null when the field is absent."""
+    return parsed.getField(key + "#")
 
 
-def json_number_literal(text: Column, key: str) -> Column:
-    """The number of a top-level field exactly as written."""
-    return F.regexp_extract(text, _key_pattern(key) + r"(-?[0-9][0-9.eE+-]*)", 1)
+def json_kind(marked: Column) -> Column:
+    """Kind of a field: string, number, nan, null or other; null when absent."""
+    return (F.when(marked.endswith("#"), "string").when(marked == "#null", "null").when(marked == "#NaN", "nan")
+            .when(marked.startswith("#"), "number").when(marked.isNotNull(), "other"))
 
 
-def json_object_struct(text: Column, keys: list[str]) -> Column:
-    """Parse text as one JSON object with every listed key read as text."""
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    return F.from_json(text, schema)
+def json_raw(marked: Column) -> Column:
+    """The text of a string, or a number exactly as written."""
+    return F.when(marked.endswith("#"), F.substring(marked, F.lit(1), F.length(marked) - 1)).otherwise(
+        F.substring(marked, F.lit(2), F.length(marked)))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when text is one JSON object."""
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return (text.isNotNull() & F.ltrim(text).startswith("{") & parsed.isNotNull()).cast("boolean")
+def json_names(text: Column) -> Column:
+    """Distinct top-level names of a JSON object, null when it is not one."""
+    parsed = _one_object(text, T.MapType(T.StringType(), T.StringType()), lambda last: last["end"])
+    return F.transform(F.array_distinct(F.map_keys(parsed)), lambda k: F.substring(k, F.lit(1), F.length(k) - 1))
 
 
 def json_float(kind: Column, raw: Column) -> Column:
@@ -118,19 +129,18 @@ def json_integral(kind: Column, raw: Column) -> Column:
             .when(kind == "string", integer_to_int(raw)))
 
 
-def json_long_time(kind: Column, raw: Column, literal: Column) -> Column:
+def json_long_time(kind: Column, raw: Column) -> Column:
     """Epoch nanoseconds: a JSON integer or a string of digits."""
-    return (F.when((kind == "number") & literal.rlike(r"^-?[0-9]+$"), literal.try_cast(T.LongType()))
+    return (F.when((kind == "number") & raw.rlike(r"^-?[0-9]+$"), raw.try_cast(T.LongType()))
             .when(kind == "string", digits_to_long(raw)))
 
 
-def json_text_value(kind: Column, raw: Column, literal: Column) -> Column:
+def json_text_value(kind: Column, raw: Column) -> Column:
     """Text field: a string as is, a number as its literal, else null."""
-    return (F.when(kind == "string", raw)
-            .when(kind == "number", literal))
+    return F.when(kind.isin("string", "number"), raw)
 
 
 def json_field_count(text: Column) -> Column:
     """Number of distinct top-level names of a JSON object, else null."""
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return F.when(is_json_object(text), F.size(F.array_distinct(F.map_keys(parsed))))
+    names = json_names(text)
+    return F.when(names.isNotNull(), F.size(names))

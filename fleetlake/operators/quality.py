@@ -3,13 +3,15 @@ removal and the quarantine of admitted records that cannot load."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.functions import parse as P
-from fleetlake.sources.messages import value_text_lossy, with_sensor_values
+from fleetlake.sources.messages import presence_column, value_text_lossy, with_sensor_values, with_trace_values
 from fleetlake.sources.staged import sensor_row_checks
 from fleetlake.tables import SENSOR_FIELDS
 
@@ -21,14 +23,12 @@ def schema_drift(decoded_with_text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per tenant and field: records, missing, mistyped and extra counts; and
     the records held back for a missing or mistyped expected field.
 
-    ``decoded_with_text``: non-corrupt decoded sensor records plus ``_text``.
+    ``decoded_with_text``: records that are objects, from ``with_sensor_values``.
     """
-    text = F.col("_text")
-    keys = F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType())))
+    decoded_with_text = decoded_with_text.withColumn("_names", P.json_names(F.col("_text")))
+    keys = F.col("_names")
     has_dash = F.array_contains(keys, "dev-id")
-    kinds = {f: P.json_kind(text, f) for f in SENSOR_FIELDS + ["dev_id"]}
-    present = {f: k.isNotNull() & (k != "null") for f, k in kinds.items()}
-    present["dev-id"] = F.when(has_dash, present["dev-id"]).otherwise(present["dev_id"])
+    present = {f: F.col(presence_column(f)) for f in SENSOR_FIELDS}
     flags = []
     for f in SENSOR_FIELDS:
         col = F.col(DECODED_OF.get(f, f))
@@ -100,18 +100,13 @@ def message_quarantine(admitted: DataFrame, trace_tenants: tuple[str, ...]) -> D
     partition, offset and value of records with status 201."""
     base = admitted.select("tenant_id", "topic", "partition", "offset", "value",
                            P.utf8_text(F.col("value")).alias("_text"))
-    base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
-    t = F.col("_text")
-    t_kinds = {f: P.json_kind(t, f) for f in ["app", "func", "end_timestamp"]}
-    t_present = F.lit(True)
-    t_typed = F.lit(True)
-    for k in t_kinds.values():
-        t_present = t_present & k.isNotNull() & (k != "null")
-        t_typed = t_typed & k.isin("string", "number")
+    keys = ["app", "func", "end_timestamp"]
+    present = reduce(and_, [F.col(presence_column(f)) for f in keys])
+    typed = reduce(and_, [F.col(f).isNotNull() for f in keys])
     trace = F.col("tenant_id").isin(*trace_tenants)
-    traces = base.where(trace).select(
+    traces = with_trace_values(base.where(trace)).select(
         "topic", "partition", "offset", "tenant_id", "value",
-        F.when(~F.col("_obj"), "corrupt").when(~t_present, "missing_field").when(~t_typed, "bad_value")
+        F.when(~F.col("_obj"), "corrupt").when(~present, "missing_field").when(~typed, "bad_value")
         .alias("reason"))
     sensors = sensor_row_checks(with_sensor_values(base.where(~trace), "_text", integral_axes=True),
                                 ["topic", "partition", "offset", "tenant_id", "value"])

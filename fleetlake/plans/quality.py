@@ -20,11 +20,10 @@ def schema_drift_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     ensure_utc(spark)
     records = read_table(spark, tables_dir, "telemetry_messages")
     policies = read_table(spark, tables_dir, "stream_policies")
-    decoded = M.decode_sensor_records(records, policies).where(~F.col("corrupt"))
-    texts = M.distinct_records(M.attach_tenant(records.select("topic", "partition", "offset", "value"),
-                                               policies, "sensor").select(
-        "topic", "partition", "offset", P.utf8_text(F.col("value")).alias("_text")))
-    return Q.schema_drift(decoded.join(texts, ["topic", "partition", "offset"]))
+    rows = M.distinct_records(M.attach_tenant(records.select("topic", "partition", "offset", "value"),
+                                              policies, "sensor"))
+    texts = rows.select("tenant_id", "topic", "partition", "offset", P.utf8_text(F.col("value")).alias("_text"))
+    return Q.schema_drift(M.with_sensor_values(texts).where("_obj"))
 
 
 def run_schema_drift(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ coerce becomes null on its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,19 +50,9 @@ def attach_tenant(records: DataFrame, stream_policies: DataFrame, kind: str | No
     return records.join(tenants, "topic", "inner")
 
 
-def _json_parts(text: Column, keys: list[str]):
-    parsed = P.json_object_struct(text, keys)
-    return {k: (P.json_kind(text, k), parsed[k]) for k in keys}
-
-
 _JSON_KEYS = SENSOR_FIELDS + ["dev_id"]
 
 
-def _slot(key: str) -> str:
-    """Private column prefix of a JSON key ('dev-id' and 'dev_id' differ)."""
-    return f"_j{_JSON_KEYS.index(key)}"
-
-
 def presence_column(field: str) -> str:
     """Name of the presence flag that ``with_sensor_values`` adds for a field."""
     return "_has_" + "".join(ch if ch.isalnum() else "_" for ch in field)
@@ -69,52 +61,50 @@ def presence_column(field: str) -> str:
 def with_sensor_values(df: DataFrame, text_col: str = "_text", integral_axes: bool = False) -> DataFrame:
     """Add typed reading columns parsed from the JSON text in ``text_col``.
 
-    Adds ``dev_id``, ``time_ns``, ``time_text``, ``readable_time``, the float
-    measures, the axes (floats for broker records, integral integers for
-    stored rows), ``battery`` and one presence flag ``_has<field>`` per
-    field (present and not JSON null; ``dev_id`` stands for ``dev-id``).
-    ``dev-id`` wins over ``dev_id`` when both hold text.
+    Adds ``_obj`` (the text is one JSON object), ``dev_id``, ``time_ns``,
+    ``time_text``, ``readable_time``, the float measures, the axes (floats for
+    broker records, integral integers for stored rows), ``battery`` and one
+    presence flag per field (present and not JSON null). ``dev_id`` stands for
+    an absent ``dev-id``.
 
-    The work is staged in projections: the kind, raw text and literal of each
-    field are computed once per row, and the typed values and flags refer to
-    those columns, so no regular expression is evaluated twice.
+    The work is staged in projections: the text is parsed once per row, and the
+    typed values and flags refer to the kind and raw text of each field.
     """
-    keys = _JSON_KEYS
-    text = F.col(text_col)
-    parsed = P.json_object_struct(text, keys)
-    stage1 = [F.col(c) for c in df.columns]
-    for k in keys:
-        slot = _slot(k)
-        stage1 += [P.json_kind(text, k).alias(f"{slot}_kind"), parsed[k].alias(f"{slot}_raw")]
-    for k in ["time", "dev-id", "dev_id"]:
-        stage1.append(P.json_number_literal(text, k).alias(f"{_slot(k)}_lit"))
-    staged = df.select(*stage1)
-
-    def kind(k):
-        return F.col(f"{_slot(k)}_kind")
-
-    def raw(k):
-        return F.col(f"{_slot(k)}_raw")
-
-    def text_of(k):
-        return P.json_text_value(kind(k), raw(k), F.col(f"{_slot(k)}_lit"))
-
-    out = [F.col(c) for c in df.columns]
-    out.append(F.coalesce(text_of("dev-id"), text_of("dev_id")).alias("dev_id"))
-    out.append(P.json_long_time(kind("time"), raw("time"), F.col(f"{_slot('time')}_lit")).alias("time_ns"))
-    out.append(text_of("time").alias("time_text"))
-    out.append(F.when(kind("readable_time") == "string", P.event_time(raw("readable_time"))).alias("readable_time"))
-    for f in FLOAT_FIELDS:
-        out.append(P.json_float(kind(f), raw(f)).alias(f))
-    for f in AXES:
-        conv = P.json_integral if integral_axes else P.json_float
-        out.append(conv(kind(f), raw(f)).alias(f))
-    out.append(P.json_integral(kind("battery"), raw("battery")).alias("battery"))
-    present = {k: kind(k).isNotNull() & (kind(k) != "null") for k in keys}
-    present["dev-id"] = F.when(present["dev-id"], F.lit(True)).otherwise(present["dev_id"])
-    for k in SENSOR_FIELDS:
-        out.append(present[k].alias(presence_column(k)))
-    return staged.select(*out)
+    parsed = df.withColumn("_json", P.json_object(F.col(text_col), _JSON_KEYS))
+    marked = {k: P.json_field(F.col("_json"), k) for k in _JSON_KEYS}
+    marked["dev-id"] = F.coalesce(marked["dev-id"], marked.pop("dev_id"))
+    slots = {k: f"_j{i}" for i, k in enumerate(SENSOR_FIELDS)}
+    staged = parsed.select(*df.columns, F.col("_json").isNotNull().alias("_obj"), *[
+        c.alias(slots[k] + part) for k, m in marked.items()
+        for part, c in (("_kind", P.json_kind(m)), ("_raw", P.json_raw(m)))])
+
+    def field(convert: Callable[[Column, Column], Column], k: str) -> Column:
+        return convert(F.col(slots[k] + "_kind"), F.col(slots[k] + "_raw"))
+
+    out = {
+        "dev_id": field(lambda kind, raw: F.when(kind == "string", raw), "dev-id"),
+        "time_ns": field(P.json_long_time, "time"),
+        "time_text": field(P.json_text_value, "time"),
+        "readable_time": field(lambda kind, raw: F.when(kind == "string", P.event_time(raw)), "readable_time"),
+        "battery": field(P.json_integral, "battery"),
+    }
+    out |= {f: field(P.json_float, f) for f in FLOAT_FIELDS}
+    out |= {f: field(P.json_integral if integral_axes else P.json_float, f) for f in AXES}
+    out |= {presence_column(f): field(lambda kind, _: kind.isNotNull() & (kind != "null"), f) for f in SENSOR_FIELDS}
+    return staged.select(*df.columns, "_obj", *[c.alias(n) for n, c in out.items()])
+
+
+def with_trace_values(df: DataFrame, text_col: str = "_text") -> DataFrame:
+    """Add ``_obj`` and the four text fields of the trace in ``text_col``, and for
+    each a flag ``_has_<field>``: present and not JSON null."""
+    parsed = df.withColumn("_json", P.json_object(F.col(text_col), TRACE_FIELDS))
+    out = [F.col("_json").isNotNull().alias("_obj")]
+    for f in TRACE_FIELDS:
+        marked = P.json_field(F.col("_json"), f)
+        kind = P.json_kind(marked)
+        out += [P.json_text_value(kind, P.json_raw(marked)).alias(f),
+                (kind.isNotNull() & (kind != "null")).alias(presence_column(f))]
+    return parsed.select(*df.columns, *out)
 
 
 def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> DataFrame:
@@ -123,33 +113,19 @@ def decode_sensor_records(records: DataFrame, stream_policies: DataFrame) -> Dat
     base = distinct_records(attach_tenant(raw, stream_policies, "sensor"))
     base = base.select("tenant_id", "topic", "partition", "offset",
                        F.col("timestamp").alias("arrival"), P.utf8_text(F.col("value")).alias("_text"))
-    base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
-    values = with_sensor_values(base)
-    ok = F.col("_obj")
-    return values.select(
-        "tenant_id", "topic", "partition", "offset", "arrival",
-        (~ok).alias("corrupt"),
-        *[F.when(ok, F.col(c)).alias(c) for c in SENSOR_READING_COLUMNS],
-    )
+    return with_sensor_values(base).select(
+        "tenant_id", "topic", "partition", "offset", "arrival", (~F.col("_obj")).alias("corrupt"),
+        *SENSOR_READING_COLUMNS)
 
 
 def decode_trace_records(records: DataFrame, stream_policies: DataFrame) -> DataFrame:
     """The four text fields of trace-tenant records, one row per distinct record."""
     raw = records.select("topic", "partition", "offset", "timestamp", "value")
     base = distinct_records(attach_tenant(raw, stream_policies, "trace"))
-    text = P.utf8_text(F.col("value"))
     base = base.select("tenant_id", "topic", "partition", "offset",
-                       F.col("timestamp").alias("arrival"), text.alias("_text"))
-    base = base.withColumn("_obj", P.is_json_object(F.col("_text")))
-    t = F.col("_text")
-    parts = _json_parts(t, TRACE_FIELDS)
-    ok = F.col("_obj")
-    fields = []
-    for f in TRACE_FIELDS:
-        kind, raw = parts[f]
-        fields.append(F.when(ok, P.json_text_value(kind, raw, P.json_number_literal(t, f))).alias(f))
-    return base.select("tenant_id", "topic", "partition", "offset", "arrival",
-                       (~ok).alias("corrupt"), *fields)
+                       F.col("timestamp").alias("arrival"), P.utf8_text(F.col("value")).alias("_text"))
+    return with_trace_values(base).select(
+        "tenant_id", "topic", "partition", "offset", "arrival", (~F.col("_obj")).alias("corrupt"), *TRACE_FIELDS)
 
 
 def readings(decoded: DataFrame) -> DataFrame:

@@ -173,7 +173,6 @@ def sensor_row_checks(values: DataFrame, keep: list[str]) -> DataFrame:
 def json_lines_scan(staged_files: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Typed rows of staged ``.json`` files, one JSON object per line."""
     lines = _lines_of(staged_files, staged_lines, "json").where(F.col("text") != "")
-    lines = lines.withColumn("_obj", P.is_json_object(F.col("text")))
     values = with_sensor_values(lines, "text", integral_axes=True)
     return sensor_row_checks(values, ["file_path", "line_no"])
 

@@ -29,7 +29,7 @@ from fleetlake.operators import upsert as U
 from fleetlake.operators.quality import message_quarantine
 from fleetlake.operators.reports import file_ingest_report
 from fleetlake.sources import staged as S
-from fleetlake.sources.messages import with_sensor_values
+from fleetlake.sources.messages import with_sensor_values, with_trace_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
 from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, TRACE_TENANTS
@@ -112,26 +112,17 @@ def loadable_readings(admitted: DataFrame) -> DataFrame:
     as store rows with their arrival order."""
     base = admitted.select("tenant_id", "partition", "offset", F.unix_micros("timestamp").alias("arrival_us"),
                            P.utf8_text(F.col("value")).alias("_t"))
-    base = base.withColumn("_obj", P.is_json_object(F.col("_t")))
     checked = S.sensor_row_checks(with_sensor_values(base, "_t", integral_axes=True),
                                   ["tenant_id", "partition", "offset", "arrival_us"])
     return checked.where("accepted").select(*SENSOR_STORE_COLUMNS, "arrival_us", "partition", "offset")
 
 
 def loadable_traces(admitted: DataFrame) -> DataFrame:
-    text = P.utf8_text(F.col("value"))
-    base = admitted.select("tenant_id", "partition", "offset", "timestamp", text.alias("_t"))
-    t = F.col("_t")
-    cols = {}
-    ok = P.is_json_object(t)
-    for f in ["app", "func", "end_timestamp", "duration"]:
-        kind = P.json_kind(t, f)
-        raw = P.json_object_struct(t, [f])[f]
-        cols[f] = P.json_text_value(kind, raw, P.json_number_literal(t, f))
-        if f != "duration":
-            ok = ok & cols[f].isNotNull()
-    return base.where(ok).select("tenant_id", *[cols[f].alias(f) for f in cols],
-                                 F.unix_micros("timestamp").alias("arrival_us"), "partition", "offset")
+    """Admitted trace records whose key fields are text, with their arrival order."""
+    base = admitted.select("tenant_id", "partition", "offset", F.unix_micros("timestamp").alias("arrival_us"),
+                           P.utf8_text(F.col("value")).alias("_text"))
+    return (with_trace_values(base).dropna(subset=["app", "func", "end_timestamp"])
+            .select(*TRACE_STORE_COLUMNS, "arrival_us", "partition", "offset"))
 
 
 def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str) -> None:

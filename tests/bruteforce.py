@@ -87,9 +87,8 @@ def decode_sensor(value):
     o = load_object(value)
     if o is None:
         return None
-    dev = o.get("dev-id")
-    if not isinstance(dev, str):
-        dev = o.get("dev_id") if isinstance(o.get("dev_id"), str) else None
+    dev = o.get("dev-id" if "dev-id" in o else "dev_id")
+    dev = dev if isinstance(dev, str) else None
     t = o.get("time")
     time_ns = None
     if isinstance(t, int) and not isinstance(t, bool):
