@@ -108,10 +108,16 @@ def json_raw(marked: Column) -> Column:
         F.substring(marked, F.lit(2), F.length(marked)))
 
 
+def json_fields(text: Column) -> Column:
+    """All top-level fields of a JSON object as a map of marked values; the names
+    have a ``#`` at their end, and a repeated name has several entries."""
+    return _one_object(text, T.MapType(T.StringType(), T.StringType()), lambda last: last["end"])
+
+
 def json_names(text: Column) -> Column:
     """Distinct top-level names of a JSON object, null when it is not one."""
-    parsed = _one_object(text, T.MapType(T.StringType(), T.StringType()), lambda last: last["end"])
-    return F.transform(F.array_distinct(F.map_keys(parsed)), lambda k: F.substring(k, F.lit(1), F.length(k) - 1))
+    names = F.array_distinct(F.map_keys(json_fields(text)))
+    return F.transform(names, lambda k: F.substring(k, F.lit(1), F.length(k) - 1))
 
 
 def json_float(kind: Column, raw: Column) -> Column:

@@ -5,6 +5,7 @@ from fleetlake.plans import files as QF
 from fleetlake.plans import history as QH
 from fleetlake.plans import jobs as QJ
 from fleetlake.plans import metrics as QT
+from fleetlake.plans import operations as QO
 
 ORACLE_SQL = {
     "admit_files": QA.ADMIT_FILES_SQL,
@@ -30,4 +31,9 @@ ORACLE_SQL = {
     "monitor_snapshot": QT.MONITOR_SNAPSHOT_SQL,
     "clustered_store_export": QJ.CLUSTERED_POSITIONS_SQL,
     "dataset_profile": QH.DATASET_PROFILE_SQL,
+    "device_reporting_gaps": QO.DEVICE_REPORTING_GAPS_SQL,
+    "unusual_hours": QO.UNUSUAL_HOURS_SQL,
+    "app_capacity_report": QO.APP_CAPACITY_REPORT_SQL,
+    "tenant_daily_volume": QO.TENANT_DAILY_VOLUME_SQL,
+    "delivery_audit": QO.DELIVERY_AUDIT_SQL,
 }

@@ -8,7 +8,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["file_policies", "stream_policies", "upload_requests", "staged_files", "staged_lines",
-          "telemetry_messages", "message_load_log", "file_load_log", "sensor_store", "trace_store"]
+          "telemetry_messages", "message_load_log", "file_load_log", "sensor_store", "trace_store",
+          "device_readings"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
