@@ -17,45 +17,9 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_KEPT = 400_000  # encoded pieces in each of the two generations that a worker remembers
 PIECE_KEPT = 64  # characters of the longest piece that it remembers
-
-
-class RankQueue:
-    """Positions in buckets by merge rank. Three levels of 64-bit words say which
-    buckets hold any, so the lowest rank is found by three find-first-set steps."""
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.low = [0] * ((ranks >> 6) + 1)
-        self.middle = [0] * ((ranks >> 12) + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            self.low[rank >> 6] |= 1 << (rank & 63)
-            self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self.top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank with its leftmost position."""
-        a = (self.top & -self.top).bit_length() - 1
-        word = self.middle[a]
-        b = a << 6 | (word & -word).bit_length() - 1
-        word = self.low[b]
-        rank = b << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        word &= word - 1
-        self.low[b] = word
-        if not word:
-            self.middle[a] &= self.middle[a] - 1
-            if not self.middle[a]:
-                self.top &= self.top - 1
-        return rank, bucket[0]
+WORD = 8  # a word of the rank queue has two to this power bits
+BITS = [1 << k for k in range(1 << WORD)]
+LAST = (1 << WORD) - 1
 
 
 class Codec(dict):
@@ -67,7 +31,7 @@ class Codec(dict):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = dict(zip(self.ranks.values(), self.ranks.keys()))
-        self.queue = RankQueue(max(self.ranks.values()) + 1)
+        self.filled = [0] * ((max(self.ranks.values()) >> WORD) + 1)
         self.pieces = regex.compile(PATTERN).findall
 
     def __missing__(self, piece: str) -> bytes:
@@ -85,30 +49,47 @@ class Codec(dict):
 
     def merge(self, data: bytes) -> list[int]:
         """Join neighbours, lowest rank first and leftmost among equals, until no
-        pair is a token. Entries of the queue whose pair is gone are skipped."""
-        find, queue, n = self.ranks.get, self.queue, len(data)
-        push, pop = queue.push, queue.pop
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        pair = [find(data[i:i + 2]) for i in range(n - 1)] + [None]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, i)
-        while queue.top:
-            rank, i = pop()
-            if pair[i] != rank:
-                continue
+        pair is a token.
+
+        Places wait in buckets by rank. Two levels of bits say which buckets hold
+        any, so two find-first-set steps give the lowest rank. Places whose pair is
+        gone by then are skipped. The queue is part of the loop: most pieces are
+        short, and calls would take longer than the work.
+        """
+        find, filled, n = self.ranks.get, self.filled, len(data)
+        after, before, pair = list(range(1, n + 2)), list(range(-1, n)), [None] * n
+        buckets: dict[int, list[int]] = {}
+        top, touched = 0, range(n - 1)
+        while True:
+            for i in touched:
+                end = after[i]
+                pair[i] = rank = find(data[i:after[end]]) if end < n else None
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    filled[rank >> WORD] |= BITS[rank & LAST]
+                    top |= BITS[rank >> WORD]
+            while top:
+                word = (top & -top).bit_length() - 1
+                bits = filled[word]
+                rank = word << WORD | (bits & -bits).bit_length() - 1
+                i = heappop(buckets[rank])
+                if not buckets[rank]:
+                    del buckets[rank]
+                    filled[word] = bits = bits & (bits - 1)
+                    if not bits:
+                        top &= top - 1
+                if pair[i] == rank:
+                    break
+            else:
+                break
             gone = after[i]
             end = after[i] = after[gone]
-            pair[gone] = None
-            before[end] = i
-            new = pair[i] = find(data[i:after[end]]) if end < n else None
-            if new is not None:
-                push(new, i)
-            left = before[i]
-            if left >= 0:
-                new = pair[left] = find(data[left:end])
-                if new is not None:
-                    push(new, left)
+            before[end], pair[gone] = i, None
+            touched = (before[i], i) if i else (i,)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[data[i:after[i]]])
