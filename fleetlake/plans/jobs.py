@@ -17,7 +17,7 @@ from fleetlake.plans.admission import tenant_usage_from
 from fleetlake.plans.messages import device_window_report
 from fleetlake.session import ensure_utc, scratch_path, shared_dir
 from fleetlake.sources import staged as S
-from fleetlake.tables import SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, read_table
+from fleetlake.tables import SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, read_by_tenant, read_table
 
 INGEST_COLUMNS = ["request_id", "status", "reason", "file_path", "route", "rows_total", "rows_ingested",
                   "rows_failed"]
@@ -49,9 +49,9 @@ def _upsert_touched(spark: SparkSession, store_path: str, new: DataFrame, merge,
     prune the store scan to the touched folders."""
     keys = ["tenant_id", *parts]
     touched = bounded_broadcast(new.withColumns(parts).select(*keys).distinct())
-    current = spark.read.parquet(store_path).join(touched, keys, "left_semi").select(*columns)
+    current = read_by_tenant(spark, store_path).join(touched, keys, "left_semi").select(*columns)
     merge(current, new).withColumns(parts).write.mode("overwrite").partitionBy(*keys).parquet(staging)
-    (spark.read.parquet(staging).select(*columns, *parts).write.mode("overwrite")
+    (read_by_tenant(spark, staging).select(*columns, *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(store_path))
 
 

@@ -32,7 +32,7 @@ from fleetlake.sources import staged as S
 from fleetlake.sources.messages import with_sensor_values, with_trace_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
-from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, TRACE_TENANTS
+from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, TRACE_TENANTS, read_by_tenant
 
 LEDGER_COLUMNS = ["tenant_id", "count", "bytes"]
 
@@ -170,7 +170,7 @@ def current_sensor_store(spark: SparkSession, stored: DataFrame, changes_path: s
     """The stored table merged with every logged change; changes are ordered
     by ``order``, whichever micro-batch they came in."""
     try:
-        changes = spark.read.option("basePath", changes_path).parquet(changes_path)
+        changes = read_by_tenant(spark, changes_path)
     except AnalysisException:
         return U.sensor_merge(stored, stored.limit(0).select(
             *SENSOR_STORE_COLUMNS, *[F.lit(0).cast("long").alias(o) for o in U.NEW_ORDER]))
@@ -182,7 +182,7 @@ def current_sensor_store(spark: SparkSession, stored: DataFrame, changes_path: s
 
 def current_trace_store(spark: SparkSession, stored: DataFrame, changes_path: str, order: list[str]) -> DataFrame:
     try:
-        changes = spark.read.option("basePath", changes_path).parquet(changes_path)
+        changes = read_by_tenant(spark, changes_path)
     except AnalysisException:
         return stored.select(*TRACE_STORE_COLUMNS)
     new = changes.select(*TRACE_STORE_COLUMNS, "batch_id", *[F.col(o).cast("long") for o in order])

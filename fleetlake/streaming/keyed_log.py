@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.tables import read_by_tenant
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ("tenant_id",)) -> None:
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -23,7 +25,7 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
                 before: int | None = None) -> DataFrame:
     """One row per key: the row of the latest batch, or of the latest one whose
     id is below ``before``."""
-    df = spark.read.option("basePath", path).parquet(path)
+    df = read_by_tenant(spark, path)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     value_cols = [c for c in columns if c not in key]
@@ -32,4 +34,4 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
 
 
 def read_all(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+    return read_by_tenant(spark, path).select(*columns)

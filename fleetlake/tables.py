@@ -63,3 +63,11 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of a folder of Parquet tables."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_by_tenant(spark: SparkSession, path: str) -> DataFrame:
+    """A table written in one folder per tenant. Tenant ids stay text, also those
+    that look like numbers, which Spark would otherwise take for such."""
+    found = spark.read.option("basePath", path).parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name == "tenant_id" else f for f in found]
+    return spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)

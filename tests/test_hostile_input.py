@@ -52,3 +52,11 @@ def test_usage_of_a_replayed_batch_does_not_count(spark, tmp_path):
     assert ingest._opening(spark, path, 1).first()["bytes"] == 10
     assert ingest._opening(spark, path, 2).first()["bytes"] == 25
     assert ingest._opening(spark, path, 0).count() == 0
+
+
+def test_tenant_ids_of_digits_stay_text(spark, tmp_path):
+    path = str(tmp_path / "log")
+    rows = spark.createDataFrame([("007", "a", 1), ("7", "b", 2)], "tenant_id string, k string, v int")
+    keyed_log.write_batch(rows, path, 0)
+    got = keyed_log.read_latest(spark, path, ["tenant_id", "k"], ["tenant_id", "k", "v"]).collect()
+    assert sorted(map(tuple, got)) == [("007", "a", 1), ("7", "b", 2)]
