@@ -167,3 +167,21 @@ def test_license_notices():
     assert [(n, c) for n, c, *_ in license_scan.scan(text, license_scan.TEMPLATES)] == [("Apache-2.0", 1.0), ("MIT", 1.0)]
     assert license_scan.scan(None, license_scan.TEMPLATES) == []
     assert license_scan.scan("apache helicopters and the gnu in the wild", license_scan.TEMPLATES) == []
+
+
+def test_license_headers_and_full_texts():
+    def names(text):
+        return [n for n, *_ in license_scan.scan(text, license_scan.TEMPLATES)]
+
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, either version {} of the License, or
+        (at your option) any later version. This program is distributed in the hope that it will be useful."""
+    assert names(header.format(3)) == ["GPL-3.0"] and names(header.format(2)) == ["GPL-2.0"]
+    full = {t.license: t.text for t in license_scan.TEMPLATES if len(t.text) > 1000}
+    assert "bsd" not in full["BSD-3-Clause"].lower()
+    for name, text in full.items():
+        words = ("Some prose before. " * 9 + text + " and after it" * 9).split()
+        assert names(" ".join(w for i, w in enumerate(words) if i % 15)) == [name]
+    twice = "MIT License Copyright (c) 2020 A. Person " + full["MIT"].replace("free of charge", "at no cost")
+    assert names(twice + twice) == ["MIT", "MIT"]
+    assert names(full["MIT"][:500]) == [] and names("Released under the Example License.") == []
