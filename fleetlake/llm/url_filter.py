@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.text import ascii_lower
 
 ORDER = 4  # characters of context
-FALSE_BLOCKS = 0.001  # share of accepted URLs that the limit may block
+HELD_OUT = 5  # one example of so many sets the limit and is not learned from
 SIGNS = 256  # size of the alphabet that unseen characters share
 # Words that the names of unwanted hosts are often made of.
 REJECTED_WORDS = ["spam", "casino", "bets", "pills", "viagra", "porn", "poker", "ads", "replica", "payday"]
@@ -94,22 +94,37 @@ def score_urls(urls: DataFrame) -> DataFrame:
     return grams.join(gains, "gram").groupBy("address").agg(F.avg("gain").alias("score"))
 
 
+def _limit(scores: DataFrame) -> float:
+    """The middle between the median scores of accepted and rejected examples, zero at most.
+
+    Some unwanted URLs are always among the accepted examples. They hardly move a
+    median, while a limit that spares them all would block next to nothing.
+    """
+    medians = scores.groupBy("accepted").agg(F.percentile_approx("score", 0.5).alias("score")).collect()
+    return min(sum(r["score"] for r in medians) / 2, 0.0) if len(medians) == 2 else 0.0
+
+
 def judge_urls(pages: DataFrame, rules: list[HostRule], rejected_words: list[str] = REJECTED_WORDS) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` to every row.
 
     The longest fitting rule decides. Elsewhere a URL is blocked if its score is
-    below the limit that all but FALSE_BLOCKS of the accepted URLs reach, and
-    below zero. Hosts with one of ``rejected_words`` in their name are the rejected examples,
-    all others the accepted ones. Repeated rows are judged alike; a URL without
+    below a limit set on held-out examples. Rejected examples are the
+    hosts with one of ``rejected_words`` as a part of their name; accepted ones are
+    those that hold no such word anywhere and that no rule blocks. All others are
+    judged, but not learned from. Unwanted hosts whose names hold no such word are
+    learned as accepted, so those with a spelling of their own can pass. Repeated rows are judged alike; a URL without
     a host has an empty address, which is scored like any other.
     """
     host, path = url_parts(F.col("url"))
     split = pages.withColumns({"host": host, "path": path}).withColumn("__address", F.concat("host", "path"))
-    bad = F.col("host").rlike(rf"(^|[.-])({'|'.join(rejected_words)})([.-]|$)")
-    distinct = split.groupBy(F.col("__address").alias("address")).agg((~F.bool_or(bad)).alias("accepted")).checkpoint()
-    scores = score_urls(distinct).checkpoint()
-    limit = scores.join(distinct.filter("accepted"), "address").agg(F.percentile_approx("score", FALSE_BLOCKS, 10_000))
-    least = min(limit.first()[0] or 0.0, 0.0)
+    words = "|".join(rejected_words)
+    unclear = F.col("host").rlike(words) | F.coalesce(matching_rule(rules, "verdict") == "block", F.lit(False))
+    example = F.when(F.col("host").rlike(rf"(^|[.-])({words})([.-]|$)"), False).when(~unclear, True)
+    distinct = split.groupBy(F.col("__address").alias("address")).agg(F.bool_and(example).alias("accepted")).checkpoint()
+    held_out = F.crc32("address") % HELD_OUT == 0
+    scores = score_urls(distinct.withColumn("accepted", F.when(~held_out, F.col("accepted")))).checkpoint()
+    examples = scores.join(distinct.filter("accepted is not null"), "address")
+    least = _limit(examples.filter(held_out))
     judged = split.join(scores.withColumnRenamed("address", "__address"), "__address")
     by_model = F.when(F.col("score") < least, "block").otherwise("allow")
     return judged.drop("__address").withColumns({

@@ -145,6 +145,15 @@ def test_url_verdicts(spark):
     assert {got[i]["verdict"] for i in range(6, 66)} == {"allow"} and {got[i]["verdict"] for i in range(66, 86)} == {"block"}
 
 
+def test_unwanted_hosts_with_a_listed_word_inside_a_longer_one(spark):
+    # Made-up addresses.
+    urls = [f"http://news{i}.com/story/{i}" for i in range(400)] + [f"http://casino.win{i}.com/buy/{i}" for i in range(40)]
+    urls += [f"http://bestcasino{i}.com/buy/{i}" for i in range(24)]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(df, []).collect()}
+    assert {got[i] for i in range(400)} == {"allow"} and {got[i] for i in range(400, 464)} == {"block"}
+
+
 def test_quality_model_on_held_out_rows():
     rng = np.random.default_rng(2)
     x = rng.random((3000, len(quality_model.FEATURES)))
