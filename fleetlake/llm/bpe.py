@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterable
 from heapq import heappop, heappush
-from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -13,39 +13,42 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlake.llm.merging import GAP, WORD, PairMerges, PieceTable, assemble
+
 # Contractions, then words, numbers and other signs with one leading space, then blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS_KEPT = 400_000  # encoded pieces in each of the two generations that a worker remembers
-PIECE_KEPT = 64  # characters of the longest piece that it remembers
-WORD = 8  # a word of the rank queue has two to this power bits
 BITS = [1 << k for k in range(1 << WORD)]
 LAST = (1 << WORD) - 1
 
 
-class Codec(dict):
-    """Encoded pieces by their text; missing ones are encoded on demand."""
+class Codec:
+    """Encodes and decodes by the ranks of a vocabulary."""
 
     def __init__(self, rank_file: bytes):
-        super().__init__()
-        self.older: dict[str, bytes] = {}
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = dict(zip(self.ranks.values(), self.ranks.keys()))
         self.filled = [0] * ((max(self.ranks.values()) >> WORD) + 1)
-        self.pieces = regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self.older.get(piece)
-        if packed is None:
-            data = piece.encode()
-            ids = [self.ranks[data]] if data in self.ranks else self.merge(data)
-            packed = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= PIECE_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = packed
-        return packed
+        self.split = regex.compile(PATTERN).findall
+        # A pair merges if its bytes are a token, whichever two tokens they are cut into.
+        find = self.ranks.get
+        cuts = [(find(t[:k]), find(t[k:]), r) for t, r in self.ranks.items() for k in range(1, len(t))]
+        left, right, rank = np.array([c for c in cuts if None not in c]).T
+        self.merges = PairMerges(left, right, rank, rank)
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.table = PieceTable(self.encode_pieces)
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each piece has."""
+        data = [p.encode() for p in pieces]
+        others = {k: [self.ranks[d]] for k, d in enumerate(data) if d in self.ranks}
+        rest = np.array([k for k in range(len(data)) if k not in others], np.int64)
+        own = [data[k] for k in rest.tolist()]
+        ends = np.cumsum([len(d) for d in own], dtype=np.int64)
+        symbols = np.insert(self.bytes[np.frombuffer(b"".join(own), np.uint8)], np.append(0, ends), GAP)
+        ids, sizes, singly = self.merges.merge(symbols)
+        others |= {k: self.merge(data[k]) for k in rest[list(singly)].tolist()}
+        return assemble(len(data), rest, ids, sizes, others)
 
     def merge(self, data: bytes) -> list[int]:
         """Join neighbours, lowest rank first and leftmost among equals, until no
@@ -96,8 +99,8 @@ class Codec(dict):
             i = after[i]
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text or "")))
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        return self.table.join(map(self.split, (t or "" for t in texts)))
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
@@ -123,7 +126,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         own = codec(rank_file)
-        return pd.Series([own.encode(t) for t in texts], dtype=object)
+        return pd.Series(own.encode(texts), dtype=object)
 
     return ids(text)
 

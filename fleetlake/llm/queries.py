@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import (
-    bpe, decontaminate, license_scan, quality_model, quality_rules, sharding, simhash, suffix_dedup,
-    url_filter, warc,
+    bpe, decontaminate, license_scan, merkle, packing, quality_model, quality_rules, sharding, simhash,
+    suffix_dedup, url_filter, warc, whitening, word_tokens,
 )
+from fleetlake.llm.numbering import stored
+from fleetlake.llm.text import ascii_lower
 from fleetlake.session import scratch_path, shared_dir
 from fleetlake.tables import read_table
 
@@ -119,3 +121,51 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def merkle_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its proof in the manifest of the table. A fifth of the
+    documents, chosen by the checksum of their ids, is checked with its text
+    lower-cased, to show that the proof then fails."""
+    docs = _table(spark, tables_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = F.when(changed, merkle.row_digest(*head, ascii_lower(F.col("text"))))
+    rows = docs.select("doc_id", "source", merkle.row_digest(*head, F.col("text")).alias("leaf"), found.alias("found"))
+    proved = merkle.prove(merkle.build(rows, "source", ["doc_id"]))
+    folded = merkle.folded_root(F.coalesce("found", "leaf"), "proof", "place", "size", "group_place", "groups")
+    return proved.select("doc_id", "leaf", F.col("group_root").alias("subroot"), "root",
+                         F.sha2("proof", 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components, scaled to variance 1."""
+    table = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    rows, different = whitening.grid_rows(table, "embedding")
+    model = whitening.fit(different, 16)
+    parts = F.arrays_zip("whitened", F.array(*[F.lit(v / model.trace) for v in model.values]).alias("explained"))
+    return whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode(parts)).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "col.whitened", "col.explained",
+        F.lit(whitening.identity_error(different, model)).cast("double").alias("identity_error"))
+
+
+SEQUENCE = 4096  # tokens
+END_OF_TEXT = 1  # id after every document
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token ids, packed into sequences of equal capacity. Only
+    documents that are longer than a sequence are cut."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    end = F.lit(END_OF_TEXT.to_bytes(4, "little"))
+    coded = docs.select("doc_id", F.concat(word_tokens.token_ids(F.col("text"), vocabulary), end).alias("ids"))
+    starts = F.sequence(F.lit(0), F.octet_length("ids") - 1, F.lit(4 * SEQUENCE))
+    pieces = coded.select("doc_id", F.posexplode(
+        F.transform(starts, lambda at: F.substring(F.col("ids"), at + 1, F.lit(4 * SEQUENCE))))).select(
+        "doc_id", F.col("pos").alias("piece"), (F.col("pos") * F.lit(SEQUENCE).cast("long")).alias("start"),
+        (F.octet_length("col") / 4).cast("long").alias("length"), F.crc32("col").alias("ids_crc32"))
+    return packing.pack(stored(pieces, "pieces"), "length", ["doc_id", "piece"], SEQUENCE)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
+from fleetlake.llm.numbering import stored
 from fleetlake.llm.suffix_array import suffix_array
-from fleetlake.session import scratch_path
 
 LENGTH = 200  # bytes
 GRAMS = (32, 128, LENGTH)  # bytes hashed for keys; longer ones part crowded keys
@@ -188,13 +188,6 @@ def _sorted_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found(held)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder once and read from there."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
     """Maximal ranges of bytes to remove, ``row`` and ``ranges``, of the texts that
     have any. ``texts`` has ``row`` (unique long), ``text`` (binary) and ``copies``.
@@ -206,13 +199,13 @@ def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
     segments = texts.mapInPandas(_segment_rows(GRAMS[level]), layout)
     shared = segments.groupBy("key").agg(F.sum("copies").alias("all"), F.bool_or("periodic").alias("periodic"))
     shared = shared.filter("all > 1 OR periodic").select("key")
-    segments = _stored(segments.join(shared, "key"), "segments")
+    segments = stored(segments.join(shared, "key"), "segments")
     bodies = segments.groupBy("key", "body").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("row", "first", "n")).alias("at"),
         F.max(F.col("periodic").cast("int")).alias("periodic"))
     # A periodic segment counts as two, for it has to be compared with itself.
     kinds = bodies.groupBy("key").agg((F.count("*") + F.max("periodic")).alias("kinds"))
-    bodies = _stored(bodies.join(kinds, "key"), "bodies")
+    bodies = stored(bodies.join(kinds, "key"), "bodies")
 
     alone = bodies.filter("kinds = 1").select(
         "key", "body", F.array(F.struct(F.lit(0).alias("start"), (F.col("at.n") + LENGTH - 1).alias("end"))).alias("ranges"))
@@ -223,12 +216,12 @@ def repeated_ranges(texts: DataFrame, level: int = 0) -> DataFrame:
         cut = texts.select("row", "text").join(wanted, "row").select("text", F.explode("parts").alias("p")).select(
             "p.key", "p.body", "p.copies", "p.kinds",
             F.substring("text", F.col("p.first") + 1, F.col("p.n") + LENGTH - 1).alias("text"))
-        cut = _stored(cut, "contexts")
+        cut = stored(cut, "contexts")
         few = cut.filter(F.col("kinds") <= CROWD).repartition("key").sortWithinPartitions("key")
         found.append(few.mapInPandas(_sorted_rows, f"key long, body long, ranges {RANGES.simpleString()}"))
         crowded = cut.filter(F.col("kinds") > CROWD)
         if crowded.take(1):
-            crowded = _stored(crowded.withColumn("row", F.monotonically_increasing_id()), "crowded")
+            crowded = stored(crowded.withColumn("row", F.monotonically_increasing_id()), "crowded")
             deeper = repeated_ranges(crowded.select("row", "text", "copies"), level + 1)
             found.append(crowded.select("row", "key", "body").join(deeper, "row").select("key", "body", "ranges"))
     ranges = found[0]
@@ -263,8 +256,9 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``removed`` (array of byte ranges) and ``kept`` (the bytes left).
 
     Null texts count as empty. Texts under LENGTH bytes lose nothing, texts with
-    a copy lose all. Rows stay as they are, repeated ones included. ``docs`` must
-    give the same rows in the same order each time it is read, as files do.
+    a copy lose all. Rows stay as they are, repeated ones included. They are written
+    with their numbers first, since Spark may cut files into other partitions when
+    it reads them again.
     """
     @F.pandas_udf(BinaryType())
     def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
@@ -273,7 +267,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     cut = cut_out.asNondeterministic()  # else the planner may run it for every use of its result
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     texts = rows.select(F.col("__row").alias("row"), body.alias("text"), F.lit(1).cast("long").alias("copies"))
     ranges = repeated_ranges(texts).toDF("__row", "__ranges")
     joined = rows.join(ranges, "__row", "left").withColumn(
