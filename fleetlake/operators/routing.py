@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,19 @@ def apply_tenant_transforms(rows: DataFrame, transforms: dict | None) -> DataFra
         part = rows.where((F.col("tenant_id") == tenant) & (F.col("route") == route))
         out = out.unionByName(part.transform(transforms[(tenant, route)]).select(*rows.columns))
     return out
+
+
+def transform_by_tenant(rows: DataFrame, functions: dict[str, Callable[[DataFrame], DataFrame]],
+                        key: list[str]) -> DataFrame:
+    """Pass each tenant's rows through that tenant's own function.
+
+    A function may change, drop or add rows. It gets its tenant's rows only, and
+    whatever it returns stays that tenant's: ``tenant_id`` is set anew, columns keep
+    their types, and rows without a full ``key`` are left out. Other tenants' rows
+    pass unchanged. ``rows`` is read once for each function and once for the rest.
+    """
+    out = rows.where(~F.col("tenant_id").isin(*functions)) if functions else rows
+    for tenant, function in functions.items():
+        own = function(rows.where(F.col("tenant_id") == tenant)).withColumn("tenant_id", F.lit(tenant))
+        out = out.unionByName(own.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema]).dropna(subset=key))
+    return out

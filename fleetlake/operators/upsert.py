@@ -1,11 +1,9 @@
 """Keyed upserts with last-write-wins, the semantics of the tenant tables.
 
-The stores are plain Parquet, so a merge is a rewrite: stored and new rows
-are unioned and one winner is kept per key. The winner is chosen with
-``max_by`` over a priority struct (new beats stored, then later arrival, then
-request, then line), an aggregate Spark combines map-side before the shuffle
-on the key. Keys are fine grained (tenant, device, millisecond), so the
-shuffle is not skewed even when one device sends a third of all rows.
+The stores are plain Parquet, so a merge is a rewrite. One winner per key is
+picked among the new rows, with ``max_by`` over their order. Stored rows whose key
+has no winner stay as they are: an anti join passes them on without grouping or
+sorting them, and as long as the winners are few, without a shuffle either.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.session import shared_dir
 from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_KEY, TRACE_STORE_COLUMNS
 
 NEW_ORDER = ["receive_ns", "request_id", "line_no"]
@@ -23,22 +22,18 @@ def sensor_key_time(c: Column) -> Column:
     return F.date_trunc("millisecond", c)
 
 
-def _prepared(stored: DataFrame, new: DataFrame, columns: list[str], key: list[str],
-              order: list[str]) -> DataFrame:
-    s = stored.select(*columns, F.lit(0).alias("_new"), *[F.lit(None).cast("long").alias(o) for o in order])
-    n = new.select(*columns, F.lit(1).alias("_new"), *[F.col(o).cast("long").alias(o) for o in order])
-    return s.unionByName(n)
-
-
 def last_write_wins(stored: DataFrame, new: DataFrame, key: list[str], columns: list[str],
                     order: list[str] = NEW_ORDER) -> DataFrame:
     """One row per key over stored and new rows: a new row beats a stored one,
-    and among new rows the greatest ``order`` wins."""
-    rows = _prepared(stored, new, columns, key, order)
-    rank = F.struct("_new", *order)
+    and among new rows the greatest ``order`` wins. Stored keys are unique and,
+    like new ones, not null."""
     value_cols = [c for c in columns if c not in key]
-    g = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), rank).alias("_w"))
-    return g.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns])
+    winners = new.groupBy(*key).agg(
+        F.max_by(F.struct(*value_cols), F.struct(*[F.col(o).cast("long") for o in order])).alias("_w"))
+    shared_dir(new.sparkSession)
+    # Written once: both the anti join and the result read them.
+    winners = winners.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns]).checkpoint()
+    return stored.select(*columns).join(winners.select(*key), key, "left_anti").select(*columns).unionByName(winners)
 
 
 def sensor_merge(stored: DataFrame, new: DataFrame) -> DataFrame:

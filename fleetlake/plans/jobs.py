@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from fleetlake.operators import export as EX
 from fleetlake.operators import routing as RT
 from fleetlake.operators import scoring as SC
+from fleetlake.operators import uploads as UP
 from fleetlake.operators import upsert as U
 from fleetlake.operators.admission import admit_files
 from fleetlake.operators.joins import bounded_broadcast
+from fleetlake.operators.versions import current_parts
 from fleetlake.plans import files as QF
 from fleetlake.plans.admission import tenant_usage_from
 from fleetlake.plans.messages import device_window_report
@@ -108,6 +112,31 @@ def batch_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_batch_file_ingest(spark, tables_dir, scratch_path(spark, "batch-ingest"))
 
 
+def run_daily_uploads(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Run the file ingest once for each UTC day that has uploads, in order. Days that
+    have been run in this folder are left alone. One row per day and tenant."""
+    ensure_utc(spark)
+    shared_dir(spark)
+    policies = read_table(spark, tables_dir, "file_policies")
+    requests = read_table(spark, tables_dir, "upload_requests")
+    files, lines = read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "staged_lines")
+    UP.create_stores(spark, root, read_table(spark, tables_dir, "sensor_store"),
+                     read_table(spark, tables_dir, "trace_store"), policies)
+    day_ns = 86_400 * 10**9
+    days = requests.select(F.expr(f"receive_ns div {day_ns}").alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        own = requests.where((F.col("receive_ns") >= day * day_ns) & (F.col("receive_ns") < (day + 1) * day_ns))
+        UP.run_uploads(spark, root, str(date(1970, 1, 1) + timedelta(day)), own, files, lines, policies.schema)
+    runs = spark.read.parquet(*current_parts(spark, root, "runs").values())
+    return runs.withColumnRenamed("run", "run_day")
+
+
+def daily_batch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily runs into a fresh folder; per day and tenant the usage before and after,
+    requests, rows loaded and the time it took."""
+    return run_daily_uploads(spark, tables_dir, scratch_path(spark, "daily-runs"))
+
+
 def run_clustered_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write both stores one folder per tenant in key order; return each
     sensor row's position within its tenant."""

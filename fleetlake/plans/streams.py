@@ -10,9 +10,12 @@ restart. The returned DataFrame is the job's final output table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.bounds import all_within
 from fleetlake.operators.admission import DECISION_COLUMNS
 from fleetlake.session import ensure_utc, scratch_path, shared_dir
 from fleetlake.sources.policies import topic_tenants
@@ -92,18 +95,42 @@ def stream_admission(spark: SparkSession, tables_dir: str, slices: int = SLICES)
     return spark.read.parquet(out).select(*DECISION_COLUMNS)
 
 
-def stream_message_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICES) -> DataFrame:
-    """Continuous message ingest; returns the final sensor store."""
+def run_message_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICES,
+                       transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> tuple[str, DataFrame]:
+    """Ingest the replayed topics; the job's folder and the final sensor store."""
     base, records, policies = _prepare(spark, tables_dir, "message-ingest")
     all_topics = sorted(r["topic"] for r in records.select("topic").distinct().collect())
     source, out = f"{base}/topics", f"{base}/out"
     for part in arrival_slices(records, slices):
         stage_topic_log(part, source)
         q = SI.start_message_ingest(spark, read_topics(spark, all_topics, source), policies, out,
-                                    f"{base}/checkpoint", trigger=ONCE)
+                                    f"{base}/checkpoint", trigger=ONCE, transforms=transforms)
         q.awaitTermination()
     stored = read_table(spark, tables_dir, "sensor_store").select(*SENSOR_STORE_COLUMNS)
-    return SI.current_sensor_store(spark, stored, f"{out}/sensor_changes", ["arrival_us", "partition", "offset"])
+    return out, SI.current_sensor_store(spark, stored, f"{out}/sensor_changes", ["arrival_us", "partition", "offset"])
+
+
+def stream_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous message ingest; returns the final sensor store."""
+    return run_message_ingest(spark, tables_dir)[1]
+
+
+def lower_device_ids(readings: DataFrame) -> DataFrame:
+    """One spelling for devices that report in upper and in lower case."""
+    return readings.withColumn("dev_id", F.translate("dev_id", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                                                     "abcdefghijklmnopqrstuvwxyz"))
+
+
+def plausible_readings(readings: DataFrame) -> DataFrame:
+    """Readings whose measures all lie within the sensors' range."""
+    return readings.where(all_within())
+
+
+def tenant_transform_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ingest in which two tenants reshape their readings before they are
+    stored: one spells its device ids alike, one keeps plausible readings only."""
+    transforms = {"client1": lower_device_ids, "client4": plausible_readings}
+    return run_message_ingest(spark, tables_dir, transforms=transforms)[1]
 
 
 def incremental_file_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICES) -> DataFrame:

@@ -18,6 +18,8 @@ with the change logs, last write winning (``current_sensor_store``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ from fleetlake.sources import staged as S
 from fleetlake.sources.messages import with_sensor_values, with_trace_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
-from fleetlake.tables import SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, TRACE_TENANTS, read_by_tenant
+from fleetlake.tables import (
+    SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_KEY, TRACE_STORE_COLUMNS, TRACE_TENANTS, read_by_tenant,
+)
 
 LEDGER_COLUMNS = ["tenant_id", "count", "bytes"]
 
@@ -125,7 +129,48 @@ def loadable_traces(admitted: DataFrame) -> DataFrame:
             .select(*TRACE_STORE_COLUMNS, "arrival_us", "partition", "offset"))
 
 
-def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str) -> None:
+MONITOR_COUNTS = ["received", "accepted", "ingested"]
+MONITOR_LATEST = ["uploaded_data_size", "receive_time", "ingest_end_time"]
+
+
+def monitor_rows(spark: SparkSession, path: str, batch_id: int, decisions: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The monitor's rows of the tenants that a micro-batch has records of: counts
+    since the stream began, and the latest usage, arrival and load.
+
+    Counts add to the row of an earlier batch, never to one that a failed attempt
+    at this batch wrote, so a replay leaves the same rows.
+    """
+    counts = decisions.where(F.col("tenant_id").isNotNull()).groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(F.col("status") == 201).alias("accepted"),
+        F.max_by("used_after", F.struct(*A.MESSAGE_ORDER)).alias("uploaded_data_size"),
+        F.max(F.when(F.col("status") == 201, F.col("timestamp"))).alias("receive_time"))
+    counts = counts.join(loaded.groupBy("tenant_id").agg(F.count("*").alias("ingested")), "tenant_id", "left")
+    counts = counts.withColumns({"ingested": F.coalesce("ingested", F.lit(0).cast("long")),
+                                 "ingest_end_time": F.when(F.col("ingested") > 0, F.current_timestamp())})
+    columns = ["tenant_id", *MONITOR_COUNTS, *MONITOR_LATEST]
+    try:
+        before = keyed_log.read_latest(spark, path, ["tenant_id"], columns, before=batch_id)
+    except AnalysisException:
+        return counts.select(*columns)
+    joined = counts.alias("n").join(before.alias("b"), "tenant_id", "left")
+    return joined.select(
+        "tenant_id", *[(F.col(f"n.{c}") + F.coalesce(f"b.{c}", F.lit(0))).alias(c) for c in MONITOR_COUNTS],
+        *[F.coalesce(f"n.{c}", f"b.{c}").alias(c) for c in MONITOR_LATEST])
+
+
+def read_monitor(spark: SparkSession, out: str) -> DataFrame:
+    """The live monitor of a message ingest: one row per tenant."""
+    return keyed_log.read_latest(spark, f"{out}/monitor", ["tenant_id"],
+                                 ["tenant_id", *MONITOR_COUNTS, *MONITOR_LATEST])
+
+
+def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str,
+                          transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Admit, decode and log one micro-batch of broker records.
+
+    ``transforms`` has functions by tenant, which get the tenant's decoded rows and
+    give those to store. Admission and quarantine judge the record as it was sent.
+    """
     spark = batch.sparkSession
     ledger = _opening(spark, f"{out}/ledger", batch_id)
     policies = _with_opening(stream_policies, ledger, None, "uploaded_data_size")
@@ -138,8 +183,13 @@ def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: Data
     admitted = decisions.where(F.col("status") == 201).select("topic", "partition", "offset", "tenant_id").join(
         batch.select("topic", "partition", "offset", "timestamp", "value"), ["topic", "partition", "offset"])
     trace = F.col("tenant_id").isin(*TRACE_TENANTS)
-    keyed_log.write_batch(loadable_readings(admitted.where(~trace)), f"{out}/sensor_changes", batch_id)
-    keyed_log.write_batch(loadable_traces(admitted.where(trace)), f"{out}/trace_changes", batch_id)
+    readings = loadable_readings(admitted.where(~trace)).checkpoint()
+    traces = loadable_traces(admitted.where(trace)).checkpoint()
+    own = transforms or {}
+    keyed_log.write_batch(RT.transform_by_tenant(
+        readings, {t: f for t, f in own.items() if t not in TRACE_TENANTS}, SENSOR_KEY), f"{out}/sensor_changes", batch_id)
+    keyed_log.write_batch(RT.transform_by_tenant(
+        traces, {t: f for t, f in own.items() if t in TRACE_TENANTS}, TRACE_KEY), f"{out}/trace_changes", batch_id)
     keyed_log.write_batch(message_quarantine(admitted, TRACE_TENANTS), f"{out}/quarantine", batch_id)
     # Per-record ingest report: size in bytes and fields, and when it loaded.
     report = admitted.select("topic", "partition", "offset", "tenant_id",
@@ -147,19 +197,15 @@ def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: Data
                              P.json_field_count(P.utf8_text(F.col("value"))).alias("field_count"),
                              F.col("timestamp").alias("receive_time"), F.current_timestamp().alias("ingest_end_time"))
     keyed_log.write_batch(report, f"{out}/ingest_reports", batch_id)
-    # Per-tenant monitor rows of this micro-batch; readers sum the counts over
-    # batches and take the usage of the latest one.
-    monitor = decisions.where(F.col("tenant_id").isNotNull()).groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("received"), F.count_if(F.col("status") == 201).alias("accepted"),
-        F.max_by("used_after", F.struct(*A.MESSAGE_ORDER)).alias("uploaded_data_size"),
-        F.max(F.when(F.col("status") == 201, F.col("timestamp"))).alias("last_receive"))
-    keyed_log.write_batch(monitor, f"{out}/monitor", batch_id)
+    loaded = readings.select("tenant_id").union(traces.select("tenant_id"))
+    keyed_log.write_batch(monitor_rows(spark, f"{out}/monitor", batch_id, decisions, loaded), f"{out}/monitor", batch_id)
 
 
 def start_message_ingest(spark: SparkSession, records: DataFrame, stream_policies: DataFrame, out: str,
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None,
+                         transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_message_batch(batch, batch_id, stream_policies, out)
+        process_message_batch(batch, batch_id, stream_policies, out, transforms)
 
     return (records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .queryName("stream_message_ingest").trigger(**(trigger or {"processingTime": "60 seconds"})).start())
@@ -186,5 +232,4 @@ def current_trace_store(spark: SparkSession, stored: DataFrame, changes_path: st
     except AnalysisException:
         return stored.select(*TRACE_STORE_COLUMNS)
     new = changes.select(*TRACE_STORE_COLUMNS, "batch_id", *[F.col(o).cast("long") for o in order])
-    return U.last_write_wins(stored, new, ["tenant_id", "app", "func", "end_timestamp"], TRACE_STORE_COLUMNS,
-                             [*order, "batch_id"])
+    return U.last_write_wins(stored, new, TRACE_KEY, TRACE_STORE_COLUMNS, [*order, "batch_id"])
