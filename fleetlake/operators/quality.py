@@ -1,13 +1,12 @@
-"""Data-quality operators on broker records: schema drift, redelivery
-removal and the quarantine of admitted records that cannot load."""
+"""Data-quality operators on broker records: schema drift and the quarantine of
+admitted records that cannot load."""
 
 from __future__ import annotations
 
 from functools import reduce
 from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import parse as P
@@ -57,43 +56,6 @@ def schema_drift(decoded_with_text: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_field.unionByName(extras), held
 
 
-def dedup_deliveries(records: DataFrame, delay_s: int = 600) -> DataFrame:
-    """Drop records whose byte-identical value on the same topic was kept at
-    most ``delay_s`` seconds earlier.
-
-    Payloads seen once (nearly all) are kept without any ordering work. Each
-    repeated payload is a small group folded in timestamp order by a pandas
-    task: a record is kept when it comes more than the delay after the last
-    kept copy. Copies are counted on (topic, hash, length), so only the
-    repeated payloads are shuffled by their bytes.
-    """
-    rec = records.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp", "value")
-    # Count copies on a narrow key (topic, 64-bit hash, length) in one pass;
-    # a hash collision only sends a payload to the exact fold below, which
-    # groups by the bytes themselves.
-    narrow = Window.partitionBy("topic", "_h", "_len")
-    counted = rec.withColumn("_h", F.xxhash64("value")).withColumn("_len", F.octet_length("value")).withColumn(
-        "_copies", F.count(F.lit(1)).over(narrow))
-    single = counted.where(F.col("_copies") == 1).select("topic", "partition", "offset", "timestamp")
-    repeated = counted.where(F.col("_copies") > 1).select(
-        "topic", "value", "partition", "offset", F.unix_micros("timestamp").alias("_ts"), "timestamp")
-    delay_us = delay_s * 1_000_000
-    schema = "topic string, partition int, offset long, timestamp timestamp"
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_ts", "partition", "offset"], kind="mergesort")
-        keep, last = [], None
-        for ts in pdf["_ts"].to_numpy():
-            ok = last is None or ts - last > delay_us
-            keep.append(ok)
-            if ok:
-                last = ts
-        return pdf.loc[keep, ["topic", "partition", "offset", "timestamp"]]
-
-    kept = repeated.groupBy("topic", "value").applyInPandas(fold, schema)
-    return single.unionByName(kept)
-
-
 def message_quarantine(admitted: DataFrame, trace_tenants: tuple[str, ...]) -> DataFrame:
     """Admitted records that cannot be loaded, with the first reason:
     corrupt, missing_field or bad_value. ``admitted``: tenant_id, topic,

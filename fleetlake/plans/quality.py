@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import parse as P
 from fleetlake.operators import publish as PB
 from fleetlake.operators import quality as Q
+from fleetlake.operators.redelivery import dedup_deliveries as dedup
 from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.plans.admission import message_decisions
 from fleetlake.plans.messages import device_window_report
@@ -48,7 +49,7 @@ def dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     policies = read_table(spark, tables_dir, "stream_policies")
     recs = M.distinct_records(M.attach_tenant(
         records.select("topic", "partition", "offset", "timestamp", "value"), policies, "sensor"))
-    return Q.dedup_deliveries(recs)
+    return dedup(recs)
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
