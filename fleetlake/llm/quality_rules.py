@@ -100,7 +100,8 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
         "mean_word_chars": per("word_chars", words),
         "symbols_per_word": per("n_symbols", words),
         "shouts_per_word": per("__shouts", words),
-        "stop_word_ratio": per("__stops", words),
+        # There are no lists for other scripts than Latin, whose letters take two bytes or more.
+        "stop_word_ratio": F.when(2 * F.octet_length(whole) > 3 * F.length(whole), 1.0).otherwise(per("__stops", words)),
         "duplicate_line_ratio": per("n_dup_lines", F.size("__lines")),
     }).drop("__words", "__lines", "__shouts", "__stops", "__hashes")
 
@@ -117,7 +118,9 @@ def judge(df: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataF
 
     The base check fails texts of under 10 words (null and empty ones too) and
     texts with over 20 % of their words in repeated phrases; ``kept`` also needs
-    every rule to hold. Rows stay as they are, repeated ones included.
+    every rule to hold. Rows stay as they are, repeated ones included. The rule on
+    stop words knows English, French, German and Spanish; it passes texts in other
+    scripts than Latin and fails texts in other languages written in Latin letters.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = text_statistics(df, text).withColumn("base_failed", failed)

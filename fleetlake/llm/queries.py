@@ -72,10 +72,11 @@ def byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = N
 
 def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives, and the merged index of these. The
-    table has no capture time, so page numbers stand in for it."""
+    table has no capture time, so all pages get the same one, and their numbers
+    order the captures of an address."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     path = scratch_path(spark, "warc")
-    warc.write_archives(pages, path, F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    warc.write_archives(pages, path, F.timestamp_seconds(F.lit(0)))
     return warc.read_captures(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
 

@@ -191,3 +191,19 @@ def test_repeats_don_t_depend_on_how_files_are_dealt(spark, tmp_path):
     finally:
         spark.conf.unset(name)
     assert all((left[k] < 10) and (left[k] > 0) for k in range(200))
+
+
+def test_captures_of_pages_with_any_number(spark, tmp_path):
+    rows = [(2 ** 62, "http://a.b/c", "x"), (-5, "http://a.b/c", "x"), (7, None, None), (8, "http://a.b/c", "y")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in queries.warc_captures(spark, str(tmp_path)).collect()}
+    assert got == {2 ** 62: ("response", None, 1), -5: ("revisit", 2 ** 62, 1), 7: ("response", None, 0), 8: ("response", None, 1)}
+
+
+def test_clean_text_in_other_scripts_is_kept(spark):
+    from fleetlake.llm import quality_rules
+
+    russian = " ".join(["мы", "читаем", "хорошие", "книги", "каждый", "вечер", "дома"][k % 7] + "абвгдежзик"[k % 10] for k in range(60))
+    latin = " ".join("abcdefghij"[k % 10] * 3 + "klmnopq"[k % 7] for k in range(60))
+    kept = quality_rules.keep_passing(spark.createDataFrame([(1, russian), (2, latin)], "doc_id long, text string"))
+    assert [r.doc_id for r in kept.collect()] == [1]
