@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.scan import running_max_before, running_sums
 
-SECONDS = "decimal(38,12)"
+# Exact to 18 decimals. One digit less than the type can hold, so that differences fit.
+SECONDS = "decimal(37,18)"
 
 
 def app_capacity(traces: DataFrame, keep_alive_s: int = 600) -> DataFrame:
@@ -23,14 +24,14 @@ def app_capacity(traces: DataFrame, keep_alive_s: int = 600) -> DataFrame:
 
     app = ["tenant_id", "app"]
     runs = traces.select(*app, seconds("end_timestamp").alias("end"), seconds("duration").alias("took"))
-    runs = runs.dropna(subset=["end", "took"]).withColumn("start", (F.col("end") - F.col("took")).cast(SECONDS))
+    runs = runs.dropna(subset=["end", "took"]).withColumn("start", F.col("end") - F.col("took"))
     starts = runs.groupBy(*app, "start").agg(F.count("*").alias("n"), F.max("end").alias("last_end"),
-                                             F.sum("took").alias("busy")).checkpoint()
+                                             F.sum(F.col("took").cast("double")).alias("busy")).checkpoint()
     before = running_max_before(starts, app, ["start"], "last_end", "before")
     cold = F.col("before").isNull() | (F.col("before") < F.col("start") - keep_alive_s)
-    load = before.groupBy(*app).agg(F.sum("n").alias("invocations"), F.sum("busy").cast("double").alias("busy_s"),
+    load = before.groupBy(*app).agg(F.sum("n").alias("invocations"), F.sum("busy").alias("busy_s"),
                                     F.sum(F.when(cold, F.col("n")).otherwise(0)).alias("cold_starts"))
-    ends = runs.groupBy(*app, F.col("end").alias("at")).agg((-F.count("*")).alias("change"))
+    ends = runs.groupBy(*app, F.col("end").cast("decimal(38,18)").alias("at")).agg((-F.count("*")).alias("change"))
     changes = starts.select(*app, F.col("start").alias("at"), F.col("n").alias("change")).unionByName(ends)
     changes = changes.groupBy(*app, "at").agg(F.sum("change").alias("change")).checkpoint()
     running = running_sums(changes, app, ["at"], {"running": F.col("change")})
