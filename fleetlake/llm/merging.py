@@ -9,9 +9,9 @@ import numpy as np
 WORD = 8  # a word of the rank queue has two to this power bits
 NONE = 1 << 40  # rank of pairs that don't merge
 GAP = -1  # stands between pieces
-PIECES = 400_000  # pieces that a worker remembers
+PIECES = 300_000  # pieces that a worker remembers
 CHARS = 8_000_000  # characters of the pieces that it remembers
-AT_ONCE = 150_000  # new pieces that are merged together
+AT_ONCE = 60_000  # new pieces that are merged together
 BLOCK = 1 << 21  # ids put together at a time
 
 
