@@ -110,9 +110,9 @@ def run_message_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICE
     return out, SI.current_sensor_store(spark, stored, f"{out}/sensor_changes", ["arrival_us", "partition", "offset"])
 
 
-def stream_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_message_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICES) -> DataFrame:
     """Continuous message ingest; returns the final sensor store."""
-    return run_message_ingest(spark, tables_dir)[1]
+    return run_message_ingest(spark, tables_dir, slices)[1]
 
 
 def lower_device_ids(readings: DataFrame) -> DataFrame:
