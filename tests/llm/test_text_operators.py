@@ -112,7 +112,7 @@ def test_bpe_equals_tiktoken(docs):
         assert bytes(r["back"]) == (r["text"] or "").encode()
     codec = bpe.codec(ranks)
     for text in ("a" * 5000, "<|endoftext|>", "日本語テキスト" * 200, "don't  stop\r\n\r\n"):
-        assert np.frombuffer(codec.encode(text), "<u4").tolist() == own.encode_ordinary(text)
+        assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == own.encode_ordinary(text)
 
 
 def test_warc_round_trip(spark, tmp_path):
