@@ -7,183 +7,28 @@ stateful checks (file count and storage quota) are an ordered fold per tenant:
 a rejected request uses nothing, so a later, smaller one may still pass, and a
 running sum alone is not enough.
 
-The fold is computed without placing a tenant in one task:
-
-1. A running count and byte sum over the eligible requests (a chunked scan,
-   see ``scan.py``). Every request before the first one that does not fit is
-   accepted, since up to there the state equals the running sums.
-2. If that first misfit fails on the file count, every later eligible request
-   fails on it too. Otherwise the tenant enters its tail: its remaining
-   capacity ``r`` is now smaller than one request, so later requests larger
-   than ``r`` are rejected without looking further. The remaining candidates
-   are folded in rounds (each round accepts a prefix by another running sum
-   and shrinks ``r``), and once the candidates of all tenants fit a bounded
-   budget, the rest is folded by one pandas task per tenant.
-
-An input that as a whole fits that bound (checked with a bounded count) is
-folded directly by one pandas task per tenant; the steps above are for inputs
-beyond it.
-3. The tenant's totals after each request come from a final running sum over
-   the accepted flags, and the rejection reason follows from those totals.
+How the fold spreads over tasks is described in ``quota.py``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.functions import parse as P
 from fleetlake.operators.joins import bounded_broadcast
-from fleetlake.operators.scan import running_sums
-from fleetlake.session import shared_dir
+from fleetlake.operators.quota import CHUNK_ROWS, quota_fold
 from fleetlake.sources.messages import distinct_records
 
 FILE_ORDER = ["receive_ns", "request_id"]
 MESSAGE_ORDER = ["timestamp", "topic", "partition", "offset"]
-# Candidates (all tenants together) that may be folded by plain pandas tasks,
-# one per tenant; above it the fold proceeds in distributed rounds.
-LOCAL_FOLD_ROWS = 1_000_000
 
 DECISION_COLUMNS = ["topic", "partition", "offset", "tenant_id", "size", "status", "reason", "used_after"]
 FILE_DECISION_COLUMNS = ["request_id", "tenant_id", "status", "reason", "files_after", "bytes_after"]
 
 
-def _ord(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
-def _local_fold(cands: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Sequential fold of a bounded candidate set: one pandas task per tenant."""
-    out_schema = T.StructType([cands.schema[key]] + [cands.schema[c] for c in order])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        r = int(pdf["_r"].iloc[0])
-        m = pdf["_m"].iloc[0]
-        m = None if pd.isna(m) else int(m)
-        keep = []
-        for s in pdf["size"].to_numpy():
-            ok = s <= r and (m is None or m > 0)
-            keep.append(ok)
-            if ok:
-                r -= int(s)
-                if m is not None:
-                    m -= 1
-        return pdf.loc[keep, [key, *order]]
-
-    return cands.groupBy(key).applyInPandas(fold, out_schema)
-
-
-def _fold_tail(tail: DataFrame, key: str, order: list[str], local_limit: int) -> DataFrame:
-    """Accepted rows of the tails. ``tail`` holds key, order, size, _r and _m
-    (remaining bytes and slots at the start of the tail; _m null = no limit)."""
-    shared_dir(tail.sparkSession)
-    zero_free = (F.col("size") == 0) & F.col("_m").isNull()
-    accepted = [tail.where(zero_free).select(key, *order)]
-    cands = tail.where(~zero_free & (F.col("size") <= F.col("_r")))
-    while True:
-        n = cands.count()
-        if n == 0:
-            break
-        if n <= local_limit:
-            accepted.append(_local_fold(cands, key, order))
-            break
-        scanned = running_sums(cands, [key], order, {"_cnt": F.lit(1).cast("long"), "_sum": F.col("size")})
-        fits = (F.col("_sum") <= F.col("_r")) & (F.col("_m").isNull() | (F.col("_cnt") <= F.col("_m")))
-        scanned = scanned.withColumn("_fits", fits).withColumn("_ord", _ord(order))
-        accepted.append(scanned.where("_fits").select(key, *order).checkpoint())
-        ff = scanned.where(~F.col("_fits")).groupBy(key).agg(
-            F.min(F.struct("_ord", "_cnt", "_sum", "size")).alias("_ff"))
-        nxt = scanned.join(ff, key, "inner")
-        slots_gone = F.col("_m").isNotNull() & (F.col("_ff._cnt") > F.col("_m"))
-        new_r = F.col("_r") - (F.col("_ff._sum") - F.col("_ff.size"))
-        new_m = F.col("_m") - (F.col("_ff._cnt") - 1)
-        nxt = nxt.where(~slots_gone & (F.col("_ord") > F.col("_ff._ord")))
-        nxt = nxt.select(key, *order, "size", new_r.alias("_r"), new_m.alias("_m"))
-        cands = nxt.where(F.col("size") <= F.col("_r")).checkpoint()
-    out = accepted[0]
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _fold_all_local(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """The whole fold by one pandas task per tenant, for inputs whose total
-    size has been checked to be within the local bound."""
-    out_schema = T.StructType(rows.schema.fields + [
-        T.StructField("accepted", T.BooleanType()), T.StructField("count_after", T.LongType()),
-        T.StructField("bytes_after", T.LongType())])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        n = int(pdf["_open_n"].iloc[0])
-        b = int(pdf["_open_b"].iloc[0])
-        max_n = pdf["_max_n"].iloc[0]
-        max_n = None if pd.isna(max_n) else int(max_n)
-        max_b = int(pdf["_max_b"].iloc[0])
-        acc, n_after, b_after = [], [], []
-        for elig, size in zip(pdf["eligible"].to_numpy(), pdf["size"].to_numpy()):
-            ok = bool(elig) and (max_n is None or n < max_n) and b + int(size) <= max_b
-            if ok:
-                n += 1
-                b += int(size)
-            acc.append(ok)
-            n_after.append(n)
-            b_after.append(b)
-        return pdf.assign(accepted=acc, count_after=n_after, bytes_after=b_after)
-
-    return rows.groupBy(key).applyInPandas(fold, out_schema)
-
-
-def quota_fold(rows: DataFrame, key: str, order: list[str], local_limit: int = LOCAL_FOLD_ROWS) -> DataFrame:
-    """Ordered per-tenant admission fold.
-
-    ``rows``: one row per request of a known tenant with ``key``, the
-    ``order`` columns (unique per tenant), ``size``, ``eligible`` (passed the
-    stateless checks) and the policy columns ``_open_n``, ``_open_b``,
-    ``_max_n`` (null: no count limit) and ``_max_b``.
-
-    Adds ``accepted`` and the tenant totals after each request, ``count_after``
-    and ``bytes_after``.
-    """
-    # The fold reads its input several times (scans, first misfit, tails,
-    # totals); materialise it once so the upstream plan is not recomputed.
-    shared_dir(rows.sparkSession)
-    rows = rows.checkpoint()
-    if rows.limit(local_limit + 1).count() <= local_limit:
-        return _fold_all_local(rows, key, order)
-    elig = rows.where("eligible").select(key, *order, "size", "_open_n", "_open_b", "_max_n", "_max_b")
-    scanned = running_sums(elig, [key], order, {"_cnt": F.lit(1).cast("long"), "_sum": F.col("size")})
-    fits = ((F.col("_max_n").isNull() | (F.col("_open_n") + F.col("_cnt") <= F.col("_max_n")))
-            & (F.col("_open_b") + F.col("_sum") <= F.col("_max_b")))
-    scanned = scanned.withColumn("_fits", fits).withColumn("_ord", _ord(order))
-    ff = scanned.where(~F.col("_fits")).groupBy(key).agg(
-        F.min(F.struct("_ord", "_cnt", "_sum", "size")).alias("_ff"))
-    s = scanned.join(ff, key, "left")
-    no_ff = F.col("_ff").isNull()
-    prefix_ok = no_ff | (F.col("_ord") < F.col("_ff._ord"))
-    count_fail = F.col("_max_n").isNotNull() & (F.col("_open_n") + F.col("_ff._cnt") > F.col("_max_n"))
-    in_tail = ~no_ff & ~count_fail & (F.col("_ord") > F.col("_ff._ord"))
-    tail = s.where(in_tail).select(
-        key, *order, "size",
-        (F.col("_max_b") - (F.col("_open_b") + F.col("_ff._sum") - F.col("_ff.size"))).alias("_r"),
-        (F.col("_max_n") - (F.col("_open_n") + F.col("_ff._cnt") - 1)).alias("_m"))
-    prefix = s.where(prefix_ok).select(key, *order)
-    accepted = prefix.unionByName(_fold_tail(tail, key, order, local_limit)).withColumn("_acc", F.lit(True))
-    flagged = rows.join(accepted, [key, *order], "left").withColumn(
-        "accepted", F.coalesce(F.col("_acc"), F.lit(False))).drop("_acc")
-    totals = running_sums(flagged, [key], order, {
-        "_acc_n": F.col("accepted").cast("long"),
-        "_acc_b": F.when(F.col("accepted"), F.col("size")).otherwise(F.lit(0)).cast("long")})
-    return totals.select(*flagged.columns,
-                         (F.col("_open_n") + F.col("_acc_n")).alias("count_after"),
-                         (F.col("_open_b") + F.col("_acc_b")).alias("bytes_after"))
-
-
 def admit_files(upload_requests: DataFrame, file_policies: DataFrame,
-                local_limit: int = LOCAL_FOLD_ROWS) -> DataFrame:
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Decide each upload: 400 missing_envelope, 403 unknown_tenant,
     405 file_type / file_size / file_count / quota, or 201 ok."""
     pol = bounded_broadcast(file_policies.select(
@@ -201,7 +46,7 @@ def admit_files(upload_requests: DataFrame, file_policies: DataFrame,
     j = j.select("*", missing.alias("_missing"), known.alias("_k"), type_bad.alias("_type_bad"),
                  size_bad.alias("_size_bad"))
     j = j.withColumn("eligible", F.col("_k") & ~F.col("_type_bad") & ~F.col("_size_bad")).drop("file_type", "_known")
-    folded = quota_fold(j.where("_k"), "tenant_id", FILE_ORDER, local_limit)
+    folded = quota_fold(j.where("_k"), "tenant_id", FILE_ORDER, chunk_rows)
     rest = j.where(~F.col("_k")).select(*j.columns, F.lit(False).alias("accepted"),
                                         F.lit(None).cast("long").alias("count_after"),
                                         F.lit(None).cast("long").alias("bytes_after"))
@@ -229,7 +74,7 @@ def message_size(value: Column, measure: str = "bytes") -> Column:
 
 
 def admit_messages(records: DataFrame, stream_policies: DataFrame, measure: str = "bytes",
-                   local_limit: int = LOCAL_FOLD_ROWS) -> DataFrame:
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Decide each distinct record: 400 missing_envelope (or bad_payload when
     sizes are field counts), 403 unknown_tenant, 405 size / quota / throttle,
     or 201 ok. The throttle compares the opening average gap with the limit."""
@@ -252,7 +97,7 @@ def admit_messages(records: DataFrame, stream_policies: DataFrame, measure: str
     j = j.withColumn("eligible", F.col("_k") & ~F.col("_size_bad") & ~F.col("_throttled"))
     j = j.withColumn("_open_n", F.lit(0).cast("long")).withColumn("_max_n", F.lit(None).cast("long"))
     j = j.drop("_known", "max_data_size")
-    folded = quota_fold(j.where("_k"), "tenant_id", MESSAGE_ORDER, local_limit)
+    folded = quota_fold(j.where("_k"), "tenant_id", MESSAGE_ORDER, chunk_rows)
     rest = j.where(~F.col("_k")).select(*j.columns, F.lit(False).alias("accepted"),
                                         F.lit(None).cast("long").alias("count_after"),
                                         F.lit(None).cast("long").alias("bytes_after"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.functions import parse as P
 from fleetlake.operators.joins import bounded_broadcast
-from fleetlake.operators.scan import with_chunks
-from fleetlake.session import shared_dir
+from fleetlake.operators.quota import CHUNK_ROWS
+from fleetlake.operators.scan import CHUNK, contiguous_chunks
 
 
 def _seconds_between(later, earlier) -> F.Column:
@@ -106,38 +106,26 @@ def ingest_alerts(report: DataFrame, period: str = "1 hour", slow_s: float = 0.0
                     (F.col("bytes") / seconds > max_rate_bs).alias("over_rate"))
 
 
-# Loads (all tenants together) that one pandas task per tenant may fold
-# directly; larger inputs use the chunked fold.
-LOCAL_GAP_ROWS = 1_000_000
 GAP_ORDER = ["start_at", "partition", "offset", "end_at"]
+GAP_COLUMNS = ("tenant_id string, topic string, partition int, offset long, start_at timestamp, "
+               "end_at timestamp, gap_s double, avg_s double")
 
 
-def _smoothed_gap_local(loads: DataFrame, opening: DataFrame) -> DataFrame:
-    rows = loads.join(opening.select("tenant_id", F.col("average_ingestion_time").alias("_a0")), "tenant_id")
-    rows = rows.select("tenant_id", "topic", "partition", "offset", "start_at", "end_at",
-                       F.unix_micros("start_at").alias("_s"), F.unix_micros("end_at").alias("_e"),
-                       F.unix_micros("arrival").alias("_arr"), "_a0")
-    schema = ("tenant_id string, topic string, partition int, offset long, start_at timestamp, "
-              "end_at timestamp, gap_s double, avg_s double")
-
-    def fold(pdf):
-        pdf = pdf.sort_values(["_s", "partition", "offset", "_e"], kind="mergesort")
-        a = float(pdf["_a0"].iloc[0])
-        prev_end = None
-        gaps, avgs = [], []
-        for arr, end in zip(pdf["_arr"].to_numpy(), pdf["_e"].to_numpy()):
-            gap = 0.0 if prev_end is None else (int(arr) - int(prev_end)) / 1e6
-            a = (a + gap) / 2.0
-            gaps.append(gap)
-            avgs.append(a)
-            prev_end = end
-        return pdf.assign(gap_s=gaps, avg_s=avgs)[
-            ["tenant_id", "topic", "partition", "offset", "start_at", "end_at", "gap_s", "avg_s"]]
-
-    return rows.groupBy("tenant_id").applyInPandas(fold, schema)
-
-
-def smoothed_gap(loads: DataFrame, opening: DataFrame, local_limit: int = LOCAL_GAP_ROWS) -> DataFrame:
+def _fold_gaps(pdf: pd.DataFrame, average: float, last_end: float) -> pd.DataFrame:
+    """Gaps and their running mean over one chunk; ``last_end`` (microseconds) is NaN
+    before a tenant's first load."""
+    pdf = pdf.sort_values(GAP_ORDER, kind="mergesort")
+    gaps, averages = [], []
+    for arrival, end in zip(pdf["_arrival"].tolist(), pdf["_end"].tolist()):
+        gap = 0.0 if last_end != last_end else (arrival - last_end) / 1e6
+        average = (average + gap) / 2.0
+        gaps.append(gap)
+        averages.append(average)
+        last_end = end
+    return pdf.assign(gap_s=gaps, avg_s=averages)
+
+
+def smoothed_gap(loads: DataFrame, opening: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Half-weight running mean of idle gaps per tenant.
 
     ``loads``: tenant_id, topic, partition, offset, start_at, end_at and the
@@ -145,63 +133,41 @@ def smoothed_gap(loads: DataFrame, opening: DataFrame, local_limit: int = LOCAL_
     gap is arrival minus the previous row's end_at (0 for the first row) and
     ``avg = (previous avg + gap) / 2`` starting from the opening average.
 
-    The recurrence is linear, so avg_k = a0 / 2^k + sum_i gap_i / 2^(k-i+1).
-    Each chunk of rows (quantiles of start_at, see ``scan.with_chunks``) is
-    folded from zero by one pandas task; the small per-chunk table carries the
-    value across chunks; a final pass adds carry / 2^position. Inputs within
-    ``local_limit`` rows (a bounded count) are folded per tenant directly.
+    The recurrence is linear: n rows turn an average ``a`` into ``a / 2^n`` plus a
+    value of their own. So each chunk of ordered rows is summed up on its own, one
+    row per chunk carries the average from chunk to chunk, and then all chunks are
+    folded from their true start at once.
     """
-    shared_dir(loads.sparkSession)
-    loads = loads.checkpoint()
-    if loads.limit(local_limit + 1).count() <= local_limit:
-        return _smoothed_gap_local(loads, opening)
-    order = GAP_ORDER
-    chunked = with_chunks(loads, ["tenant_id"], order)
-    # previous end_at across chunk borders: a lag within the tenant's ordered
-    # rows, computed chunk-locally plus the last end_at of the previous chunk.
-    local_w = Window.partitionBy("tenant_id", "_chunk").orderBy(*order)
-    chunked = chunked.withColumn("_prev_end", F.lag("end_at").over(local_w)).withColumn(
-        "_pos", F.row_number().over(local_w))
-    last_end = chunked.groupBy("tenant_id", "_chunk").agg(
-        F.max_by("end_at", F.struct(*order)).alias("_last_end"))
-    prev_chunk_end = last_end.select(
-        "tenant_id", "_chunk",
-        F.lag("_last_end").over(Window.partitionBy("tenant_id").orderBy("_chunk")).alias("_chunk_prev_end"))
-    rows = chunked.join(prev_chunk_end, ["tenant_id", "_chunk"], "left")
-    prev_end = F.coalesce("_prev_end", "_chunk_prev_end")
-    gap = F.when(prev_end.isNull(), F.lit(0.0)).otherwise(_seconds_between(F.col("arrival"), prev_end))
-    rows = rows.withColumn("gap_s", gap)
-
-    local_schema = T.StructType(rows.schema.fields + [T.StructField("_local", T.DoubleType())])
-
-    def fold_chunk(pdf):
-        pdf = pdf.sort_values("_pos", kind="mergesort")
-        acc = 0.0
-        out = []
-        for g in pdf["gap_s"].to_numpy(dtype="float64"):
-            acc = (acc + g) / 2.0
-            out.append(acc)
-        pdf["_local"] = out
-        return pdf
-
-    local = rows.groupBy("tenant_id", "_chunk").applyInPandas(fold_chunk, local_schema)
-    summary = local.groupBy("tenant_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_len"), F.max_by("_local", "_pos").alias("_end"))
-    summary = summary.join(opening.select("tenant_id", F.col("average_ingestion_time").alias("_a0")), "tenant_id")
-
-    carry_schema = "tenant_id string, _chunk int, _carry double"
-
-    def carry(pdf):
-        pdf = pdf.sort_values("_chunk", kind="mergesort")
-        c = float(pdf["_a0"].iloc[0])
-        out = []
-        for n, end in zip(pdf["_len"].to_numpy(), pdf["_end"].to_numpy(dtype="float64")):
-            out.append(c)
-            c = c * (0.5 ** int(n)) + end
-        return pdf.assign(_carry=out)[["tenant_id", "_chunk", "_carry"]]
-
-    carries = summary.groupBy("tenant_id").applyInPandas(carry, carry_schema)
-    final = local.join(carries, ["tenant_id", "_chunk"])
-    avg = F.col("_carry") * F.pow(F.lit(0.5), F.col("_pos")) + F.col("_local")
-    return final.select("tenant_id", "topic", "partition", "offset", "start_at", "end_at", "gap_s",
-                        avg.alias("avg_s"))
+    rows = loads.join(opening.select("tenant_id", F.col("average_ingestion_time").alias("_opening")), "tenant_id")
+    rows = contiguous_chunks(
+        rows.withColumns({"_arrival": F.unix_micros("arrival"), "_end": F.unix_micros("end_at")}),
+        ["tenant_id", *GAP_ORDER], chunk_rows)
+
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Without the gap before the first row, which needs the chunk before.
+        done = _fold_gaps(pdf, 0.0, float("nan"))
+        return pd.DataFrame({
+            "tenant_id": done["tenant_id"].iloc[:1], CHUNK: done[CHUNK].iloc[0], "opening": done["_opening"].iloc[0],
+            "n": len(done), "arrival": done["_arrival"].iloc[0], "end": done["_end"].iloc[-1],
+            "value": done["avg_s"].iloc[-1]})
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(CHUNK)
+        average, last_end = float(pdf["opening"].iloc[0]), float("nan")
+        starts = []
+        for row in pdf.itertuples():
+            starts.append((average, last_end))
+            gap = 0.0 if last_end != last_end else (row.arrival - last_end) / 1e6
+            average = (average + gap) * 0.5 ** row.n + row.value
+            last_end = row.end
+        return pdf[["tenant_id", CHUNK]].assign(_average=[s[0] for s in starts], _last_end=[s[1] for s in starts])
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        done = _fold_gaps(pdf, pdf["_average"].iloc[0], pdf["_last_end"].iloc[0])
+        return done[["tenant_id", "topic", "partition", "offset", "start_at", "end_at", "gap_s", "avg_s"]]
+
+    sums = rows.groupBy("tenant_id", CHUNK).applyInPandas(
+        sum_up, f"tenant_id string, {CHUNK} int, opening double, n long, arrival long, end long, value double")
+    starts = sums.groupBy("tenant_id").applyInPandas(
+        carry, f"tenant_id string, {CHUNK} int, _average double, _last_end double")
+    return rows.join(starts, ["tenant_id", CHUNK]).groupBy("tenant_id", CHUNK).applyInPandas(fold, GAP_COLUMNS)

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.session import shared_dir
+
+CHUNK = "_chunk"
 
 
 def _num_chunks(df: DataFrame, num_chunks: int | None) -> int:
@@ -55,6 +58,20 @@ def with_chunks(df: DataFrame, keys: list[str], order: list[str], num_chunks: in
     return df.withColumn(chunk_col, F.when(lead.isNull(), 0).otherwise(chunk))
 
 
+def contiguous_chunks(df: DataFrame, order: list[str], chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``: the number of a run of about ``chunk_rows`` rows that are
+    neighbours in ``order``, increasing along it.
+
+    Bounds are values of the whole order, so a key with any share of the rows, or with
+    many rows at one time, spans many chunks. The rows are written out, which keeps
+    their numbers the same wherever they are read.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
+    return df.repartitionByRange(df.count() // chunk_rows + 1, *order).withColumn(
+        CHUNK, F.spark_partition_id()).checkpoint()
+
+
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
                  num_chunks: int | None = None) -> DataFrame:
     """Add one inclusive running sum per entry of ``values`` (name -> column)

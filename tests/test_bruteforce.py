@@ -56,19 +56,19 @@ def test_admit_messages(spark, request, which, measure):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_distributed_fold_equals_local(spark, request, which):
+def test_many_chunks_decide_as_one(spark, request, which):
     from fleetlake.operators import admission as A
     from fleetlake.tables import read_table
 
     d = request.getfixturevalue(which)
     recs, pols = read_table(spark, d, "telemetry_messages"), read_table(spark, d, "stream_policies")
     local = A.admit_messages(recs, pols).toPandas()
-    spread = A.admit_messages(recs, pols, local_limit=0).toPandas()
+    spread = A.admit_messages(recs, pols, chunk_rows=500).toPandas()
     key = ["topic", "partition", "offset"]
     a = local.sort_values(key).reset_index(drop=True)[A.DECISION_COLUMNS]
     b = spread.sort_values(key).reset_index(drop=True)[A.DECISION_COLUMNS]
     pd.testing.assert_frame_equal(a, b)
-    files = A.admit_files(read_table(spark, d, "upload_requests"), read_table(spark, d, "file_policies"), 0)
+    files = A.admit_files(read_table(spark, d, "upload_requests"), read_table(spark, d, "file_policies"), 20)
     local_f = A.admit_files(read_table(spark, d, "upload_requests"), read_table(spark, d, "file_policies"))
     cols = A.FILE_DECISION_COLUMNS
     pd.testing.assert_frame_equal(files.toPandas().sort_values("request_id").reset_index(drop=True)[cols],
@@ -100,8 +100,8 @@ def test_decode_sensor(spark, request, which):
                 assert ev == gv, (rec, f, ev, gv)
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_smoothed_gap(spark, sf001, local_limit):
+@pytest.mark.parametrize("chunk_rows", [None, 100])
+def test_smoothed_gap(spark, sf001, chunk_rows):
     con = duckdb.connect()
     d = sf001
     rows = con.execute(f"""
@@ -120,12 +120,12 @@ def test_smoothed_gap(spark, sf001, local_limit):
         a = (a + gap) / 2
         prev[t] = (e, a)
         exp[(topic, part, off, s, e)] = (gap, a)
-    if local_limit is None:
+    if chunk_rows is None:
         gaps = QT.smoothed_gap(spark, d)
     else:
         from fleetlake.operators import reports as RP
         rows, policies = QT._gap_input(spark, d)
-        gaps = RP.smoothed_gap(rows, policies, local_limit=local_limit)
+        gaps = RP.smoothed_gap(rows, policies, chunk_rows=chunk_rows)
     got = gaps.select("topic", "partition", "offset", F.unix_micros("start_at").alias("s"),
                                            F.unix_micros("end_at").alias("e"), "gap_s", "avg_s").collect()
     assert len(got) == len(exp)

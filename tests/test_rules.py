@@ -2,6 +2,7 @@
 the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import Row
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.bounds import out_of_range
 from fleetlake.operators import admission as A
+from fleetlake.operators import quota
 from fleetlake.operators import reports as RP
 from fleetlake.operators import scan
 from fleetlake.operators import windows as W
@@ -25,15 +27,15 @@ FILE_POLICY = T.StructType([
 REQUESTS = "request_id long, receive_ns long, tenant_id string, file_name string, file_size long"
 
 
-def _admit(spark, requests, limit=A.LOCAL_FOLD_ROWS):
+def _admit(spark, requests, chunk_rows=quota.CHUNK_ROWS):
     pol = spark.createDataFrame([("t1", ["csv"], 10, 8, 10, 0, 0), ("t2", ["csv"], 2, 100, 1000, 1, 0)], FILE_POLICY)
-    out = A.admit_files(spark.createDataFrame(requests, REQUESTS), pol, limit).collect()
+    out = A.admit_files(spark.createDataFrame(requests, REQUESTS), pol, chunk_rows).collect()
     return {r.request_id: (r.status, r.reason, r.files_after, r.bytes_after) for r in out}
 
 
-@pytest.mark.parametrize("limit", [A.LOCAL_FOLD_ROWS, 0])
-def test_quota_is_a_fold_not_a_running_sum(spark, limit):
-    got = _admit(spark, [(1, 10, "t1", "a.csv", 6), (2, 20, "t1", "b.csv", 7), (3, 30, "t1", "c.csv", 3)], limit)
+@pytest.mark.parametrize("chunk_rows", [quota.CHUNK_ROWS, 1])
+def test_quota_is_a_fold_not_a_running_sum(spark, chunk_rows):
+    got = _admit(spark, [(1, 10, "t1", "a.csv", 6), (2, 20, "t1", "b.csv", 7), (3, 30, "t1", "c.csv", 3)], chunk_rows)
     assert got == {1: (201, "ok", 1, 6), 2: (405, "quota", 1, 6), 3: (201, "ok", 2, 9)}
 
 
@@ -50,16 +52,32 @@ def test_first_failing_check_wins(spark):
     assert got[7] == (400, "missing_envelope", None, None)
 
 
-@pytest.mark.parametrize("limit", [A.LOCAL_FOLD_ROWS, 0])
-def test_file_count_cap(spark, limit):
-    got = _admit(spark, [(i, i, "t2", "a.csv", 1) for i in range(1, 5)], limit)
+@pytest.mark.parametrize("chunk_rows", [quota.CHUNK_ROWS, 1])
+def test_file_count_cap(spark, chunk_rows):
+    got = _admit(spark, [(i, i, "t2", "a.csv", 1) for i in range(1, 5)], chunk_rows)
     assert got[1] == (201, "ok", 2, 1)
     assert all(got[i][:2] == (405, "file_count") for i in (2, 3, 4))
 
 
-def test_fold_rounds_match_local_fold(spark):
-    rows = [(i, i * 10, "t1", "a.csv", s) for i, s in enumerate([3, 4, 2, 5, 1, 1, 0, 2, 1, 6], 1)]
-    assert _admit(spark, rows, 0) == _admit(spark, rows, A.LOCAL_FOLD_ROWS)
+@pytest.mark.parametrize("most_n,most_b", [(None, 5_000), (40, 100_000), (None, 0), (25, 900), (None, -1)])
+def test_fold_over_many_chunks(spark, most_n, most_b):
+    """Made-up sizes from zero to long, a hot tenant, and a few that give bytes back."""
+    rng = random.Random(most_b)
+    rows = [("hot" if i % 3 else f"t{i % 5}", i // 4, i, rng.choice([0, 1, 2, 9, 60, 300, 2_000, rng.randrange(500)]),
+             rng.random() < 0.9) for i in range(600)]
+    rows += [("refund", i, i, rng.choice([400, 30, -100]), True) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, at long, id long, size long, eligible boolean").select(
+        "*", F.lit(3).cast("long").alias("_open_n"), F.lit(7).cast("long").alias("_open_b"),
+        F.lit(most_n).cast("long").alias("_max_n"), F.lit(most_b).cast("long").alias("_max_b"))
+    exp, state = {}, {}
+    for k, at, i, size, eligible in sorted(rows):
+        n, b = state.get(k, (3, 7))
+        ok = eligible and (most_n is None or n < most_n) and b + size <= most_b
+        state[k] = (n + ok, b + size * ok)
+        exp[k, i] = (ok, *state[k])
+    got = {(r.k, r.id): (r.accepted, r.count_after, r.bytes_after)
+           for r in quota.quota_fold(df, "k", ["at", "id"], chunk_rows=40).collect()}
+    assert got == exp
 
 
 def test_running_sums_cross_chunks(spark):
