@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetlake.llm.numbering import stored
 from fleetlake.llm.text import ascii_lower
 
 END = "\r\n\r\n"
 INDEX = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
          "payload_bytes long, payload_digest string")
 ROWS = 10_000  # index rows in a batch
+RANGE_ROWS = 200_000  # index rows that one task merges
 
 
 @F.pandas_udf(StringType())
@@ -163,13 +165,14 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """The capture history of archives: one row per record, globally ordered by
     URL key, time and page. An empty folder of archives gives no rows.
 
-    Every reading task sorts its own run; runs are cut at common key ranges, and
-    one task per range merges the slices.
+    Every reading task sorts its own run, and the runs are written to the shared folder.
+    They are cut at common bounds into ranges of about ``RANGE_ROWS`` rows, whatever the
+    size of the archives, and one task per range merges the slices of all runs.
     """
     text = spark.read.option("lineSep", END).text(path)
     found = text.mapInPandas(_index, INDEX.split(", ", 1)[1]).withColumn("url_key", url_key(F.col("url")))
     order = ["url_key", "captured_at", "page_id"]
-    runs = found.withColumn("run", F.spark_partition_id()).sortWithinPartitions(*order)
     columns = [c.split()[0] for c in INDEX.split(", ")]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return runs.select(*columns, "run").repartitionByRange(parts, *order).mapInPandas(_merge, INDEX)
+    runs = stored(found.select(*columns, F.spark_partition_id().alias("run")).sortWithinPartitions(*order), "runs")
+    # The run is part of the bounds, so many equal captures don't all fall into one range.
+    return runs.repartitionByRange(runs.count() // RANGE_ROWS + 1, *order, "run").mapInPandas(_merge, INDEX)

@@ -128,6 +128,17 @@ def test_warc_round_trip(spark, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_captures_merged_in_many_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_ROWS", 20)
+    pages = [(i % 150, f"http://h{i % 7}.org/{i % 11}", f"page {i % 13}") for i in range(300)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+    warc.write_archives(df, str(tmp_path / "w"), F.timestamp_seconds(F.col("page_id") % 3))
+    got = warc.read_captures(spark, str(tmp_path / "w"))
+    assert got.rdd.getNumPartitions() > 10
+    keys = [(r["url_key"], r["captured_at"], r["page_id"]) for r in got.collect()]
+    assert keys == sorted(keys) and sorted(k[2] for k in keys) == sorted(p[0] for p in pages)
+
+
 def test_merge_of_runs():
     runs = [sorted(random.Random(k).choices(range(99), k=k)) for k in range(9)]
     assert list(warc.merge_runs([iter(r) for r in runs])) == sorted(sum(runs, []))
