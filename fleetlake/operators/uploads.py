@@ -17,6 +17,7 @@ from fleetlake.sources import staged as S
 from fleetlake.sources.policies import read_policy_document, write_policy_document
 from fleetlake.tables import (
     SENSOR_KEY, SENSOR_STORE_COLUMNS, SENSOR_STORE_SCHEMA, TRACE_KEY, TRACE_STORE_COLUMNS, TRACE_STORE_SCHEMA,
+    read_by_tenant,
 )
 
 TRACE_BUCKETS = 64
@@ -110,7 +111,7 @@ def run_uploads(spark: SparkSession, root: str, run: str, requests: DataFrame, f
     """Admit and load a batch of uploads. Policies and usage come from the document
     that the run before saved, and the new usage is saved for the next run.
 
-    Stores, quarantine, load log, run report and document change together, when the
+    Decisions, stores, quarantine, load log, run report and document change together, when the
     run commits. A run that has committed under this name is not repeated; the result
     tells whether it ran now. ``transforms`` has functions by tenant for rows to store.
     """
@@ -118,8 +119,11 @@ def run_uploads(spark: SparkSession, root: str, run: str, requests: DataFrame, f
         return False
     policies = read_policy_document(spark, V.current_parts(spark, root, "policies")["all"], policy_schema).checkpoint()
     decisions = admit_files(requests, policies).checkpoint()
-    routed = route_uploads(decisions).where(F.col("route").isin(*ROUTES)).checkpoint()
-    changes, loads = [], None
+    routes = route_uploads(decisions).checkpoint()
+    routed = routes.where(F.col("route").isin(*ROUTES))
+    told = decisions.select("request_id", "tenant_id", "status", "reason").join(
+        routes.select("request_id", "file_path", "route"), "request_id", "left")
+    changes, loads = [V.write_part(told, root, "decisions", run)], None
     start = time.time()
     if routed.take(1):
         sensor, trace = scan_routed(routed, files, lines)
@@ -134,8 +138,8 @@ def run_uploads(spark: SparkSession, root: str, run: str, requests: DataFrame, f
         rows = sensor.select(*seen).unionByName(trace.select(*seen))
         bad = rows.where(~F.col("accepted")).join(lines.select("file_path", "line_no", "line"), ["file_path", "line_no"])
         changes.append(V.write_part(bad.select("tenant_id", "file_path", "line_no", "line", "reason"), root, "quarantine", run))
-        changes.append(V.write_part(file_loads(routed, rows, start), root, "file_loads", run))
-        loads = spark.read.parquet(changes[-1][2]).groupBy("tenant_id").agg(
+        changes.append(V.write_part(file_loads(routed, rows, start), root, "file_loads", run, ("tenant_id",)))
+        loads = read_by_tenant(spark, changes[-1][2]).groupBy("tenant_id").agg(
             F.sum("rows_ingested").alias("rows_ingested"), F.max("load_s").alias("load_s"))
 
     asked = requests.groupBy("tenant_id").agg(F.count("*").alias("requests"))

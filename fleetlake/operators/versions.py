@@ -48,10 +48,11 @@ def read_parts(spark: SparkSession, schema: StructType, paths: list[str]) -> Dat
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def write_part(df: DataFrame, root: str, table: str, part: str) -> tuple[str, str, str]:
-    """Write a whole part, such as a run's own log, and return its change."""
+def write_part(df: DataFrame, root: str, table: str, part: str, by: tuple[str, ...] = ()) -> tuple[str, str, str]:
+    """Write a whole part, such as a run's own log, and return its change. ``by`` names
+    columns that get folders of their own."""
     path = f"{root}/{table}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return table, part, path
 
 

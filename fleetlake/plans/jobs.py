@@ -4,107 +4,52 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.operators import export as EX
-from fleetlake.operators import routing as RT
 from fleetlake.operators import scoring as SC
 from fleetlake.operators import uploads as UP
-from fleetlake.operators import upsert as U
-from fleetlake.operators.admission import admit_files
-from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.operators.versions import current_parts
-from fleetlake.plans import files as QF
-from fleetlake.plans.admission import tenant_usage_from
 from fleetlake.plans.messages import device_window_report
 from fleetlake.session import ensure_utc, scratch_path, shared_dir
-from fleetlake.sources import staged as S
-from fleetlake.tables import SENSOR_STORE_COLUMNS, TRACE_STORE_COLUMNS, read_by_tenant, read_table
+from fleetlake.tables import read_by_tenant, read_table
 
 INGEST_COLUMNS = ["request_id", "status", "reason", "file_path", "route", "rows_total", "rows_ingested",
                   "rows_failed"]
 
 
-# Store layout: tenant, then a finer partition so a merge rewrites only the
-# folders its new rows touch (a day of readings; a hash bucket of trace apps).
-def sensor_partitions() -> dict:
-    return {"day": F.to_date("readable_time")}
-
-
-def trace_partitions(buckets: int = 64) -> dict:
-    return {"app_bucket": F.pmod(F.xxhash64("app"), F.lit(buckets))}
-
-
-def _store_or_seed(spark: SparkSession, path: str, seed: DataFrame, parts: dict) -> None:
-    """Create the partitioned store from ``seed`` if it does not exist."""
-    try:
-        spark.read.parquet(path).limit(1).count()
-    except AnalysisException:
-        seed.withColumns(parts).write.partitionBy("tenant_id", *parts).parquet(path)
-
-
-def _upsert_touched(spark: SparkSession, store_path: str, new: DataFrame, merge, columns: list[str],
-                    staging: str, parts: dict) -> None:
-    """Rewrite only the (tenant, partition) folders that have new rows
-    (dynamic partition overwrite), through a staging copy so no job
-    overwrites what it reads. The semi join on partition columns lets Spark
-    prune the store scan to the touched folders."""
-    keys = ["tenant_id", *parts]
-    touched = bounded_broadcast(new.withColumns(parts).select(*keys).distinct())
-    current = read_by_tenant(spark, store_path).join(touched, keys, "left_semi").select(*columns)
-    merge(current, new).withColumns(parts).write.mode("overwrite").partitionBy(*keys).parquet(staging)
-    (read_by_tenant(spark, staging).select(*columns, *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(store_path))
-
-
-def run_batch_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Admit uploads in arrival order, load accepted files into the tenant
-    stores by route, quarantine bad rows, append per-file reports and write
-    the usage to open the next run with. Returns one row per request."""
+def _open_run(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame, StructType]:
+    """Requests, staged files and lines, and the columns of a policy; opens the stores."""
     ensure_utc(spark)
     shared_dir(spark)
-    requests = read_table(spark, tables_dir, "upload_requests")
-    file_policies = read_table(spark, tables_dir, "file_policies")
-    files = read_table(spark, tables_dir, "staged_files")
-    lines = read_table(spark, tables_dir, "staged_lines")
-    decisions = admit_files(requests, file_policies).checkpoint()
-    routed = RT.route_uploads(decisions).checkpoint()
-    sensor_path, trace_path = f"{out_dir}/sensor_store", f"{out_dir}/trace_store"
-    _store_or_seed(spark, sensor_path, read_table(spark, tables_dir, "sensor_store").select(*SENSOR_STORE_COLUMNS),
-                   sensor_partitions())
-    _store_or_seed(spark, trace_path, read_table(spark, tables_dir, "trace_store").select(*TRACE_STORE_COLUMNS),
-                   trace_partitions())
-    new_sensor = QF.new_sensor_rows(spark, tables_dir, routed)
-    new_trace = QF.new_trace_rows(spark, tables_dir, routed)
-    staging = scratch_path(spark, "ingest-staging")
-    _upsert_touched(spark, sensor_path, new_sensor, U.sensor_merge, SENSOR_STORE_COLUMNS, f"{staging}/sensor",
-                    sensor_partitions())
-    _upsert_touched(spark, trace_path, new_trace, U.trace_merge, TRACE_STORE_COLUMNS, f"{staging}/trace",
-                    trace_partitions())
-    scans = [S.csv_sensor_scan(files, lines).withColumn("route", F.lit("sensor_csv")),
-             S.json_lines_scan(files, lines).withColumn("route", F.lit("sensor_json")),
-             S.trace_text_scan(files, lines).withColumn("route", F.lit("trace_txt"))]
-    sel = routed.select("file_path", "route", "tenant_id")
-    rows = None
-    for scan in scans:
-        part = scan.select("file_path", "line_no", "route", "accepted", "reason").join(sel, ["file_path", "route"])
-        rows = part if rows is None else rows.unionByName(part)
-    rows = rows.checkpoint()
-    bad = rows.where(~F.col("accepted")).join(lines, ["file_path", "line_no"])
-    bad.select("tenant_id", "file_path", "line_no", "line", "reason").write.mode("append").partitionBy(
-        "tenant_id").parquet(f"{out_dir}/quarantine")
-    report = QF.RP.file_ingest_report(routed, rows.select("file_path", "accepted"), files)
-    report.write.mode("append").partitionBy("tenant_id").parquet(f"{out_dir}/ingest_reports")
-    usage = tenant_usage_from(decisions, decisions.limit(0).select(
-        "tenant_id", F.lit(0).cast("long").alias("size"), "status"), file_policies,
-        read_table(spark, tables_dir, "stream_policies").limit(0)).where(F.col("channel") == "file")
-    usage.write.mode("overwrite").parquet(f"{out_dir}/tenant_usage")
-    counts = report.select("request_id", "rows_total", "rows_ingested", "rows_failed")
-    out = decisions.select("request_id", "status", "reason").join(
-        routed.select("request_id", "file_path", "route"), "request_id", "left").join(counts, "request_id", "left")
-    return out.select(*INGEST_COLUMNS)
+    policies = read_table(spark, tables_dir, "file_policies")
+    UP.create_stores(spark, root, read_table(spark, tables_dir, "sensor_store"),
+                     read_table(spark, tables_dir, "trace_store"), policies)
+    return (*[read_table(spark, tables_dir, t) for t in ("upload_requests", "staged_files", "staged_lines")],
+            policies.schema)
+
+
+def run_batch_file_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Run the file ingest for all uploads of ``tables_dir`` as one batch (see
+    ``uploads.run_uploads``). Returns one row per request.
+
+    A batch is known by the checksum of its requests: repeating it in the same folder
+    changes nothing, and another one goes on from the usage that it left.
+    """
+    requests, files, lines, policy_schema = _open_run(spark, tables_dir, root)
+    mark = F.sum(F.xxhash64(*requests.columns).cast("decimal(20,0)"))
+    run = "batch {} {}".format(*requests.agg(F.count("*"), mark).first())
+    UP.run_uploads(spark, root, run, requests, files, lines, policy_schema)
+    decisions = spark.read.parquet(current_parts(spark, root, "decisions")[run])
+    loads = current_parts(spark, root, "file_loads")
+    if run not in loads:
+        counts = [F.lit(None).cast("long").alias(c) for c in INGEST_COLUMNS[-3:]]
+        return decisions.select(*INGEST_COLUMNS[:-3], *counts)
+    counts = read_by_tenant(spark, loads[run]).select(
+        "request_id", "rows_total", "rows_ingested", (F.col("rows_total") - F.col("rows_ingested")).alias("rows_failed"))
+    return decisions.join(counts, "request_id", "left").select(*INGEST_COLUMNS)
 
 
 def batch_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,18 +60,12 @@ def batch_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_daily_uploads(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Run the file ingest once for each UTC day that has uploads, in order. Days that
     have been run in this folder are left alone. One row per day and tenant."""
-    ensure_utc(spark)
-    shared_dir(spark)
-    policies = read_table(spark, tables_dir, "file_policies")
-    requests = read_table(spark, tables_dir, "upload_requests")
-    files, lines = read_table(spark, tables_dir, "staged_files"), read_table(spark, tables_dir, "staged_lines")
-    UP.create_stores(spark, root, read_table(spark, tables_dir, "sensor_store"),
-                     read_table(spark, tables_dir, "trace_store"), policies)
+    requests, files, lines, policy_schema = _open_run(spark, tables_dir, root)
     day_ns = 86_400 * 10**9
     days = requests.select(F.expr(f"receive_ns div {day_ns}").alias("day")).distinct().orderBy("day").collect()
     for (day,) in days:
         own = requests.where((F.col("receive_ns") >= day * day_ns) & (F.col("receive_ns") < (day + 1) * day_ns))
-        UP.run_uploads(spark, root, str(date(1970, 1, 1) + timedelta(day)), own, files, lines, policies.schema)
+        UP.run_uploads(spark, root, str(date(1970, 1, 1) + timedelta(day)), own, files, lines, policy_schema)
     runs = spark.read.parquet(*current_parts(spark, root, "runs").values())
     return runs.withColumnRenamed("run", "run_day")
 
@@ -159,9 +98,6 @@ def score_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.score_reports(device_window_report(spark, tables_dir))
 
 
-
-
-
 # Reference SQL (DuckDB dialect): positions of sensor rows within their tenant.
 CLUSTERED_POSITIONS_SQL = """
 SELECT tenant_id, dev_id, readable_time,

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 import bruteforce as B
+from fleetlake.operators import uploads as UP
+from fleetlake.plans import admission as QA
 from fleetlake.plans import files as QF
 from fleetlake.plans import jobs as QJ
 
@@ -89,17 +91,25 @@ def test_sensor_merge_last_write_wins(spark, sf001):
 
 
 def test_batch_ingest_writes_the_merged_store(spark, sf0001, tmp_path):
-    report = QJ.run_batch_file_ingest(spark, sf0001, str(tmp_path / "run")).toPandas()
-    assert len(report) == spark.read.parquet(f"{sf0001}/upload_requests.parquet").count()
-    written = spark.read.parquet(str(tmp_path / "run" / "sensor_store"))
-    expected = QF.sensor_upsert(spark, sf0001)
-    cols = expected.columns
-    assert written.select(*cols).exceptAll(expected).count() == 0
-    assert expected.exceptAll(written.select(*cols)).count() == 0
-    # Rerunning the same batch leaves the store unchanged.
-    QJ.run_batch_file_ingest(spark, sf0001, str(tmp_path / "run"))
-    again = spark.read.parquet(str(tmp_path / "run" / "sensor_store")).select(*cols)
-    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+    root = str(tmp_path / "run")
+    report = QJ.run_batch_file_ingest(spark, sf0001, root).toPandas().set_index("request_id")
+    decided = QA.admit_files(spark, sf0001).toPandas().set_index("request_id")
+    assert report["reason"].to_dict() == decided["reason"].to_dict()
+    counts = QF.file_ingest_report(spark, sf0001).toPandas().set_index("request_id")
+    loaded = report[report["rows_total"].notna()]
+    for c in ["file_path", "rows_total", "rows_ingested", "rows_failed"]:
+        assert loaded[c].to_dict() == counts[c].to_dict()
+
+    def check_stores():
+        for table, expected in [("sensor_store", QF.sensor_upsert), ("trace_store", QF.trace_upsert)]:
+            exp, got = expected(spark, sf0001), UP.read_store(spark, root, table)
+            assert got.select(*exp.columns).exceptAll(exp).count() == 0 == exp.exceptAll(got.select(*exp.columns)).count()
+
+    check_stores()
+    # Rerunning the same batch leaves the stores unchanged.
+    again = QJ.run_batch_file_ingest(spark, sf0001, root).toPandas().set_index("request_id")
+    assert again.sort_index().equals(report.sort_index())
+    check_stores()
 
 
 def test_upsert_audit(spark, sf001):
