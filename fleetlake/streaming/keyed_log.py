@@ -5,6 +5,9 @@ partition ``batch_id=N`` under the tenant's folder, replacing that partition
 if the batch is replayed after a failure. Readers keep, per key, the row of
 the highest batch id. A replayed micro-batch therefore changes nothing, and
 no batch ever reads and rewrites the files it depends on.
+
+A result that every micro-batch writes whole is kept in a ring of folders instead, so
+its size does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -21,6 +24,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[s
      .partitionBy(*partition_cols, "batch_id").parquet(path))
 
 
+def write_whole(df: DataFrame, path: str, batch_id: int, versions: int = 5) -> None:
+    """Keep the last ``versions`` results per tenant: batch N takes the folder that batch
+    N - versions had. A reader may thus take as long as ``versions - 1`` batches, and a
+    batch that fails halfway leaves the result before it whole."""
+    out = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "version": F.lit(batch_id % versions)})
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tenant_id", "version").parquet(path))
+
+
+def read_whole(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Each tenant's last whole result."""
+    df = read_by_tenant(spark, path)
+    last = df.groupBy("tenant_id").agg(F.max("batch_id").alias("batch_id"))
+    return df.join(last, ["tenant_id", "batch_id"], "left_semi").select(*columns)
+
+
 def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
                 before: int | None = None) -> DataFrame:
     """One row per key: the row of the latest batch, or of the latest one whose

@@ -15,6 +15,8 @@ committed offsets. Results go to a keyed batch log (``keyed_log``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,27 +42,34 @@ def tenant_report_stream(records: DataFrame, stream_policies: DataFrame, latenes
 def start_tenant_report(spark: SparkSession, topic: str, stream_policies: DataFrame, source: str,
                         out_path: str, checkpoint: str, mode: str = "complete", fmt: str = "parquet",
                         lateness: str | None = "60 seconds", trigger: dict | None = None,
-                        source_options: dict | None = None) -> StreamingQuery:
+                        source_options: dict | None = None,
+                        sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the report query of the tenant whose topic is ``topic``.
 
+    Results are stored under ``out_path``, or given to ``sink`` with the number of the
+    micro-batch, for example to print them: ``lambda report, batch: report.show()``.
+
     ``trigger`` defaults to one micro-batch per minute; ``{'availableNow':
     True}`` processes what is there and stops (backfill, tests)."""
     records = read_topics(spark, [topic], source, fmt, source_options)
     policies = stream_policies.where(F.col("topic") == topic)
     report = tenant_report_stream(records, policies, lateness)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch.select(*REPORT_COLUMNS), out_path, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write = keyed_log.write_whole if mode == "complete" else keyed_log.write_batch
+        write(batch.select(*REPORT_COLUMNS), out_path, batch_id)
 
-    writer = (report.writeStream.outputMode(mode).foreachBatch(sink)
+    writer = (report.writeStream.outputMode(mode).foreachBatch(sink or store)
               .option("checkpointLocation", checkpoint).queryName(f"window_report_{topic}_{mode}"))
     writer = writer.trigger(**(trigger or {"processingTime": "60 seconds"}))
     return writer.start()
 
 
 def read_report(spark: SparkSession, out_path: str, mode: str) -> DataFrame:
-    """Final report of a run: latest row per key, or every emitted row in
-    append mode."""
+    """Final report of a run: the last whole one in complete mode, the latest row
+    per key in update mode, or every emitted row in append mode."""
+    if mode == "complete":
+        return keyed_log.read_whole(spark, out_path, REPORT_COLUMNS)
     if mode == "append":
         return keyed_log.read_all(spark, out_path, REPORT_COLUMNS)
     return keyed_log.read_latest(spark, out_path, REPORT_KEY, REPORT_COLUMNS)

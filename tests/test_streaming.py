@@ -1,9 +1,19 @@
 """Streams equal batch: the restarted complete-mode report and the admission
 ledger, over arrival slices replayed with a stop and restart after each."""
 
+from pyspark.sql import functions as F
+
+from fleetlake.operators import windows as W
+from fleetlake.operators.windows import REPORT_COLUMNS
 from fleetlake.plans import admission as QA
 from fleetlake.plans import messages as QM
 from fleetlake.plans import streams as QS
+from fleetlake.sources import messages as M
+from fleetlake.sources.messages import distinct_records
+from fleetlake.streaming import keyed_log
+from fleetlake.streaming.topics import stage_topic_log
+from fleetlake.streaming.window_report import read_report, start_tenant_report
+from fleetlake.tables import read_table
 from helpers import assert_frames_match
 
 KEY = ["tenant_id", "dev_id", "window_start"]
@@ -15,6 +25,39 @@ def test_restarted_report_equals_batch(spark, sf0001):
     assert_frames_match(got, exp, KEY, rel=1e-9)
 
 
+def test_rows_behind_the_watermark_are_dropped_in_update_mode_only(spark, sf0001, tmp_path):
+    records = distinct_records(read_table(spark, sf0001, "telemetry_messages").where("topic = 'client1'"))
+    policies = read_table(spark, sf0001, "stream_policies")
+    report = W.minute_report(M.readings(M.decode_sensor_records(records, policies)))
+    middle = report.agg(F.percentile_approx("window_start", 0.5)).first()[0]
+    times = M.readings(M.decode_sensor_records(records, policies)).select("partition", "offset", "readable_time")
+    timed = records.join(times, ["partition", "offset"])
+    source, seen = str(tmp_path / "topics"), []
+    for part in [timed.where(F.col("readable_time") >= middle), timed.where(F.col("readable_time") < middle)]:
+        stage_topic_log(part.select(*records.columns), source)
+        for mode in ["complete", "update"]:
+            for sink in [None, lambda batch, _: seen.append(batch.count())]:
+                start_tenant_report(spark, "client1", policies, source, str(tmp_path / mode),
+                                    str(tmp_path / f"{mode}-{sink is None}"), mode, trigger={"availableNow": True},
+                                    sink=sink).awaitTermination()
+    exp = report.select(*REPORT_COLUMNS).toPandas()
+    late = exp["window_start"] < middle
+    assert late.any() and not late.all()
+    assert_frames_match(read_report(spark, str(tmp_path / "complete"), "complete").toPandas(), exp, KEY, rel=1e-9)
+    assert_frames_match(read_report(spark, str(tmp_path / "update"), "update").toPandas(), exp[~late], KEY, rel=1e-9)
+    assert max(seen) == len(exp)
+
+
+def test_whole_results_take_the_place_of_old_ones(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for batch in [0, 1, 2, 3, 3, 4]:  # batch 3 is replayed
+        rows = [("07", i, batch) for i in range(batch + 1)]
+        keyed_log.write_whole(spark.createDataFrame(rows, "tenant_id string, k int, v int"), path, batch, versions=2)
+    assert {r.batch_id for r in spark.read.parquet(path).select("batch_id").collect()} == {3, 4}
+    got = keyed_log.read_whole(spark, path, ["tenant_id", "k", "v"]).collect()
+    assert sorted(map(tuple, got)) == [("07", i, 4) for i in range(5)]
+
+
 def test_upserted_reports_equal_batch(spark, sf0001):
     got = QS.store_window_reports(spark, sf0001).toPandas()
     exp = QM.device_window_report(spark, sf0001).toPandas()
