@@ -10,6 +10,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+
 import plain
 from fleetlake.llm import (
     bpe, decontaminate, license_scan, quality_model, quality_rules, sharding, simhash, suffix_dedup, url_filter, warc,
@@ -205,3 +207,32 @@ def test_license_headers_and_full_texts():
     twice = "MIT License Copyright (c) 2020 A. Person " + full["MIT"].replace("free of charge", "at no cost")
     assert names(twice + twice) == ["MIT", "MIT"]
     assert names(full["MIT"][:500]) == [] and names("Released under the Example License.") == []
+
+
+def test_empty_tables_give_no_rows(spark, docs, tmp_path):
+    none, pages = docs.limit(0), spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"), F.timestamp_seconds(F.lit(0)))
+    for result in [quality_rules.keep_passing(none), simhash.keep_one_each(none), suffix_dedup.remove_repeats(none),
+                   warc.read_captures(spark, str(tmp_path / "w")), url_filter.judge_urls(pages, [])]:
+        assert result.count() == 0
+
+
+def test_stages_of_the_pipeline(spark, docs, tmp_path):
+    """Each stage keeps the columns and takes rows like those of ``docs`` and none."""
+    items = spark.createDataFrame([("b1", made_up_rows()[12][1]), ("b2", None)], "item_id string, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        left = stage(spark, docs, str(tmp_path))
+        kept[name] = [r.asDict() for r in left.collect()]
+        if name != "token ids":
+            assert left.columns == docs.columns
+    ids = {name: [r["doc_id"] for r in rows] for name, rows in kept.items()}
+    assert 1 not in ids["quality rules"] and 9 not in ids["quality rules"] and 13 in ids["quality rules"]
+    assert ids["near duplicates"].count(5) == 1
+    given = {r[1]: r[4] for r in made_up_rows()}
+    for row in kept["repeated passages"]:
+        assert row["n_chars"] == given[row["text"]] if row["text"] in given else len(row["text"])
+    assert 12 not in ids["benchmark passages"] and 13 in ids["benchmark passages"]
+    assert len(ids["token ids"]) == docs.count() and all(r["restored"] for r in kept["token ids"])
