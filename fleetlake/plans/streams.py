@@ -82,15 +82,12 @@ def store_window_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_admission(spark: SparkSession, tables_dir: str, slices: int = SLICES) -> DataFrame:
-    """Admission of the replayed topics with the usage ledger in state."""
+    """Admission of the replayed topics, each tenant's usage carried in the checkpoint."""
     base, records, policies = _prepare(spark, tables_dir, "stream-admission")
-    topics = sorted(r["topic"] for r in policies.select("topic").collect())
-    all_topics = sorted(r["topic"] for r in records.select("topic").distinct().collect())
     source, out = f"{base}/topics", f"{base}/decisions"
     for part in arrival_slices(records, slices):
         stage_topic_log(part, source)
-        q = SA.start_admission(spark, sorted(set(topics) | set(all_topics)), policies, source, out,
-                               f"{base}/checkpoint", trigger=ONCE)
+        q = SA.start_admission(spark, None, policies, source, out, f"{base}/checkpoint", trigger=ONCE)
         q.awaitTermination()
     return spark.read.parquet(out).select(*DECISION_COLUMNS)
 
@@ -99,11 +96,10 @@ def run_message_ingest(spark: SparkSession, tables_dir: str, slices: int = SLICE
                        transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> tuple[str, DataFrame]:
     """Ingest the replayed topics; the job's folder and the final sensor store."""
     base, records, policies = _prepare(spark, tables_dir, "message-ingest")
-    all_topics = sorted(r["topic"] for r in records.select("topic").distinct().collect())
     source, out = f"{base}/topics", f"{base}/out"
     for part in arrival_slices(records, slices):
         stage_topic_log(part, source)
-        q = SI.start_message_ingest(spark, read_topics(spark, all_topics, source), policies, out,
+        q = SI.start_message_ingest(spark, read_topics(spark, None, source), policies, out,
                                     f"{base}/checkpoint", trigger=ONCE, transforms=transforms)
         q.awaitTermination()
     stored = read_table(spark, tables_dir, "sensor_store").select(*SENSOR_STORE_COLUMNS)

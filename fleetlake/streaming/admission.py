@@ -1,105 +1,63 @@
-"""Admission of the live record stream with a per-tenant ledger in state.
-
-Stateless checks (envelope, tenant, size, throttle) are columns. The quota
-check needs the tenant's running usage: ``applyInPandasWithState`` keeps it
-per tenant in the checkpointed state store, so it carries across
-micro-batches and restarts, and a restarted query never decides a committed
-record again. Within a micro-batch a tenant's records are folded in arrival
-order; the micro-batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``)
-bounds what one task holds.
+"""Admission of the live record stream with each tenant's usage carried along.
+
+Every micro-batch is decided by the batch operator, which cuts a tenant's records into
+chunks of bounded size, so one tenant's burst spreads over many tasks. What the next
+micro-batch needs is small: bytes used per tenant and the last offset decided per topic
+partition. Both are kept in the query's checkpoint folder, one version per micro-batch.
+A batch that is replayed after a failure starts from the version before it and replaces
+its own decisions, so it changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetlake.operators.admission import DECISION_COLUMNS, MESSAGE_ORDER, message_size
+from fleetlake.operators import admission as A
 from fleetlake.operators.joins import bounded_broadcast
+from fleetlake.streaming import keyed_log
 from fleetlake.streaming.topics import read_topics
 
-DECISION_SCHEMA = ("topic string, partition int, offset long, tenant_id string, size long, status int, "
-                   "reason string, used_after long")
-STATE_SCHEMA = "used long"
-
-
-def classify(records: DataFrame, stream_policies: DataFrame, measure: str = "bytes") -> DataFrame:
-    """Stateless part of the decision, with the policy columns the ledger needs."""
-    pol = bounded_broadcast(stream_policies.select(
-        "topic", "tenant_id", "max_data_size", "max_memory_size", "uploaded_data_size",
-        (F.col("average_ingestion_time") > F.col("max_ingest_speed_bs")).alias("throttled"),
-        F.lit(True).alias("known")))
-    j = records.select("topic", "partition", "offset", "timestamp", "value").join(pol, "topic", "left")
-    size = message_size(F.col("value"), measure)
-    missing = F.col("value").isNull()
-    bad = (~missing & size.isNull()) if measure == "fields" else F.lit(False)
-    status = (F.when(missing | bad, 400).when(F.col("known").isNull(), 403)
-              .when(size > F.col("max_data_size"), 405))
-    reason = (F.when(missing, "missing_envelope").when(bad, "bad_payload")
-              .when(F.col("known").isNull(), "unknown_tenant").when(size > F.col("max_data_size"), "size"))
-    return j.select("topic", "partition", "offset", "timestamp", "tenant_id", size.alias("size"),
-                    status.alias("pre_status"), reason.alias("pre_reason"), "max_memory_size",
-                    "uploaded_data_size", "throttled")
-
 
-def admission_stream(records: DataFrame, stream_policies: DataFrame, measure: str = "bytes") -> DataFrame:
-    """Streaming decisions, equal to batch admission when micro-batches
-    arrive in arrival order.
-
-    The ledger function is defined here so that it is shipped to the Python
-    workers with the query rather than imported there."""
-    def ledger(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(MESSAGE_ORDER, kind="mergesort")
-        used = int(state.get[0]) if state.exists else int(pdf["uploaded_data_size"].iloc[0])
-        cap = int(pdf["max_memory_size"].iloc[0])
-        throttled = bool(pdf["throttled"].iloc[0])
-        status, reason, after = [], [], []
-        for pre_s, pre_r, size in zip(pdf["pre_status"], pdf["pre_reason"], pdf["size"]):
-            if not pd.isna(pre_s):
-                status.append(int(pre_s))
-                reason.append(pre_r)
-                after.append(used if int(pre_s) == 405 else None)
-                continue
-            size = int(size)
-            if used + size > cap:
-                status.append(405)
-                reason.append("quota")
-            elif throttled:
-                status.append(405)
-                reason.append("throttle")
-            else:
-                used += size
-                status.append(201)
-                reason.append("ok")
-            after.append(used)
-        state.update((used,))
-        out = pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
-                            "tenant_id": pdf["tenant_id"], "size": pdf["size"], "status": status,
-                            "reason": reason, "used_after": pd.array(after, dtype="Int64")})
-        yield out
-
-    c = classify(records, stream_policies, measure)
-    unknown = c.where(F.col("tenant_id").isNull()).select(
-        "topic", "partition", "offset", "tenant_id", "size", F.col("pre_status").cast("int").alias("status"),
-        F.col("pre_reason").alias("reason"), F.lit(None).cast("long").alias("used_after"))
-    known = c.where(F.col("tenant_id").isNotNull())
-    decided = known.groupBy("tenant_id").applyInPandasWithState(
-        ledger, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return decided.unionByName(unknown).select(*DECISION_COLUMNS)
-
-
-def start_admission(spark: SparkSession, topics: list[str], stream_policies: DataFrame, source: str,
+def admit_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str, state: str,
+                chunk_rows: int = A.CHUNK_ROWS) -> None:
+    """Append one micro-batch's decisions to ``out`` and save the usage after it.
+
+    Offsets rise within a topic partition, so a record at or below the last one decided
+    there has been delivered again and is left out. A record that comes after later ones
+    were decided is decided with the usage so far.
+    """
+    spark, policies = batch.sparkSession, stream_policies
+    records = batch.select("topic", "partition", "offset", "timestamp", "value")
+    decided = None
+    if batch_id:
+        used = spark.read.parquet(f"{state}/usage/batch_id={batch_id - 1}")
+        policies = stream_policies.join(used, "tenant_id", "left").withColumn(
+            "uploaded_data_size", F.coalesce("used", "uploaded_data_size")).drop("used")
+        decided = spark.read.parquet(f"{state}/decided/batch_id={batch_id - 1}")
+        records = records.join(bounded_broadcast(decided), ["topic", "partition"], "left").where(
+            F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last")
+    decisions = A.admit_messages(records, policies, chunk_rows=chunk_rows).checkpoint()
+    keyed_log.write_batch(decisions.select(*A.DECISION_COLUMNS), out, batch_id, ())
+    after = decisions.where(F.col("used_after").isNotNull()).groupBy("tenant_id").agg(
+        F.max_by("used_after", F.struct(*A.MESSAGE_ORDER)).alias("after"))
+    usage = policies.join(after, "tenant_id", "left").select(
+        "tenant_id", F.coalesce("after", "uploaded_data_size").alias("used"))
+    last = decisions.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+    if decided is not None:
+        last = last.unionByName(decided).groupBy("topic", "partition").agg(F.max("last").alias("last"))
+    keyed_log.write_batch(usage, f"{state}/usage", batch_id, ())
+    keyed_log.write_batch(last, f"{state}/decided", batch_id, ())
+
+
+def start_admission(spark: SparkSession, topics: list[str] | None, stream_policies: DataFrame, source: str,
                     out_path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None,
                     source_options: dict | None = None) -> StreamingQuery:
-    """Run the admission stream and append decisions to a Parquet log
-    (exactly once through the file sink's own commit log)."""
-    decisions = admission_stream(read_topics(spark, topics, source, fmt, source_options), stream_policies)
-    writer = (decisions.writeStream.outputMode("append").format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).queryName("stream_admission"))
-    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
+    """Run the admission stream over ``topics`` (None: all) and append decisions to a Parquet log."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        admit_batch(batch, batch_id, stream_policies, out_path, f"{checkpoint}/admission")
+
+    return (read_topics(spark, topics, source, fmt, source_options).writeStream.foreachBatch(run)
+            .option("checkpointLocation", checkpoint).queryName("stream_admission")
+            .trigger(**(trigger or {"processingTime": "60 seconds"})).start())

@@ -17,24 +17,25 @@ from fleetlake.sources.messages import distinct_records
 from fleetlake.tables import RECORD_SCHEMA
 
 
-def read_topics(spark: SparkSession, topics: list[str], source: str, fmt: str = "parquet",
+def read_topics(spark: SparkSession, topics: list[str] | None, source: str, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> DataFrame:
-    """Stream the records of ``topics``.
+    """Stream the records of ``topics``, or of every topic if that is None.
 
     ``fmt='kafka'``: ``source`` is the bootstrap servers and the topics are
     subscribed. Otherwise ``source`` is a folder of files in the record layout.
     """
     opts = dict(options or {})
     if fmt == "kafka":
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source).option(
-            "subscribe", ",".join(topics))
+        wanted = ("subscribePattern", ".*") if topics is None else ("subscribe", ",".join(topics))
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source).option(*wanted)
         for k, v in opts.items():
             reader = reader.option(k, v)
         return reader.load().select(*[c.name for c in RECORD_SCHEMA.fields])
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
     for k, v in opts.items():
         reader = reader.option(k, v)
-    return reader.load(source).where(F.col("topic").isin(*topics))
+    records = reader.load(source)
+    return records if topics is None else records.where(F.col("topic").isin(*topics))
 
 
 def arrival_slices(records: DataFrame, n: int, order_col: str = "timestamp") -> list[DataFrame]:

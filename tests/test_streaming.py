@@ -11,6 +11,7 @@ from fleetlake.plans import streams as QS
 from fleetlake.sources import messages as M
 from fleetlake.sources.messages import distinct_records
 from fleetlake.streaming import keyed_log
+from fleetlake.streaming.admission import admit_batch
 from fleetlake.streaming.topics import stage_topic_log
 from fleetlake.streaming.window_report import read_report, start_tenant_report
 from fleetlake.tables import read_table
@@ -70,6 +71,26 @@ def test_stream_admission_equals_batch(spark, sf0001):
     assert_frames_match(got, exp, ["topic", "partition", "offset"])
 
 
+def test_records_that_come_again_are_not_decided_again(spark, tmp_path):
+    policies = spark.createDataFrame([("a", "t", 100, 10, 2, 0.0, 1.0)], "tenant_id string, topic string, max_data_size long, "
+                                     "max_memory_size long, uploaded_data_size long, average_ingestion_time double, "
+                                     "max_ingest_speed_bs double")
+
+    def records(*rows):  # partition, offset, second of arrival, size
+        return spark.createDataFrame([("t", p, o, b"x" * n, s) for p, o, s, n in rows],
+                                     "topic string, partition int, offset long, value binary, s long").select(
+            "*", F.timestamp_seconds("s").alias("timestamp"))
+
+    first = [(0, 0, 1, 3), (0, 1, 5, 4), (1, 7, 6, 2)]
+    late = [(2, 0, 2, 1), (1, 8, 7, 1), (0, 2, 8, 0)]  # the first one would have changed what came after it
+    for number, rows in [(0, first), (1, first + late), (1, first + late), (2, late)]:
+        admit_batch(records(*rows), number, policies, f"{tmp_path}/log", f"{tmp_path}/state", chunk_rows=2)
+    got = {(r.partition, r.offset): (r.reason, r.used_after) for r in spark.read.parquet(f"{tmp_path}/log").collect()}
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 6
+    assert got == {(0, 0): ("ok", 5), (0, 1): ("ok", 9), (1, 7): ("quota", 9), (2, 0): ("ok", 10), (1, 8): ("quota", 10),
+                   (0, 2): ("ok", 10)}
+
+
 def test_published_updates_read_back_to_the_report(spark, sf0001, tmp_path):
     from pyspark.sql import functions as F
 
