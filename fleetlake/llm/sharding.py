@@ -7,6 +7,7 @@ from it, covers a small range of every dimension and readers can skip the rest.
 from __future__ import annotations
 
 from itertools import product
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 BITS = 4  # cells per dimension: 16
+PREFIX = 7  # bytes of a text that its place in a dimension is told by
 SALTS = 64  # parts that a curve cell is ordered in, so that no cell is one task
 
 
@@ -46,24 +48,42 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _cell(df: DataFrame, dims: list[str]) -> Column:
-    """Row-major number of the grid cell of each row. Numbers are cut at their
-    quantiles over all rows, other values by hash; nulls take cell 0."""
+def _ordered_numbers(df: DataFrame, dims: list[str]) -> dict[str, Column]:
+    """A number for the value of each dimension that has an order.
+
+    Texts get the number that the PREFIX bytes after the beginning common to all
+    values form, so numbers are ordered as the texts are. The least and the greatest
+    text have just that beginning in common.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [d for d in dims if isinstance(types[d], T.NumericType)]
+    texts = [d for d in dims if isinstance(types[d], T.StringType)]
+    numbers = {d: df[d] for d in dims if isinstance(types[d], T.NumericType)}
+    ends = df.agg(*[F.array(F.min(df[d]), F.max(df[d])) for d in texts]).first() if texts else []
+    for d, (least, greatest) in zip(texts, ends):
+        common = len(commonprefix([(least or "").encode(), (greatest or "").encode()]))
+        digits = F.rpad(F.hex(F.substring(df[d].cast("binary"), common + 1, PREFIX)), 2 * PREFIX, "0")
+        numbers[d] = F.conv(digits, 16, 10).cast("long")
+    return numbers
+
+
+def _with_cell(df: DataFrame, dims: list[str]) -> DataFrame:
+    """Add ``__cell``, the row-major number of each row's grid cell. Numbers and texts
+    are cut at their quantiles over all rows, other values by hash; nulls take cell 0."""
+    numbers = {f"__{d}": n for d, n in _ordered_numbers(df, dims).items()}
     cuts = {}
-    if numeric:
+    if numbers:
         points = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-        row = df.agg(*[F.percentile_approx(df[d], points, 1000).alias(f"q{i}") for i, d in enumerate(numeric)]).first()
-        cuts = {d: sorted(set(row[i] or [])) for i, d in enumerate(numeric)}
+        row = df.agg(*[F.percentile_approx(n, points, 1000) for n in numbers.values()]).first()
+        cuts = {n: sorted(set(quantiles or [])) for n, quantiles in zip(numbers, row)}
     cell = F.lit(0)
     for d in dims:
-        if d in cuts:
-            level = sum((F.coalesce(df[d] >= F.lit(c), F.lit(False)).cast("int") for c in cuts[d]), F.lit(0))
+        if f"__{d}" in cuts:
+            at = F.col(f"`__{d}`")
+            level = sum((F.coalesce(at >= F.lit(c), F.lit(False)).cast("int") for c in cuts[f"__{d}"]), F.lit(0))
         else:
             level = F.when(df[d].isNull(), 0).otherwise(F.pmod(F.xxhash64(df[d]), F.lit(1 << BITS)).cast("int"))
         cell = cell * (1 << BITS) + level
-    return cell
+    return df.withColumns(numbers).withColumn("__cell", cell).drop(*numbers)
 
 
 def hilbert_shards(df: DataFrame, dims: list[str], order: list[str], n_shards: int) -> DataFrame:
@@ -82,7 +102,7 @@ def hilbert_shards(df: DataFrame, dims: list[str], order: list[str], n_shards: i
     sides = range(1 << BITS)
     curve = F.array(*[F.lit(hilbert_index(p, BITS)) for p in product(sides, repeat=len(dims))])
     salt = F.pmod(F.xxhash64(*[df[c] for c in order]), F.lit(SALTS)).cast("int")
-    rows = df.withColumns({"__cell": _cell(df, dims), "__salt": salt})
+    rows = _with_cell(df.withColumn("__salt", salt), dims)
     rows = rows.withColumn("curve", F.get(curve, F.col("__cell"))).drop("__cell")
     parts = rows.groupBy("curve", "__salt").agg(F.count("*").alias("__n"))
     before = Window.orderBy("curve", "__salt").rowsBetween(Window.unboundedPreceding, -1)

@@ -49,6 +49,16 @@ def test_shards(docs):
     assert sharding.hilbert_shards(docs.limit(0), ["lang", "n_chars"], ["doc_id"], 8).count() == 0
 
 
+def test_readers_skip_shards_by_text_columns(spark):
+    rows = [(i, f"https://site{i * 7 % 30:02d}/", i * 13 % 97) for i in range(3000)] + [(-1, None, None), (-2, "", 5)]
+    df = spark.createDataFrame(rows, "id long, source string, n int").where("id >= -1")
+    ranges = sharding.shard_ranges(sharding.hilbert_shards(df, ["source", "n"], ["id"], 8), ["source", "n"]).collect()
+    for site in ("https://site03/", "https://site28/"):
+        assert 1 <= sum(r.min_source <= site <= r.max_source for r in ranges) <= 5
+    odd = sharding.hilbert_shards(spark.createDataFrame(rows, df.schema), ["source", "n"], ["id"], 8)
+    assert odd.count() == len(rows)
+
+
 def test_neighbours_on_the_curve_touch():
     cells = {sharding.hilbert_index((x, y, z), 2): (x, y, z) for x in range(4) for y in range(4) for z in range(4)}
     assert sorted(cells) == list(range(64))
