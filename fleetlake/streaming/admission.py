@@ -21,8 +21,9 @@ from fleetlake.streaming.topics import read_topics
 
 
 def admit_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out: str, state: str,
-                chunk_rows: int = A.CHUNK_ROWS) -> None:
-    """Append one micro-batch's decisions to ``out`` and save the usage after it.
+                chunk_rows: int = A.CHUNK_ROWS) -> DataFrame:
+    """Append one micro-batch's decisions to ``out``, save the usage after it in ``state``,
+    and return the decisions with the records' arrival times.
 
     Offsets rise within a topic partition, so a record at or below the last one decided
     there has been delivered again and is left out. A record that comes after later ones
@@ -49,6 +50,7 @@ def admit_batch(batch: DataFrame, batch_id: int, stream_policies: DataFrame, out
         last = last.unionByName(decided).groupBy("topic", "partition").agg(F.max("last").alias("last"))
     keyed_log.write_batch(usage, f"{state}/usage", batch_id, ())
     keyed_log.write_batch(last, f"{state}/decided", batch_id, ())
+    return decisions
 
 
 def start_admission(spark: SparkSession, topics: list[str] | None, stream_policies: DataFrame, source: str,

@@ -1,14 +1,14 @@
 """Continuous ingestion jobs built on ``foreachBatch``.
 
 Both jobs reuse the batch operators on each micro-batch and carry the
-tenants' usage in a ledger table between micro-batches:
+tenants' usage between micro-batches:
 
 * ``start_file_ingest``: upload receipts arrive as a stream (receive order);
   each micro-batch is admitted with the ledger's opening usage, routed,
   scanned, and its accepted rows are appended to the stores' change logs.
 * ``start_message_ingest``: broker records arrive as a stream; each
   micro-batch is admitted, admitted readings and traces that load go to the
-  change logs, the others to quarantine.
+  change logs, the others to quarantine. Records that come again are left out.
 
 Every write of a micro-batch lands in its own ``batch_id`` partition and is
 replaced when the batch is replayed, so a restart from the checkpoint never
@@ -34,6 +34,7 @@ from fleetlake.sources import staged as S
 from fleetlake.sources.messages import with_sensor_values, with_trace_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
+from fleetlake.streaming.admission import admit_batch
 from fleetlake.tables import (
     SENSOR_KEY, SENSOR_STORE_COLUMNS, TRACE_KEY, TRACE_STORE_COLUMNS, TRACE_TENANTS, read_by_tenant,
 )
@@ -50,19 +51,14 @@ def _opening(spark: SparkSession, ledger_path: str, batch_id: int) -> DataFrame
         return None
 
 
-def _with_opening(policies: DataFrame, ledger: DataFrame | None, count_col: str | None, bytes_col: str) -> DataFrame:
+def _with_opening(policies: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Policies with the usage that the micro-batches before this one left."""
     if ledger is None:
         return policies
+    used = {"uploaded_files_number": "_lc", "uploaded_data_size": "_lb"}
     j = policies.join(ledger.withColumnsRenamed({"count": "_lc", "bytes": "_lb"}), "tenant_id", "left")
-    cols = []
-    for c in policies.columns:
-        if c == bytes_col:
-            cols.append(F.coalesce("_lb", c).alias(c))
-        elif count_col and c == count_col:
-            cols.append(F.coalesce("_lc", c).cast(policies.schema[c].dataType).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    return j.withColumns({c: F.coalesce(n, c).cast(policies.schema[c].dataType) for c, n in used.items()}).select(
+        policies.columns)
 
 
 def process_upload_batch(batch: DataFrame, batch_id: int, file_policies: DataFrame, staged_files: DataFrame,
@@ -70,7 +66,7 @@ def process_upload_batch(batch: DataFrame, batch_id: int, file_policies: DataFra
     """Admit, route, scan and log one micro-batch of upload receipts."""
     spark = batch.sparkSession
     ledger = _opening(spark, f"{out}/ledger", batch_id)
-    policies = _with_opening(file_policies, ledger, "uploaded_files_number", "uploaded_data_size")
+    policies = _with_opening(file_policies, ledger)
     decisions = A.admit_files(batch, policies).checkpoint()
     keyed_log.write_batch(decisions, f"{out}/decisions", batch_id, ())
     usage = decisions.where(F.col("files_after").isNotNull()).groupBy("tenant_id").agg(
@@ -79,7 +75,8 @@ def process_upload_batch(batch: DataFrame, batch_id: int, file_policies: DataFra
     keyed_log.write_batch(usage, f"{out}/ledger", batch_id, ())
     routed = RT.route_uploads(decisions).checkpoint()
     files = staged_files.join(routed.select("file_path"), "file_path", "left_semi")
-    lines = staged_lines.join(routed.select("file_path"), "file_path", "left_semi")
+    # The lines are looked up once; each format's scan then reads those of this micro-batch.
+    lines = staged_lines.join(routed.select("file_path"), "file_path", "left_semi").checkpoint()
     sel = routed.select("file_path", "route", "tenant_id", "request_id", "receive_ns")
     csv = S.csv_sensor_scan(files, lines).withColumn("route", F.lit("sensor_csv"))
     js = S.json_lines_scan(files, lines).withColumn("route", F.lit("sensor_json"))
@@ -172,14 +169,7 @@ def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: Data
     give those to store. Admission and quarantine judge the record as it was sent.
     """
     spark = batch.sparkSession
-    ledger = _opening(spark, f"{out}/ledger", batch_id)
-    policies = _with_opening(stream_policies, ledger, None, "uploaded_data_size")
-    decisions = A.admit_messages(batch, policies).checkpoint()
-    keyed_log.write_batch(decisions.select(*A.DECISION_COLUMNS), f"{out}/decisions", batch_id, ())
-    usage = decisions.where(F.col("used_after").isNotNull()).groupBy("tenant_id").agg(
-        F.max_by("used_after", F.struct(*A.MESSAGE_ORDER)).alias("bytes")).select(
-        "tenant_id", F.lit(None).cast("long").alias("count"), "bytes")
-    keyed_log.write_batch(usage, f"{out}/ledger", batch_id, ())
+    decisions = admit_batch(batch, batch_id, stream_policies, f"{out}/decisions", f"{out}/admission")
     admitted = decisions.where(F.col("status") == 201).select("topic", "partition", "offset", "tenant_id").join(
         batch.select("topic", "partition", "offset", "timestamp", "value"), ["topic", "partition", "offset"])
     trace = F.col("tenant_id").isin(*TRACE_TENANTS)

@@ -101,8 +101,9 @@ def test_transformed_ingest_equals_one_merge_and_survives_a_replay(spark, sf0001
     early = F.unix_micros("timestamp") <= middle
     whole, halves = f"{tmp_path}/whole", f"{tmp_path}/halves"
     ingest.process_message_batch(records, 0, policies, whole, transforms)
-    # The second half fails after its writes and comes again.
-    for number, batch in ((0, records.where(early)), (1, records.where(~early)), (1, records.where(~early))):
+    # The second half fails after its writes and comes again; then the first half is delivered once more.
+    for number, batch in ((0, records.where(early)), (1, records.where(~early)), (1, records.where(~early)),
+                          (2, records.where(early))):
         ingest.process_message_batch(batch, number, policies, halves, transforms)
     one = ingest.current_sensor_store(spark, stored, f"{whole}/sensor_changes", order)
     two = ingest.current_sensor_store(spark, stored, f"{halves}/sensor_changes", order)
