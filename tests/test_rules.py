@@ -4,6 +4,7 @@ the tests."""
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -225,3 +226,18 @@ def test_tenant_transform_touches_only_its_tenant(spark, sf0001):
     changed = out.exceptAll(base)
     assert changed.where(F.col("tenant_id") != tenant).count() == 0
     assert changed.where(F.col("route") != "sensor_csv").count() == 0
+
+
+def _lazily(batches, taken):
+    for batch in batches:
+        taken.append(batch.num_rows)
+        yield batch
+
+
+def test_quota_fold_holds_one_batch_at_a_time():
+    one = pa.RecordBatch.from_pydict({"k": ["a", "b"], scan.CHUNK: [0, 0], "eligible": [True, True], "size": [5, 2],
+                                      "_n": [0, 3], "_b": [0, 4], "_max_n": [9, 9], "_max_b": [6, 8]})
+    taken = []
+    decided = quota._fold(_lazily([one.slice(0, 1), one, one.slice(1)], taken), "k")
+    assert next(decided)[1]["bytes_after"] == [5] and taken == [1]
+    assert [d["accepted"] + d["bytes_after"] for _, d in decided] == [[False, 5], [True, 6], [True, 8]]
