@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import parse as P
 from fleetlake.operators.joins import bounded_broadcast
 from fleetlake.operators.quota import CHUNK_ROWS
-from fleetlake.operators.scan import CHUNK, contiguous_chunks
+from fleetlake.operators.scan import CHUNK, contiguous_chunks, key_runs
 
 
 def _seconds_between(later, earlier) -> F.Column:
@@ -107,22 +110,22 @@ def ingest_alerts(report: DataFrame, period: str = "1 hour", slow_s: float = 0.0
 
 
 GAP_ORDER = ["start_at", "partition", "offset", "end_at"]
+LOAD_COLUMNS = ["tenant_id", "topic", "partition", "offset", "start_at", "end_at"]
 GAP_COLUMNS = ("tenant_id string, topic string, partition int, offset long, start_at timestamp, "
                "end_at timestamp, gap_s double, avg_s double")
 
 
-def _fold_gaps(pdf: pd.DataFrame, average: float, last_end: float) -> pd.DataFrame:
-    """Gaps and their running mean over one chunk; ``last_end`` (microseconds) is NaN
-    before a tenant's first load."""
-    pdf = pdf.sort_values(GAP_ORDER, kind="mergesort")
+def _fold_gaps(part: pa.RecordBatch, average: float, last_end: int | None) -> tuple[list[float], list[float], int]:
+    """Gaps and their running mean over ordered loads, and the end of the last one;
+    ``last_end`` (microseconds) is None before a tenant's first load."""
     gaps, averages = [], []
-    for arrival, end in zip(pdf["_arrival"].tolist(), pdf["_end"].tolist()):
-        gap = 0.0 if last_end != last_end else (arrival - last_end) / 1e6
+    for arrival, end in zip(part.column("_arrival").to_pylist(), part.column("_end").to_pylist()):
+        gap = 0.0 if last_end is None else (arrival - last_end) / 1e6
         average = (average + gap) / 2.0
         gaps.append(gap)
         averages.append(average)
         last_end = end
-    return pdf.assign(gap_s=gaps, avg_s=averages)
+    return gaps, averages, last_end
 
 
 def smoothed_gap(loads: DataFrame, opening: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -143,31 +146,46 @@ def smoothed_gap(loads: DataFrame, opening: DataFrame, chunk_rows: int = CHUNK_R
         rows.withColumns({"_arrival": F.unix_micros("arrival"), "_end": F.unix_micros("end_at")}),
         ["tenant_id", *GAP_ORDER], chunk_rows)
 
-    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Without the gap before the first row, which needs the chunk before.
-        done = _fold_gaps(pdf, 0.0, float("nan"))
-        return pd.DataFrame({
-            "tenant_id": done["tenant_id"].iloc[:1], CHUNK: done[CHUNK].iloc[0], "opening": done["_opening"].iloc[0],
-            "n": len(done), "arrival": done["_arrival"].iloc[0], "end": done["_end"].iloc[-1],
-            "value": done["avg_s"].iloc[-1]})
+        total = None
+        for part, first in key_runs(batches, "tenant_id"):
+            if first:
+                if total:
+                    yield pa.RecordBatch.from_pylist([total])
+                total = {"tenant_id": part.column("tenant_id")[0].as_py(), CHUNK: part.column(CHUNK)[0].as_py(),
+                         "opening": part.column("_opening")[0].as_py(), "n": 0,
+                         "arrival": part.column("_arrival")[0].as_py(), "end": None, "value": 0.0}
+            _, averages, end = _fold_gaps(part, total["value"], total["end"])
+            total |= {"n": total["n"] + part.num_rows, "end": end, "value": averages[-1]}
+        if total:
+            yield pa.RecordBatch.from_pylist([total])
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK)
-        average, last_end = float(pdf["opening"].iloc[0]), float("nan")
+        average, last_end = float(pdf["opening"].iloc[0]), None
         starts = []
         for row in pdf.itertuples():
             starts.append((average, last_end))
-            gap = 0.0 if last_end != last_end else (row.arrival - last_end) / 1e6
+            gap = 0.0 if last_end is None else (row.arrival - last_end) / 1e6
             average = (average + gap) * 0.5 ** row.n + row.value
             last_end = row.end
-        return pdf[["tenant_id", CHUNK]].assign(_average=[s[0] for s in starts], _last_end=[s[1] for s in starts])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        done = _fold_gaps(pdf, pdf["_average"].iloc[0], pdf["_last_end"].iloc[0])
-        return done[["tenant_id", "topic", "partition", "offset", "start_at", "end_at", "gap_s", "avg_s"]]
-
-    sums = rows.groupBy("tenant_id", CHUNK).applyInPandas(
-        sum_up, f"tenant_id string, {CHUNK} int, opening double, n long, arrival long, end long, value double")
+        return pdf[["tenant_id", CHUNK]].assign(
+            _average=[s[0] for s in starts], _last_end=pd.array([s[1] for s in starts], "Int64"))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, first in key_runs(batches, "tenant_id"):
+            if first:
+                average, last_end = part.column("_average")[0].as_py(), part.column("_last_end")[0].as_py()
+            gaps, averages, last_end = _fold_gaps(part, average, last_end)
+            average = averages[-1]
+            yield pa.RecordBatch.from_pydict({c: part.column(c) for c in LOAD_COLUMNS} | {
+                "gap_s": gaps, "avg_s": averages})
+
+    sums = rows.mapInArrow(
+        sum_up, f"tenant_id string, {CHUNK} long, opening double, n long, arrival long, end long, value double")
     starts = sums.groupBy("tenant_id").applyInPandas(
-        carry, f"tenant_id string, {CHUNK} int, _average double, _last_end double")
-    return rows.join(starts, ["tenant_id", CHUNK]).groupBy("tenant_id", CHUNK).applyInPandas(fold, GAP_COLUMNS)
+        carry, f"tenant_id string, {CHUNK} long, _average double, _last_end long")
+    # One row per chunk, or a few where tenants meet, so the chunks stay whole.
+    started = rows.join(F.broadcast(starts), ["tenant_id", CHUNK]).sortWithinPartitions("tenant_id", *GAP_ORDER)
+    return started.mapInArrow(fold, GAP_COLUMNS)
