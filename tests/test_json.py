@@ -60,3 +60,8 @@ def test_objects_read_as_python_does(spark):
 def test_device_name(spark, text, device):
     df = spark.createDataFrame([(text,)], "_text string")
     assert with_sensor_values(df).first()["dev_id"] == device
+
+
+def test_each_payload_is_parsed_once(spark):
+    for column in (P.json_field_count(F.col("v")), P.json_object(F.col("v"), ["a"])):
+        assert str(column).count("from_json") == 1
