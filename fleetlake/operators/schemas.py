@@ -39,13 +39,14 @@ def accepted_versions(schemas: DataFrame) -> DataFrame:
 
 def _breaks(fields: Column, expected: Column) -> Column:
     """A required field is absent or null, or a listed one is not of its type."""
-    def last_value(name: Column) -> Column:
-        return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == F.concat(name, F.lit("#"))),
-                                F.lit(-1))["value"]
+    def last_value(entries: Column, name: Column) -> Column:
+        return F.try_element_at(F.filter(entries, lambda e: e["key"] == name), F.lit(-1))["value"]
 
-    def marked(f: Column) -> Column:
-        value = last_value(f["name"])
-        value = F.when(f["name"] == "dev-id", F.coalesce(value, last_value(F.lit("dev_id")))).otherwise(value)
+    def found(entries: Column, f: Column) -> Column:
+        other = F.when(f["name"] == "dev-id", last_value(entries, F.lit("dev_id#")))
+        return F.coalesce(last_value(entries, F.concat(f["name"], F.lit("#"))), other)
+
+    def marked(f: Column, value: Column) -> Column:
         return F.struct(f["required"].alias("required"), f["type"].alias("type"),
                         P.json_kind(value).alias("kind"), P.json_raw(value).alias("raw"))
 
@@ -57,7 +58,9 @@ def _breaks(fields: Column, expected: Column) -> Column:
                 .otherwise(number | (f["kind"] == "nan") | (string & P.decimal_to_float(f["raw"]).isNotNull())))
         return F.when(f["kind"].isNull() | (f["kind"] == "null"), f["required"]).otherwise(~F.coalesce(fits, F.lit(False)))
 
-    return F.exists(F.transform(expected, marked), wrong)
+    # Each step is a list of its own, so that no value is looked up more than once.
+    values = P.let(F.map_entries(fields), lambda entries: F.transform(expected, lambda f: found(entries, f)))
+    return F.exists(F.zip_with(expected, values, marked), wrong)
 
 
 def check_records(records: DataFrame, versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetlake.operators import schemas
 from fleetlake.operators.schemas import accepted_versions, check_records
 from fleetlake.plans.operations import tenant_schema_registry
 
@@ -47,3 +48,7 @@ def test_registry_counts_every_version(spark, sf0001):
     got = tenant_schema_registry(spark, sf0001).collect()
     assert len(got) == 16 and sum(r.records for r in got) > 0
     assert all(0 <= r.held_back <= r.records for r in got)
+
+
+def test_fields_are_looked_up_in_one_list(spark):
+    assert str(schemas._breaks(F.col("fields"), F.col("expected"))).count("map_entries") == 1
