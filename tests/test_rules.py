@@ -241,3 +241,9 @@ def test_quota_fold_holds_one_batch_at_a_time():
     decided = quota._fold(_lazily([one.slice(0, 1), one, one.slice(1)], taken), "k")
     assert next(decided)[1]["bytes_after"] == [5] and taken == [1]
     assert [d["accepted"] + d["bytes_after"] for _, d in decided] == [[False, 5], [True, 6], [True, 8]]
+
+
+def test_rows_at_one_time_spread_over_chunks(spark):
+    df = spark.range(1000).select(F.lit("a").alias("k"), F.lit(5).alias("t"), "id")
+    sizes = [r["count"] for r in scan.with_chunks(df, ["k"], ["t", "id"], 4).groupBy(scan.CHUNK).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 400
