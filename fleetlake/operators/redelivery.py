@@ -16,6 +16,12 @@ from fleetlake.session import shared_dir
 PAYLOAD = ["topic", "payload"]
 
 
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join by sorting both sides. All tables here grow with the records, and a side that
+    happens to be small enough to broadcast would go through the driver at every step."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def next_kept(times: DataFrame, delay_us: int) -> DataFrame:
     """For each time of a payload the first one more than the delay later, as ``next``.
 
@@ -34,7 +40,7 @@ def next_kept(times: DataFrame, delay_us: int) -> DataFrame:
         asked.select(*PAYLOAD, "slot", F.lit(None).cast("long").alias("head")).distinct())
     after = Window.partitionBy(*PAYLOAD).orderBy("slot").rangeBetween(1, Window.unboundedFollowing)
     heads = heads.withColumn("later", F.min("head").over(after)).groupBy(*PAYLOAD, "slot").agg(F.min("later").alias("later"))
-    found = found.where(F.col("from").isNotNull()).join(heads, [*PAYLOAD, "slot"])
+    found = _join(found.where(F.col("from").isNotNull()), heads, [*PAYLOAD, "slot"])
     return found.select(*PAYLOAD, F.col("from").alias("at"), F.coalesce("next", "later").alias("next")).where(
         "next IS NOT NULL")
 
@@ -51,15 +57,15 @@ def kept_times(times: DataFrame, delay_us: int) -> DataFrame:
     spans = times.groupBy(*PAYLOAD).agg(F.min("at").alias("at"), F.max("at").alias("last")).checkpoint()
     long = spans.where(F.col("last") - F.col("at") > delay_us).select(*PAYLOAD)
     kept = spans.select(*PAYLOAD, "at")
-    links = next_kept(times.join(long, PAYLOAD, "left_semi").checkpoint(), delay_us).checkpoint()
-    reached = kept.join(long, PAYLOAD, "left_semi")
+    links = next_kept(_join(times, long, PAYLOAD, "left_semi").checkpoint(), delay_us).checkpoint()
+    reached = _join(kept, long, PAYLOAD, "left_semi")
     found = [kept]
     while links.take(1):
-        further = reached.join(links, [*PAYLOAD, "at"]).select(*PAYLOAD, F.col("next").alias("at")).checkpoint()
+        further = _join(reached, links, [*PAYLOAD, "at"]).select(*PAYLOAD, F.col("next").alias("at")).checkpoint()
         found.append(further)
         reached = reached.unionByName(further)
         onward = links.select(*PAYLOAD, F.col("at").alias("next"), F.col("next").alias("end"))
-        links = links.join(onward, [*PAYLOAD, "next"]).select(*PAYLOAD, "at", F.col("end").alias("next")).checkpoint()
+        links = _join(links, onward, [*PAYLOAD, "next"]).select(*PAYLOAD, "at", F.col("end").alias("next")).checkpoint()
     for part in found[1:]:
         kept = kept.unionByName(part)
     return kept
@@ -78,4 +84,4 @@ def dedup_deliveries(records: DataFrame, delay_s: int = 600) -> DataFrame:
     shared_dir(records.sparkSession)
     first = copies.groupBy(*PAYLOAD, "at").agg(F.min("record").alias("record")).checkpoint()
     kept = kept_times(first.select(*PAYLOAD, "at"), delay_s * 1_000_000)
-    return first.join(kept, [*PAYLOAD, "at"]).select("topic", "record.partition", "record.offset", "record.timestamp")
+    return _join(first, kept, [*PAYLOAD, "at"]).select("topic", "record.partition", "record.offset", "record.timestamp")

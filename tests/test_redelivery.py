@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from fleetlake.operators.redelivery import dedup_deliveries
 from fleetlake.streaming.dedup import dedup_stream
 from fleetlake.tables import RECORD_SCHEMA
@@ -47,3 +49,9 @@ def test_a_late_record_is_judged_by_what_came_before_it(spark, tmp_path):
         stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state").trigger(
             availableNow=True).start(out).awaitTermination()
     assert {(r.partition, r.offset) for r in spark.read.parquet(out).collect()} == {(0, 0), (0, 1), (1, 0)}
+
+
+def test_no_table_of_payloads_is_broadcast(spark):
+    rows = spark.createDataFrame([("s1", 0, 0, 0, b"x")], "topic string, partition int, offset long, t long, value binary")
+    kept = dedup_deliveries(rows.withColumn("timestamp", F.timestamp_seconds("t")))
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == 1
