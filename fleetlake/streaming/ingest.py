@@ -170,8 +170,9 @@ def process_message_batch(batch: DataFrame, batch_id: int, stream_policies: Data
     """
     spark = batch.sparkSession
     decisions = admit_batch(batch, batch_id, stream_policies, f"{out}/decisions", f"{out}/admission")
+    # Matched with their values once; all tables below are made from these rows.
     admitted = decisions.where(F.col("status") == 201).select("topic", "partition", "offset", "tenant_id").join(
-        batch.select("topic", "partition", "offset", "timestamp", "value"), ["topic", "partition", "offset"])
+        batch.select("topic", "partition", "offset", "timestamp", "value"), ["topic", "partition", "offset"]).checkpoint()
     trace = F.col("tenant_id").isin(*TRACE_TENANTS)
     readings = loadable_readings(admitted.where(~trace)).checkpoint()
     traces = loadable_traces(admitted.where(trace)).checkpoint()
