@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import bpe, decontaminate, quality_rules, simhash, suffix_dedup
+from fleetlake.llm.numbering import stored
 from fleetlake.session import scratch_path, shared_dir
 from fleetlake.tables import read_table
 
@@ -46,9 +47,10 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as token ids, with what the ids decode to."""
+    """Documents as token ids, and whether the ids decode to the text. The ids are
+    written in between; else the planner has every text encoded again to decode it."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    coded = docs.withColumn("ids", bpe.encode(F.col("text"), ranks))
+    coded = stored(docs.select("doc_id", "text", bpe.encode(F.col("text"), ranks).alias("ids")), "ids")
     return coded.withColumn("decoded", bpe.decode(F.col("ids"), ranks)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))

@@ -15,9 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from fleetlake.llm.numbering import stored
 from fleetlake.llm.suffix_array import suffix_array
@@ -252,6 +252,18 @@ def whole_characters(kept: pd.Series) -> pd.Series:
     return kept.map(lambda b: b.decode(errors="ignore"))
 
 
+whole_characters = whole_characters.asNondeterministic()  # else a filter on the text runs it once more
+
+
+def _without(data: Column, ranges: Column) -> Column:
+    """The bytes of ``data`` outside ``ranges``, which are sorted and apart."""
+    def before(start: Column, i: Column) -> Column:
+        last = F.coalesce(F.get(ranges, i - 1).end, F.lit(0))
+        return F.substring(data, last + 1, start - last).cast("string")
+
+    return F.array_join(F.transform(F.array_append(ranges.start, F.octet_length(data)), before), "").cast("binary")
+
+
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``removed`` (array of byte ranges) and ``kept`` (the bytes left).
 
@@ -260,16 +272,11 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     with their numbers first, since Spark may cut files into other partitions when
     it reads them again.
     """
-    @F.pandas_udf(BinaryType())
-    def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(t[i:j] for i, j in zip([0, *b], [*a, len(t)]))
-                          for t, a, b in zip(texts, starts, ends)], dtype=object)
-
-    cut = cut_out.asNondeterministic()  # else the planner may run it for every use of its result
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     texts = rows.select(F.col("__row").alias("row"), body.alias("text"), F.lit(1).cast("long").alias("copies"))
-    ranges = repeated_ranges(texts).toDF("__row", "__ranges")
+    # Written before they are joined, so that no task merges ranges and handles texts at once.
+    ranges = stored(repeated_ranges(texts), "ranges").toDF("__row", "__ranges")
     joined = rows.join(ranges, "__row", "left").withColumn(
         "removed", F.coalesce("__ranges", F.array().cast(RANGES))).drop("__row", "__ranges")
-    return joined.withColumn("kept", cut(body, F.col("removed.start"), F.col("removed.end")))
+    return joined.withColumn("kept", F.when(F.size("removed") == 0, body).otherwise(_without(body, F.col("removed"))))

@@ -246,3 +246,13 @@ def test_stages_of_the_pipeline(spark, docs, tmp_path):
         assert row["n_chars"] == given[row["text"]] if row["text"] in given else len(row["text"])
     assert 12 not in ids["benchmark passages"] and 13 in ids["benchmark passages"]
     assert len(ids["token ids"]) == docs.count() and all(r["restored"] for r in kept["token ids"])
+
+
+def test_python_steps_of_a_task(spark, docs, tmp_path, capsys):
+    """Steps that follow each other in a task each take a worker with its own memory,
+    and a step that is written into another one runs twice."""
+    corpus_pipeline.drop_repeats(spark, docs, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    corpus_pipeline.encode(spark, docs, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == 1 and "ids(text" not in plan
