@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import parse as P
-from fleetlake.sources.messages import presence_column, value_text_lossy, with_sensor_values, with_trace_values
+from fleetlake.sources.messages import (
+    keep_decoded, presence_column, value_text_lossy, with_sensor_values, with_trace_values,
+)
 from fleetlake.sources.staged import sensor_row_checks
 from fleetlake.tables import SENSOR_FIELDS
 
@@ -75,6 +77,7 @@ def message_quarantine(admitted: DataFrame, trace_tenants: tuple[str, ...]) -> D
     sensors = sensors.select("topic", "partition", "offset", "tenant_id", "value",
                              F.when(F.col("reason") == "not_object", "corrupt").otherwise(F.col("reason"))
                              .alias("reason"))
-    out = traces.unionByName(sensors).where(F.col("reason").isNotNull())
+    bad = F.col("reason").isNotNull()
+    out = keep_decoded(traces, bad).unionByName(keep_decoded(sensors, bad))
     return out.select("topic", "partition", "offset", "tenant_id", "reason",
                       value_text_lossy(F.col("value")).alias("value_text"))

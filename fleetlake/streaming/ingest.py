@@ -31,7 +31,7 @@ from fleetlake.operators import upsert as U
 from fleetlake.operators.quality import message_quarantine
 from fleetlake.operators.reports import file_ingest_report
 from fleetlake.sources import staged as S
-from fleetlake.sources.messages import with_sensor_values, with_trace_values
+from fleetlake.sources.messages import keep_decoded, with_sensor_values, with_trace_values
 from fleetlake.functions import parse as P
 from fleetlake.streaming import keyed_log
 from fleetlake.streaming.admission import admit_batch
@@ -115,15 +115,15 @@ def loadable_readings(admitted: DataFrame) -> DataFrame:
                            P.utf8_text(F.col("value")).alias("_t"))
     checked = S.sensor_row_checks(with_sensor_values(base, "_t", integral_axes=True),
                                   ["tenant_id", "partition", "offset", "arrival_us"])
-    return checked.where("accepted").select(*SENSOR_STORE_COLUMNS, "arrival_us", "partition", "offset")
+    return keep_decoded(checked, F.col("accepted")).select(*SENSOR_STORE_COLUMNS, "arrival_us", "partition", "offset")
 
 
 def loadable_traces(admitted: DataFrame) -> DataFrame:
     """Admitted trace records whose key fields are text, with their arrival order."""
     base = admitted.select("tenant_id", "partition", "offset", F.unix_micros("timestamp").alias("arrival_us"),
                            P.utf8_text(F.col("value")).alias("_text"))
-    return (with_trace_values(base).dropna(subset=["app", "func", "end_timestamp"])
-            .select(*TRACE_STORE_COLUMNS, "arrival_us", "partition", "offset"))
+    keyed = F.col("app").isNotNull() & F.col("func").isNotNull() & F.col("end_timestamp").isNotNull()
+    return keep_decoded(with_trace_values(base), keyed).select(*TRACE_STORE_COLUMNS, "arrival_us", "partition", "offset")
 
 
 MONITOR_COUNTS = ["received", "accepted", "ingested"]

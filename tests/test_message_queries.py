@@ -134,3 +134,19 @@ def test_approximations_within_bounds(spark, sf001, decoded):
            for x in QM.approx_active_devices(spark, sf001).collect()}
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_filters_do_not_parse_payloads_again(spark, capsys):
+    from fleetlake.operators.quality import message_quarantine
+    from fleetlake.operators.windows import minute_report
+    from fleetlake.sources.messages import decode_sensor_records, readings
+    from fleetlake.streaming.ingest import loadable_readings, loadable_traces
+
+    records = spark.createDataFrame([("a", "t", 0, 1, None, b"{}")], "tenant_id string, topic string, partition int, "
+                                    "offset long, timestamp timestamp, value binary")
+    decoded = decode_sensor_records(records.drop("tenant_id"), records.select("tenant_id", "topic"))
+    for rows in [minute_report(readings(decoded)), loadable_readings(records), loadable_traces(records),
+                 message_quarantine(records, ("b",))]:
+        rows.explain()
+        plan = capsys.readouterr().out.split("\n")
+        assert not any("from_json" in step for step in plan if " Filter " in step)
