@@ -43,7 +43,8 @@ def arrival_slices(records: DataFrame, n: int, order_col: str = "timestamp") ->
     recs = distinct_records(records)
     us = F.unix_micros(order_col)
     probs = [i / n for i in range(1, n)]
-    bounds = recs.select(F.percentile_approx(us, probs, 10_000).alias("b")).first()["b"] if n > 1 else []
+    # Bounds need not be exact, so repeated rows count and no payload is read for them.
+    bounds = records.select(F.percentile_approx(us, probs, 10_000).alias("b")).first()["b"] if n > 1 else []
     edges = [None, *sorted(set(bounds or [])), None]
     out = []
     for lo, hi in zip(edges[:-1], edges[1:]):
@@ -57,7 +58,8 @@ def arrival_slices(records: DataFrame, n: int, order_col: str = "timestamp") ->
 
 
 def stage_topic_log(slice_df: DataFrame, folder: str) -> None:
-    """Append one arrival slice of records to a replay folder."""
+    """Append one arrival slice of records to a replay folder. A topic's records lie
+    together in each file, so a reader of one topic skips the payloads of the others."""
     cols = [c.name for c in RECORD_SCHEMA.fields]
-    slice_df.select(*cols).sortWithinPartitions("timestamp", "topic", "partition", "offset").write.mode(
+    slice_df.select(*cols).sortWithinPartitions("topic", "timestamp", "partition", "offset").write.mode(
         "append").parquet(folder)
