@@ -27,6 +27,8 @@ from fleetlake.tables import SENSOR_STORE_COLUMNS, read_table
 
 SLICES = 3
 ONCE = {"availableNow": True}
+# Records of a topic for each part of its report's state.
+STATE_PART_RECORDS = 100_000
 
 
 def _prepare(spark: SparkSession, tables_dir: str, name: str):
@@ -43,17 +45,27 @@ def _sensor_topics(policies: DataFrame) -> list[str]:
     return sorted(r["topic"] for r in topic_tenants(policies, "sensor").collect())
 
 
+def state_partitions(records: DataFrame, topics: list[str]) -> dict[str, int]:
+    """Per topic, how many parts its report's state needs: a small topic gets few, as each
+    part costs a commit per micro-batch, and none gets more than the session's shuffles."""
+    most = int(records.sparkSession.conf.get(SW.SHUFFLE_PARTITIONS))
+    counts = dict(records.where(F.col("topic").isin(topics)).groupBy("topic").count().collect())
+    return {t: min(most, 1 + counts.get(t, 0) // STATE_PART_RECORDS) for t in topics}
+
+
 def run_window_reports(spark: SparkSession, tables_dir: str, mode: str, lateness: str | None,
                        slices: int = SLICES) -> DataFrame:
     """Run one report query per sensor tenant over the replayed topics,
     restarting every query from its checkpoint after each arrival slice."""
     base, records, policies = _prepare(spark, tables_dir, f"window-report-{mode}")
     topics = _sensor_topics(policies)
+    parts = state_partitions(records, topics)
     source, out = f"{base}/topics", f"{base}/report"
     for part in arrival_slices(records, slices):
         stage_topic_log(part, source)
         running = [SW.start_tenant_report(spark, t, policies, source, out, f"{base}/checkpoints/{t}", mode,
-                                          lateness=lateness, trigger=ONCE) for t in topics]
+                                          lateness=lateness, trigger=ONCE, state_partitions=parts[t])
+                   for t in topics]
         for q in running:
             q.awaitTermination()
     return SW.read_report(spark, out, mode)

@@ -65,6 +65,28 @@ def test_upserted_reports_equal_batch(spark, sf0001):
     assert_frames_match(got, exp, KEY, rel=1e-9)
 
 
+def test_small_topics_keep_their_report_state_in_few_parts(spark, tmp_path, monkeypatch):
+    # Readings made up for the test: ten of one device and one of another, a minute apart.
+    rows = [(topic, 0, i, f'{{"dev-id":"d","time":{i},"readable_time":"2026-01-01T00:{i:02}:00","temperature":{i}}}', i)
+            for topic, n in [("many", 10), ("one", 1)] for i in range(n)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, v string, s long").select(
+        "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"), F.lit(None).cast("binary").alias("key"),
+        F.col("v").cast("binary").alias("value"))
+    records.write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    spark.createDataFrame([("many", "many"), ("one", "one")], "tenant_id string, topic string").write.parquet(
+        f"{tmp_path}/stream_policies.parquet")
+    monkeypatch.setattr(QS, "scratch_path", lambda *_: f"{tmp_path}/run")
+    monkeypatch.setattr(QS, "STATE_PART_RECORDS", 5)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    got = QS.run_window_reports(spark, str(tmp_path), "update", None, slices=2).collect()
+    assert sorted((r.tenant_id, r.window_start.minute, r.temperature) for r in got) == [
+        *[("many", i, float(i)) for i in range(10)], ("one", 0, 0.0)]
+    parts = {t: len([d for d in (tmp_path / "run/checkpoints" / t / "state/0").iterdir() if d.name.isdigit()])
+             for t in ["many", "one"]}
+    assert parts == {"many": 3, "one": 1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_stream_admission_equals_batch(spark, sf0001):
     got = QS.stream_admission(spark, sf0001).toPandas()
     exp = QA.admit_messages(spark, sf0001).toPandas()
